@@ -37,7 +37,9 @@ TRACKING_COLUMNS = (
 )
 CHANGE_COLUMNS = ("content_changed", "casts_added", "casts_removed", "crews_added", "crews_removed")
 
-EMPTY_IDS = F.array().cast("array<bigint>")
+def empty_ids() -> Column:
+    """An empty list of person ids."""
+    return F.array().cast("array<bigint>")
 
 
 def tracking_schema(specs: Sequence[EntitySpec] = TITLE_SPECS) -> str:
@@ -102,8 +104,8 @@ def list_diff(new_elems: Column, new_total: Column, old_elems: Column, old_total
     new_e = F.coalesce(new_elems, F.array())
     old_e = F.coalesce(old_elems, F.array())
     same = F.coalesce(new_total == old_total, F.lit(False))
-    added = F.when(same, EMPTY_IDS).otherwise(changed_people(new_e, old_e))
-    removed = F.when(same, EMPTY_IDS).otherwise(changed_people(old_e, new_e))
+    added = F.when(same, empty_ids()).otherwise(changed_people(new_e, old_e))
+    removed = F.when(same, empty_ids()).otherwise(changed_people(old_e, new_e))
     return added, removed
 
 
@@ -125,10 +127,10 @@ def change_columns(specs: Sequence[EntitySpec] = TITLE_SPECS) -> dict[str, Colum
     )
     return {
         "content_changed": F.when(tracked, changed).otherwise(F.lit(False)),
-        "casts_added": F.when(tracked, ca).otherwise(EMPTY_IDS),
-        "casts_removed": F.when(tracked, cr).otherwise(EMPTY_IDS),
-        "crews_added": F.when(tracked, wa).otherwise(EMPTY_IDS),
-        "crews_removed": F.when(tracked, wr).otherwise(EMPTY_IDS),
+        "casts_added": F.when(tracked, ca).otherwise(empty_ids()),
+        "casts_removed": F.when(tracked, cr).otherwise(empty_ids()),
+        "crews_added": F.when(tracked, wa).otherwise(empty_ids()),
+        "crews_removed": F.when(tracked, wr).otherwise(empty_ids()),
     }
 
 

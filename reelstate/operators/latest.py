@@ -12,18 +12,19 @@ from reelstate.specs import ENTITY_KEY, MESSAGE_KEY
 # Order that picks an entity's current event: greatest event time, then earliest
 # publish time, then greatest raw text; message coordinates settle exact copies
 # republished at the same instant.
-LATEST_EVENT_ORDER = (
-    F.col("event_time").desc(),
-    F.col("publish_time").asc(),
-    F.col("raw_df").desc(),
-    *[F.col(c).asc() for c in MESSAGE_KEY],
-)
+def latest_event_order() -> list[Column]:
+    return [
+        F.col("event_time").desc(),
+        F.col("publish_time").asc(),
+        F.col("raw_df").desc(),
+        *[F.col(c).asc() for c in MESSAGE_KEY],
+    ]
 
 
 def latest_per_key(
     df: DataFrame,
     keys: Sequence[str] = ENTITY_KEY,
-    order: Sequence[Column] = LATEST_EVENT_ORDER,
+    order: Sequence[Column] | None = None,
 ) -> DataFrame:
     """One row per key, the first by ``order``.
 
@@ -31,5 +32,5 @@ def latest_per_key(
     shuffle, so a key that holds a large share of all rows is cut to one row per
     input partition on the map side and never lands whole in one task.
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
+    w = Window.partitionBy(*keys).orderBy(*(order or latest_event_order()))
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
