@@ -15,7 +15,7 @@ def lenient_date(text: Column) -> Column:
     full = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), text)
     month = F.when(text.rlike(r"^\d{4}-\d{2}$"), F.concat(text, F.lit("-01")))
     year = F.when(text.rlike(r"^\d{4}$"), F.concat(text, F.lit("-01-01")))
-    return F.try_to_date(F.coalesce(full, month, year), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.coalesce(full, month, year), "yyyy-MM-dd")
 
 
 def utc_date(ts: Column) -> Column:
