@@ -21,13 +21,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CURSOR_DDL = "consumer string, version bigint, bound timestamp, committed_at timestamp"
+# ``bound``: exclusive upper bound of what the run read, in epoch microseconds.
+CURSOR_DDL = "consumer string, version bigint, bound bigint, committed_at timestamp"
 
 
 @dataclass(frozen=True)
 class Cursor:
     version: int
-    bound: dt.datetime | None
+    bound: int | None
 
 
 class Lake:
@@ -58,22 +59,28 @@ class Lake:
             .parquet(self.path(name))
         )
 
-    def read_partitioned(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def read_partitioned(self, name: str, schema=None) -> DataFrame:
+        """All versions of a partitioned table; ``batch_version`` is always ``bigint``."""
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        df = reader.parquet(self.path(name))
+        return df.withColumn("batch_version", F.col("batch_version").cast("bigint"))
 
-    def read_partition(self, name: str, version: int) -> DataFrame:
+    def read_partition(self, name: str, version: int, schema=None) -> DataFrame:
         """One version of a partitioned table; the filter prunes the other partitions."""
-        return self.read_partitioned(name).where(F.col("batch_version") == version)
+        return self.read_partitioned(name, schema).where(F.col("batch_version") == version)
 
     def exists(self, name: str) -> bool:
+        """Whether the table folder was created (it may hold no rows yet)."""
         try:
-            self.spark.read.parquet(self.path(name)).schema
+            self.spark.read.format("binaryFile").load(self.path(name)).schema
             return True
         except AnalysisException:
             return False
 
     def ensure_partitioned(self, name: str, schema) -> None:
-        """Create an empty partitioned table with ``schema`` if it does not exist yet."""
+        """Create an empty partitioned table if it does not exist yet (read it back with ``schema``)."""
         if not self.exists(name):
             empty = self.spark.createDataFrame([], schema)
             empty.write.mode("overwrite").partitionBy("batch_version").parquet(self.path(name))
@@ -88,9 +95,10 @@ class Lake:
         last = log.orderBy(F.col("version").desc()).select("version", "bound").take(1)
         if not last:
             return None
-        return Cursor(version=int(last[0]["version"]), bound=last[0]["bound"])
+        bound = last[0]["bound"]
+        return Cursor(version=int(last[0]["version"]), bound=None if bound is None else int(bound))
 
-    def advance(self, consumer: str, version: int, bound: dt.datetime | None = None) -> None:
+    def advance(self, consumer: str, version: int, bound: int | None = None) -> None:
         """Record that ``consumer`` completed ``version``; call only after its outputs are written."""
         row = [(consumer, version, bound, dt.datetime.now(dt.timezone.utc))]
         entry = self.spark.createDataFrame(row, CURSOR_DDL)
