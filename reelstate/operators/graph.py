@@ -213,3 +213,73 @@ def traverse(
         frontier = nxt
         visited = visited.unionByName(nxt)
     return visited
+
+
+def collaborator_pairs(credits: DataFrame, min_shared: int = 2, heavy_size: int = 1000) -> DataFrame:
+    """Pairs of people credited together on at least ``min_shared`` distinct titles.
+
+    ``credits`` has ``person_id, title_label, title_id``.  Only people on two or
+    more titles can qualify, so everyone else is dropped first.  Pairs are then
+    enumerated inside *light* titles (at most ``heavy_size`` such people), which
+    bounds the work per title.  Inside heavy titles no pairs are enumerated:
+    a pair sharing a heavy title qualifies only if it also shares another title,
+    so it is found either through a light title or through a second heavy title.
+    Pairs of heavy titles are formed per person, and pairs of people are formed
+    only within such a two-title group, where every pair produced is an answer.
+    Shared heavy titles of every candidate pair are then counted by joins.
+    """
+    title = ["title_label", "title_id"]
+    pt = credits.select("person_id", *title).distinct().withColumn("is_movie", F.col("title_label") == "Movie")
+    busy = pt.groupBy("person_id").agg(F.count(F.lit(1)).alias("deg")).where(F.col("deg") >= min_shared)
+    pt = pt.join(busy.select("person_id"), "person_id", "left_semi")
+    sizes = pt.groupBy(*title).agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= 2)
+    pt = pt.join(sizes, title)
+    light = pt.where(F.col("size") <= heavy_size)
+    heavy = pt.where(F.col("size") > heavy_size).select("person_id", *title, "is_movie")
+
+    a = light.select(*title, "is_movie", F.col("person_id").alias("person_a"))
+    b = light.select(*title, F.col("person_id").alias("person_b"))
+    light_counts = (
+        a.join(b, title)
+        .where(F.col("person_a") < F.col("person_b"))
+        .groupBy("person_a", "person_b")
+        .agg(
+            F.count(F.lit(1)).alias("light_titles"),
+            F.count(F.when(F.col("is_movie"), 1)).alias("light_movies"),
+        )
+    )
+
+    h1 = heavy.select("person_id", F.col("title_label").alias("l1"), F.col("title_id").alias("t1"))
+    h2 = heavy.select("person_id", F.col("title_label").alias("l2"), F.col("title_id").alias("t2"))
+    title_pairs = h1.join(h2, "person_id").where(
+        (F.col("l1") < F.col("l2")) | ((F.col("l1") == F.col("l2")) & (F.col("t1") < F.col("t2")))
+    )
+    pa = title_pairs.select("l1", "t1", "l2", "t2", F.col("person_id").alias("person_a"))
+    pb = title_pairs.select("l1", "t1", "l2", "t2", F.col("person_id").alias("person_b"))
+    heavy_pairs = pa.join(pb, ["l1", "t1", "l2", "t2"]).where(F.col("person_a") < F.col("person_b"))
+
+    candidates = light_counts.select("person_a", "person_b").unionByName(
+        heavy_pairs.select("person_a", "person_b")
+    ).distinct()
+    ha = heavy.select(F.col("person_id").alias("person_a"), *title, "is_movie")
+    hb = heavy.select(F.col("person_id").alias("person_b"), *title)
+    heavy_counts = (
+        candidates.join(ha, "person_a")
+        .join(hb, ["person_b", *title])
+        .groupBy("person_a", "person_b")
+        .agg(
+            F.count(F.lit(1)).alias("heavy_titles"),
+            F.count(F.when(F.col("is_movie"), 1)).alias("heavy_movies"),
+        )
+    )
+    total = candidates.join(light_counts, ["person_a", "person_b"], "left").join(
+        heavy_counts, ["person_a", "person_b"], "left"
+    )
+    shared = F.coalesce("light_titles", F.lit(0)) + F.coalesce("heavy_titles", F.lit(0))
+    movies = F.coalesce("light_movies", F.lit(0)) + F.coalesce("heavy_movies", F.lit(0))
+    return total.select(
+        "person_a",
+        "person_b",
+        shared.cast("bigint").alias("shared_titles"),
+        movies.cast("bigint").alias("shared_movies"),
+    ).where(F.col("shared_titles") >= min_shared)

@@ -9,6 +9,7 @@ from reelstate.config import ensure_checkpoint_dir
 from reelstate.operators.changes import credit_entries
 from reelstate.operators.graph import (
     EDGE_COLUMNS,
+    collaborator_pairs,
     credit_edges,
     edge_rows,
     graph_nodes,
@@ -66,7 +67,7 @@ def maintained_edges(runs: RefineRuns) -> DataFrame:
 
 def edge_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credit edges maintained incrementally over both runs, live and tombstoned."""
-    edges = maintained_edges(feed_runs(spark, tables_dir))
+    edges = maintained_edges(feed_runs(spark, tables_dir, materialize=True))
     return edges.select("edge_type", "title_label", "title_id", "person_id", "role", "is_deleted").distinct()
 
 
@@ -117,7 +118,7 @@ def most_credited(credits: DataFrame, people: DataFrame, k: int = TOP_PEOPLE) ->
 
 def top_people(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 people credited on the most current titles, with their names."""
-    state = feed_runs(spark, tables_dir).state
+    state = feed_runs(spark, tables_dir, materialize=True).state
     return most_credited(current_credits(state), entity_table(state, PERSON))
 
 
@@ -126,5 +127,10 @@ def reachable_from_seed(
 ) -> DataFrame:
     """Titles and people within ``max_hops`` of a seed person over live credit edges."""
     ensure_checkpoint_dir(spark)
-    edges = maintained_edges(feed_runs(spark, tables_dir)).where(~F.col("is_deleted"))
+    edges = maintained_edges(feed_runs(spark, tables_dir, materialize=True)).where(~F.col("is_deleted"))
     return traverse(edges, "Person", seed, max_hops)
+
+
+def collaborators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of people on at least two of the same current titles: two hops in the credit graph."""
+    return collaborator_pairs(current_credits(feed_runs(spark, tables_dir, materialize=True).state))

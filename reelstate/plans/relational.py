@@ -91,4 +91,4 @@ def current_versions(tables: dict[str, DataFrame]) -> DataFrame:
 
 def title_current_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current version and current bridge row counts per title over the appended tables."""
-    return current_versions(appended_tables(feed_runs(spark, tables_dir)))
+    return current_versions(appended_tables(feed_runs(spark, tables_dir, materialize=True)))

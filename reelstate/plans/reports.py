@@ -55,7 +55,7 @@ def country_counts(movies: DataFrame, series: DataFrame) -> DataFrame:
 
 def country_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current movies and series per production country, with mean rating."""
-    state = feed_runs(spark, tables_dir).state
+    state = feed_runs(spark, tables_dir, materialize=True).state
     return country_counts(entity_table(state, MOVIE), entity_table(state, TV_SERIES))
 
 
@@ -70,7 +70,7 @@ def crew_workload(crews: DataFrame) -> DataFrame:
 
 def department_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Crew workload per department and job across current movies and series."""
-    state = feed_runs(spark, tables_dir).state
+    state = feed_runs(spark, tables_dir, materialize=True).state
     crews = crew_table(state, MOVIE).select(F.lit("movie").alias("data_type"), "id_of_data_type", "person_id", "department", "job")
     crews = crews.unionByName(
         crew_table(state, TV_SERIES).select(F.lit("tv_series").alias("data_type"), "id_of_data_type", "person_id", "department", "job")

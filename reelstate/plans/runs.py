@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from reelstate.functions.dates import instant
 from reelstate.operators.envelope import valid_events
 from reelstate.operators.latest import latest_per_key
-from reelstate.operators.state import BatchResult, apply_batch, empty_state
+from reelstate.config import ensure_checkpoint_dir
+from reelstate.operators.state import STATE_COLUMNS, BatchResult, apply_batch, empty_state
 from reelstate.sources.tables import feed_messages
+from reelstate.specs import ENTITY_KEY
 
 # Publish time that separates the first refine run from the second.
 SECOND_RUN_START = "2026-02-01T00:00:00Z"
@@ -59,19 +61,41 @@ class RefineRuns:
         return self.results[run - 2].state
 
 
-def fold_runs(spark: SparkSession, events: DataFrame, starts: Sequence[str] = (SECOND_RUN_START,)) -> RefineRuns:
-    """Apply each run's latest events to the state in order, versions numbered from 1."""
+def fold_runs(
+    spark: SparkSession,
+    events: DataFrame,
+    starts: Sequence[str] = (SECOND_RUN_START,),
+    materialize: bool = False,
+) -> RefineRuns:
+    """Apply each run's latest events to the state in order, versions numbered from 1.
+
+    With ``materialize`` each run's winners and state are checkpointed to shared
+    storage as they are produced, so reports that read them several times scan
+    the stored rows instead of re-planning every earlier run.
+    """
+    if materialize:
+        ensure_checkpoint_dir(spark)
     state = empty_state(spark)
     batches, results = [], []
     for version, window in enumerate(run_windows(events, starts), start=1):
         batch = latest_per_key(window)
         result = apply_batch(state, batch, version)
+        if materialize:
+            winners = result.winners.checkpoint()
+            keys = list(ENTITY_KEY)
+            kept = state.join(winners.select(*keys), keys, "left_anti").select(*STATE_COLUMNS)
+            result = BatchResult(result.candidates, winners, kept.unionByName(winners).checkpoint())
         batches.append(batch)
         results.append(result)
         state = result.state
     return RefineRuns(events=events, batches=batches, results=results)
 
 
-def feed_runs(spark: SparkSession, tables_dir: str, starts: Sequence[str] = (SECOND_RUN_START,)) -> RefineRuns:
+def feed_runs(
+    spark: SparkSession,
+    tables_dir: str,
+    starts: Sequence[str] = (SECOND_RUN_START,),
+    materialize: bool = False,
+) -> RefineRuns:
     """Refine runs over the feed table of ``tables_dir``."""
-    return fold_runs(spark, valid_events(feed_messages(spark, tables_dir)), starts)
+    return fold_runs(spark, valid_events(feed_messages(spark, tables_dir)), starts, materialize)
