@@ -136,6 +136,7 @@ def top_k_similar(
     query_block: int = 1024,
     candidate_block: int = 65536,
     exclude_self: bool = False,
+    group: str | None = None,
 ) -> DataFrame:
     """Exact cosine top-k per query: ``queries(qid, qvec, k)`` against ``candidates(cid, cvec)``.
 
@@ -143,19 +144,22 @@ def top_k_similar(
     block, candidate block) pair is scored as one matrix product in its own task,
     which keeps only each query's k best.  The final ranking then sees at most
     k rows per candidate block per query, never a whole group of candidates.
+    With ``group``, a column on both sides, a query is scored only against the
+    candidates of its own group value (a query may carry several group rows).
     Ranks order by score descending, then candidate id ascending.
     """
-    nq = queries.count()
-    nc = candidates.count()
+    gcols = [group] if group else []
+    nq = queries.groupBy(*gcols).count().agg(F.max("count")).first()[0] or 0
+    nc = candidates.groupBy(*gcols).count().agg(F.max("count")).first()[0] or 0
     rq = max(1, math.ceil(nq / query_block))
     rc = max(1, math.ceil(nc / candidate_block))
     q = queries.select(
-        "qid", "qvec", "k",
+        "qid", "qvec", "k", *gcols,
         F.pmod(F.xxhash64("qid"), F.lit(rq)).alias("qb"),
         F.explode(F.sequence(F.lit(0), F.lit(rc - 1))).alias("cb"),
     )
     c = candidates.select(
-        "cid", "cvec",
+        "cid", "cvec", *gcols,
         F.explode(F.sequence(F.lit(0), F.lit(rq - 1))).alias("qb"),
         F.pmod(F.xxhash64("cid"), F.lit(rc)).alias("cb"),
     )
@@ -186,13 +190,60 @@ def top_k_similar(
             parts.append(pd.DataFrame({"qid": qid, "cid": cid[take], "score": s[take]}))
         return pd.concat(parts, ignore_index=True) if parts else empty
 
-    partial = q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb")).applyInPandas(
+    partial = q.groupBy(*gcols, "qb", "cb").cogroup(c.groupBy(*gcols, "qb", "cb")).applyInPandas(
         score, "qid bigint, cid bigint, score double"
     )
     kmax = queries.agg(F.max("k")).first()[0] or 0
     w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("cid").asc())
     ranked = partial.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.lit(int(kmax)))
-    ks = queries.select("qid", "k")
+    ks = queries.select("qid", "k").distinct()
     return ranked.join(ks, "qid").where(F.col("rank") <= F.col("k")).select(
         "qid", F.col("rank").cast("int"), "cid", "score"
     )
+
+
+def cell_centroids(candidates: DataFrame, max_cells: int = 1024) -> np.ndarray:
+    """Unit centroids for an inverted-file index: a deterministic sample of about sqrt(n) candidates.
+
+    At most ``max_cells`` vectors are gathered, so the array shipped to tasks has a
+    fixed upper size whatever the collection size.
+    """
+    n = candidates.count()
+    cells = max(1, min(max_cells, math.ceil(math.sqrt(n))))
+    picked = candidates.orderBy(F.xxhash64("cid"), "cid").limit(cells).select("cvec").collect()
+    m = np.array([r["cvec"] for r in picked], dtype=np.float64)
+    return m / np.linalg.norm(m, axis=1, keepdims=True)
+
+
+def nearest_cells(vec: Column, centroids: np.ndarray, probes: int) -> Column:
+    """The ``probes`` cells whose centroids are most similar to each vector, best first."""
+    cents = centroids.astype(np.float64)
+
+    @F.pandas_udf(T.ArrayType(T.IntegerType()))
+    def nearest(vectors: pd.Series) -> pd.Series:
+        if len(vectors) == 0:
+            return pd.Series([], dtype=object)
+        v = np.stack(vectors.to_numpy()).astype(np.float64)
+        v /= np.linalg.norm(v, axis=1, keepdims=True)
+        sims = v @ cents.T
+        p = min(probes, cents.shape[0])
+        best = np.argsort(-sims, axis=1, kind="stable")[:, :p]
+        return pd.Series(list(best.astype(np.int32)))
+
+    return nearest(vec)
+
+
+def approx_top_k(queries: DataFrame, candidates: DataFrame, probe_share: float = 0.85, max_cells: int = 1024) -> DataFrame:
+    """Approximate cosine top-k through an inverted-file index.
+
+    Candidates are filed under their nearest centroid; each query is scored only
+    against the cells of its ``probe_share`` nearest centroids.  Scores of the
+    returned rows are exact; what is traded is recall.  Clustered embeddings reach
+    high recall with a small share; vectors without cluster structure need most
+    cells, hence the cautious default.
+    """
+    centroids = cell_centroids(candidates, max_cells)
+    probes = max(1, math.ceil(probe_share * centroids.shape[0]))
+    filed = candidates.withColumn("cell", nearest_cells(F.col("cvec"), centroids, 1)[0])
+    probing = queries.withColumn("cell", F.explode(nearest_cells(F.col("qvec"), centroids, probes)))
+    return top_k_similar(probing, filed, group="cell")

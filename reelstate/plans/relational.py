@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstate.operators.export import export_rows
 from reelstate.operators.normalize import cast_table, crew_table, entity_table, relational_tables
 from reelstate.plans.runs import RefineRuns, feed_runs
 from reelstate.specs import MOVIE, PERSON, TITLE_SPECS, TV_SERIES
@@ -92,3 +93,12 @@ def current_versions(tables: dict[str, DataFrame]) -> DataFrame:
 def title_current_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current version and current bridge row counts per title over the appended tables."""
     return current_versions(appended_tables(feed_runs(spark, tables_dir, materialize=True)))
+
+
+def jdbc_export_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seven tables of both refine runs as an export would send them, nested columns as JSON.
+
+    Writing needs a warehouse reachable over JDBC (``reelstate.operators.export.write_jdbc``);
+    this report shows the flattened rows without connecting anywhere.
+    """
+    return export_rows(appended_tables(feed_runs(spark, tables_dir, materialize=True)))
