@@ -1,9 +1,12 @@
-"""64-bit fingerprints of text pairs, list entries and whole lists.
+"""64-bit fingerprints of text pairs, list entries and whole lists, and diffs between lists.
 
 ``xxhash64`` skips NULL inputs, so ``('a', NULL)`` and ``(NULL, 'a')`` would
 collide.  Every field is therefore hashed together with its own NULL flag: the
 flags act as separators, and equal values with NULLs in different places give
 different fingerprints.
+
+The expressions are written as Spark SQL text over column names: one parse per
+expression instead of one Python-to-JVM call per function and lambda.
 """
 
 from __future__ import annotations
@@ -14,6 +17,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def null_aware_hash_sql(fields: Sequence[str]) -> str:
+    """SQL for xxhash64 over the fields, distinguishing NULL from any value in every position."""
+    return "xxhash64(" + ", ".join(f"{f}, {f} IS NULL" for f in fields) + ")"
+
+
 def null_aware_hash(*cols: Column) -> Column:
     """xxhash64 over the columns, distinguishing NULL from any value in every position."""
     parts: list[Column] = []
@@ -22,38 +30,30 @@ def null_aware_hash(*cols: Column) -> Column:
     return F.xxhash64(*parts)
 
 
-def content_hash(cols: Sequence[Column]) -> Column:
+def content_hash_sql(fields: Sequence[str]) -> str:
     """Fingerprint of the text that is embedded, such as (overview, tagline)."""
-    return null_aware_hash(*cols)
+    return null_aware_hash_sql(fields)
 
 
-def element_hashes(entries: Column, fields: Sequence[str]) -> Column:
+def element_hashes_sql(entries: str, fields: Sequence[str]) -> str:
     """``array<struct<person_id, hash>>``: each list entry with the hash of the whole entry.
 
     A NULL list is treated as empty.
     """
-    return F.transform(
-        F.coalesce(entries, F.array()),
-        lambda e: F.struct(
-            e["person_id"].alias("person_id"),
-            null_aware_hash(*[e[f] for f in fields]).alias("hash"),
-        ),
-    )
+    entry_hash = null_aware_hash_sql([f"e.{f}" for f in fields])
+    return f"transform(coalesce({entries}, array()), e -> named_struct('person_id', e.person_id, 'hash', {entry_hash}))"
 
 
-def list_hash(elements: Column) -> Column:
+def list_hash_sql(elements: str) -> str:
     """Order-insensitive fingerprint of a list as a multiset of its entry hashes."""
-    return F.xxhash64(F.array_sort(F.transform(elements, lambda e: e["hash"])))
+    return f"xxhash64(array_sort(transform({elements}, e -> e.hash)))"
 
 
-def changed_people(incoming: Column, stored: Column) -> Column:
+def changed_people_sql(incoming: str, stored: str) -> str:
     """Person ids of the distinct entries of ``incoming`` that ``stored`` lacks.
 
     Entries compare by their whole-entry hash; an edited entry therefore shows up in
     both directions, and a person with two changed entries appears twice.  NULL person
     ids are left out.
     """
-    return F.filter(
-        F.transform(F.array_except(incoming, stored), lambda e: e["person_id"]),
-        lambda p: p.isNotNull(),
-    )
+    return f"filter(transform(array_except({incoming}, {stored}), e -> e.person_id), p -> p IS NOT NULL)"

@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstate.functions.fingerprints import (
+    changed_people_sql,
+    content_hash_sql,
+    element_hashes_sql,
+    list_hash_sql,
     null_aware_hash,
-    changed_people,
-    content_hash,
-    element_hashes,
-    list_hash,
 )
 from reelstate.functions.plan import fenced_select
 from reelstate.specs import (
@@ -37,9 +37,12 @@ TRACKING_COLUMNS = (
 )
 CHANGE_COLUMNS = ("content_changed", "casts_added", "casts_removed", "crews_added", "crews_removed")
 
+EMPTY_IDS_SQL = "cast(array() AS array<bigint>)"
+
+
 def empty_ids() -> Column:
     """An empty list of person ids."""
-    return F.array().cast("array<bigint>")
+    return F.expr(EMPTY_IDS_SQL)
 
 
 def tracking_schema(specs: Sequence[EntitySpec] = TITLE_SPECS) -> str:
@@ -51,15 +54,29 @@ def tracking_schema(specs: Sequence[EntitySpec] = TITLE_SPECS) -> str:
     return ", ".join([CREDITS_DDL, *details])
 
 
+def is_tracked_sql(specs: Sequence[EntitySpec] = TITLE_SPECS) -> str:
+    return "data_type IN (" + ", ".join(f"'{s.data_type}'" for s in specs) + ")"
+
+
 def is_tracked(specs: Sequence[EntitySpec] = TITLE_SPECS) -> Column:
     return F.col("data_type").isin(*[s.data_type for s in specs])
 
 
+def content_sql(parsed: str, specs: Sequence[EntitySpec] = TITLE_SPECS) -> list[str]:
+    """SQL of the embedded text fields of the entity's own detail struct, in document order."""
+    out = []
+    for i in range(len(specs[0].content_fields)):
+        branches = " ".join(
+            f"WHEN data_type = '{s.data_type}' THEN {parsed}.{s.detail_field}.{s.content_fields[i]}" for s in specs
+        )
+        out.append(f"CASE {branches} END")
+    return out
+
+
 def content_columns(parsed: Column, specs: Sequence[EntitySpec] = TITLE_SPECS) -> list[Column]:
     """The embedded text fields of the entity's own detail struct, in document order."""
-    n = len(specs[0].content_fields)
     cols = []
-    for i in range(n):
+    for i in range(len(specs[0].content_fields)):
         expr = None
         for s in specs:
             value = parsed[s.detail_field][s.content_fields[i]]
@@ -74,38 +91,37 @@ def track(df: DataFrame, raw_col: str = "raw_df", specs: Sequence[EntitySpec] =
 
     Only rows of tracked types are parsed, and only the tracked fields.
     """
-    parsed = F.col("_tracked")
+    tracked = is_tracked_sql(specs)
     staged = df.withColumn(
-        "_tracked", F.when(is_tracked(specs), F.from_json(F.col(raw_col), tracking_schema(specs)))
+        "_tracked", F.expr(f"CASE WHEN {tracked} THEN from_json({raw_col}, '{tracking_schema(specs)}') END")
     )
-    casts = element_hashes(parsed["casts_info"], CAST_FIELDS)
-    crews = element_hashes(parsed["crews_info"], CREW_FIELDS)
-    tracked = is_tracked(specs)
     fields = [
-        F.when(tracked, content_hash(content_columns(parsed, specs))).alias("content_hash"),
-        F.when(tracked, casts).alias("casts_elements"),
-        F.when(tracked, crews).alias("crews_elements"),
+        F.expr(f"CASE WHEN {tracked} THEN {content_hash_sql(content_sql('_tracked', specs))} END").alias("content_hash"),
+        F.expr(f"CASE WHEN {tracked} THEN {element_hashes_sql('_tracked.casts_info', CAST_FIELDS)} END").alias("casts_elements"),
+        F.expr(f"CASE WHEN {tracked} THEN {element_hashes_sql('_tracked.crews_info', CREW_FIELDS)} END").alias("crews_elements"),
     ]
     out = fenced_select(staged, df.columns, fields)
-    return out.withColumns(
-        {
-            "casts_total_hash": F.when(tracked, list_hash(F.col("casts_elements"))),
-            "crews_total_hash": F.when(tracked, list_hash(F.col("crews_elements"))),
-        }
-    ).select(*df.columns, *TRACKING_COLUMNS)
+    return out.select(
+        *df.columns,
+        "content_hash",
+        "casts_elements",
+        F.expr(f"CASE WHEN {tracked} THEN {list_hash_sql('casts_elements')} END").alias("casts_total_hash"),
+        "crews_elements",
+        F.expr(f"CASE WHEN {tracked} THEN {list_hash_sql('crews_elements')} END").alias("crews_total_hash"),
+    )
 
 
-def list_diff(new_elems: Column, new_total: Column, old_elems: Column, old_total: Column) -> tuple[Column, Column]:
-    """(added, removed) person ids between two fingerprinted lists.
+def list_diff_sql(new_elems: str, new_total: str, old_elems: str, old_total: str) -> tuple[str, str]:
+    """SQL of (added, removed) person ids between two fingerprinted lists.
 
     Equal totals skip the comparison.  A missing stored list counts as empty, so a
     new entity has every distinct entry added.
     """
-    new_e = F.coalesce(new_elems, F.array())
-    old_e = F.coalesce(old_elems, F.array())
-    same = F.coalesce(new_total == old_total, F.lit(False))
-    added = F.when(same, empty_ids()).otherwise(changed_people(new_e, old_e))
-    removed = F.when(same, empty_ids()).otherwise(changed_people(old_e, new_e))
+    new_e = f"coalesce({new_elems}, array())"
+    old_e = f"coalesce({old_elems}, array())"
+    same = f"coalesce({new_total} = {old_total}, false)"
+    added = f"CASE WHEN {same} THEN {EMPTY_IDS_SQL} ELSE {changed_people_sql(new_e, old_e)} END"
+    removed = f"CASE WHEN {same} THEN {EMPTY_IDS_SQL} ELSE {changed_people_sql(old_e, new_e)} END"
     return added, removed
 
 
@@ -114,24 +130,14 @@ def change_columns(specs: Sequence[EntitySpec] = TITLE_SPECS) -> dict[str, Colum
 
     Untracked types get ``false`` and empty lists.
     """
-    tracked = is_tracked(specs)
-    is_new = F.col("stored_time").isNull()
-    changed = is_new | ~F.col("content_hash").eqNullSafe(F.col("stored_content_hash"))
-    ca, cr = list_diff(
-        F.col("casts_elements"), F.col("casts_total_hash"),
-        F.col("stored_casts_elements"), F.col("stored_casts_total_hash"),
-    )
-    wa, wr = list_diff(
-        F.col("crews_elements"), F.col("crews_total_hash"),
-        F.col("stored_crews_elements"), F.col("stored_crews_total_hash"),
-    )
-    return {
-        "content_changed": F.when(tracked, changed).otherwise(F.lit(False)),
-        "casts_added": F.when(tracked, ca).otherwise(empty_ids()),
-        "casts_removed": F.when(tracked, cr).otherwise(empty_ids()),
-        "crews_added": F.when(tracked, wa).otherwise(empty_ids()),
-        "crews_removed": F.when(tracked, wr).otherwise(empty_ids()),
-    }
+    tracked = is_tracked_sql(specs)
+    changed = "(stored_time IS NULL OR NOT (content_hash <=> stored_content_hash))"
+    ca, cr = list_diff_sql("casts_elements", "casts_total_hash", "stored_casts_elements", "stored_casts_total_hash")
+    wa, wr = list_diff_sql("crews_elements", "crews_total_hash", "stored_crews_elements", "stored_crews_total_hash")
+    out = {"content_changed": F.expr(f"CASE WHEN {tracked} THEN {changed} ELSE false END")}
+    for name, sql in (("casts_added", ca), ("casts_removed", cr), ("crews_added", wa), ("crews_removed", wr)):
+        out[name] = F.expr(f"CASE WHEN {tracked} THEN {sql} ELSE {EMPTY_IDS_SQL} END")
+    return out
 
 
 def credit_entries(df: DataFrame, raw_col: str = "raw_df", specs: Sequence[EntitySpec] = TITLE_SPECS) -> DataFrame:

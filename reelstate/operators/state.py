@@ -79,14 +79,29 @@ def prior_state_join(incoming: DataFrame, state: DataFrame) -> DataFrame:
     return joined.withColumn("wins", wins)
 
 
-def apply_batch(state: DataFrame, batch: DataFrame, version: int) -> BatchResult:
+def no_prior_state(incoming: DataFrame) -> DataFrame:
+    """Candidates of a first run: nothing is stored, so every incoming entity wins."""
+    nulls = {v: F.lit(None).cast(t) for v, t in zip(STORED.values(), ("timestamp", "bigint", ELEMENTS, "bigint", ELEMENTS, "bigint"))}
+    return incoming.withColumns({**nulls, "wins": F.lit(True)})
+
+
+def apply_batch(state: DataFrame | None, batch: DataFrame, version: int) -> BatchResult:
     """Merge a batch of latest events into the state as ``version``.
 
     New entities are inserted, strictly later events replace the stored row, and
-    anything else leaves it untouched.  Entities are never deleted.
+    anything else leaves it untouched.  Entities are never deleted.  ``state`` is
+    None for the first run, which then plans no join at all.
     """
     keys = list(ENTITY_KEY)
     incoming = track(batch.select(*EVENT_COLUMNS))
+    if state is None:
+        candidates = no_prior_state(incoming)
+        winners = (
+            candidates.withColumns(change_columns())
+            .withColumn("batch_version", F.lit(version).cast("bigint"))
+            .select(*STATE_COLUMNS)
+        )
+        return BatchResult(candidates=candidates, winners=winners, state=winners)
     candidates = prior_state_join(incoming, state)
     winners = (
         candidates.where(F.col("wins"))

@@ -89,9 +89,10 @@ class Pipeline:
         """Accepted rows of one refine version, in state layout."""
         return self.lake.read_partition("changes", version).select(*STATE_COLUMNS)
 
-    def state(self) -> DataFrame:
+    def state(self) -> DataFrame | None:
+        """The stored silver state, or None before the first run."""
         ref = self.lake.cursor("refine")
-        return self.lake.read_snapshot("silver", ref.version) if ref else empty_state(self.spark)
+        return self.lake.read_snapshot("silver", ref.version) if ref else None
 
     # refine ------------------------------------------------------------------------------------
     def refine(self, upper: str | None = None) -> int | None:
@@ -118,7 +119,10 @@ class Pipeline:
         self.lake.write_partition(result.winners.drop("batch_version"), "changes", version)
         accepted = self.changes(version)
         keys = list(ENTITY_KEY)
-        new_state = state.join(accepted.select(*keys), keys, "left_anti").select(*STATE_COLUMNS).unionByName(accepted)
+        if state is None:
+            new_state = accepted
+        else:
+            new_state = state.join(accepted.select(*keys), keys, "left_anti").select(*STATE_COLUMNS).unionByName(accepted)
         self.lake.write_snapshot(new_state, "silver", version)
         self._record("refine", version, accepted.count())
         self.lake.advance("refine", version, bound)

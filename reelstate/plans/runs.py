@@ -18,7 +18,7 @@ from reelstate.functions.dates import instant
 from reelstate.operators.envelope import valid_events
 from reelstate.operators.latest import latest_per_key
 from reelstate.config import ensure_checkpoint_dir
-from reelstate.operators.state import STATE_COLUMNS, BatchResult, apply_batch, empty_state
+from reelstate.operators.state import STATE_COLUMNS, BatchResult, apply_batch
 from reelstate.sources.tables import feed_messages
 from reelstate.specs import ENTITY_KEY
 
@@ -75,16 +75,20 @@ def fold_runs(
     """
     if materialize:
         ensure_checkpoint_dir(spark)
-    state = empty_state(spark)
+    state = None
     batches, results = [], []
     for version, window in enumerate(run_windows(events, starts), start=1):
         batch = latest_per_key(window)
         result = apply_batch(state, batch, version)
         if materialize:
             winners = result.winners.checkpoint()
-            keys = list(ENTITY_KEY)
-            kept = state.join(winners.select(*keys), keys, "left_anti").select(*STATE_COLUMNS)
-            result = BatchResult(result.candidates, winners, kept.unionByName(winners).checkpoint())
+            if state is None:
+                new_state = winners
+            else:
+                keys = list(ENTITY_KEY)
+                kept = state.join(winners.select(*keys), keys, "left_anti").select(*STATE_COLUMNS)
+                new_state = kept.unionByName(winners).checkpoint()
+            result = BatchResult(result.candidates, winners, new_state)
         batches.append(batch)
         results.append(result)
         state = result.state

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelstate.operators.envelope import valid_events
 from reelstate.operators.latest import latest_per_key
-from reelstate.operators.state import STATE_COLUMNS, apply_batch, empty_state
+from reelstate.operators.state import STATE_COLUMNS, apply_batch
 from reelstate.sources.lake import Lake
 from reelstate.specs import ENTITY_KEY
 from reelstate.streaming.ingest import FreshCheckpointOverData, _checkpoint_used
@@ -24,17 +24,19 @@ CONSUMER = "stream_refine"
 
 def merge_micro_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
     """Apply one micro-batch of raw messages to the stored state (idempotent per batch id)."""
-    spark = batch.sparkSession
     version = batch_id + 1
     cur = lake.cursor(CONSUMER)
     if cur is not None and cur.version >= version:
         return
-    state = lake.read_snapshot("state", cur.version) if cur else empty_state(spark)
+    state = lake.read_snapshot("state", cur.version) if cur else None
     result = apply_batch(state, latest_per_key(valid_events(batch)), version)
     keys = list(ENTITY_KEY)
     lake.write_partition(result.winners.drop("batch_version"), "changes", version)
     accepted = lake.read_partition("changes", version).select(*STATE_COLUMNS)
-    new_state = state.join(accepted.select(*keys), keys, "left_anti").select(*STATE_COLUMNS).unionByName(accepted)
+    if state is None:
+        new_state = accepted
+    else:
+        new_state = state.join(accepted.select(*keys), keys, "left_anti").select(*STATE_COLUMNS).unionByName(accepted)
     lake.write_snapshot(new_state, "state", version)
     lake.advance(CONSUMER, version)
 
