@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstate.functions.dates import instant, utc_date
+from reelstate.functions.json import is_json_object
 from reelstate.operators.envelope import checked_messages
 from reelstate.sources.tables import feed_messages
 from reelstate.specs import MESSAGE_KEY
@@ -140,3 +141,33 @@ def read_after_cursor(spark: SparkSession, tables_dir: str, cursor: str | None =
         *MESSAGE_KEY, "data_type", "id_of_data_type", "event_time", "raw_df",
         F.lit(version).cast("bigint").alias("batch_version"),
     )
+
+
+def dead_letter_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why messages fail validation, per topic and UTC publish day, counting distinct messages.
+
+    A message counts under every missing envelope part: ``not_an_object`` when the
+    value is not one JSON object, else each of ``no_type``, ``no_label``,
+    ``no_event_time`` and ``no_entity_id`` that applies.
+    """
+    msgs = checked_messages(feed_messages(spark, tables_dir)).where(~F.col("valid_schema"))
+    per = msgs.select(
+        *MESSAGE_KEY,
+        utc_date(F.col("publish_time")).alias("publish_date"),
+        F.when(~is_json_object(F.col("raw_df")), F.array(F.lit("not_an_object"))).otherwise(
+            F.filter(
+                F.array(
+                    F.when(F.col("data_type").isNull(), F.lit("no_type")),
+                    F.when(F.col("data_label").isNull(), F.lit("no_label")),
+                    F.when(F.col("event_time").isNull(), F.lit("no_event_time")),
+                    F.when(F.col("id_of_data_type").isNull(), F.lit("no_entity_id")),
+                ),
+                lambda r: r.isNotNull(),
+            )
+        ).alias("reasons"),
+    ).distinct()
+    return (
+        per.select("topic", "publish_date", F.explode("reasons").alias("reason"))
+        .groupBy("topic", "publish_date", "reason")
+        .agg(F.count(F.lit(1)).alias("messages"))
+    )
