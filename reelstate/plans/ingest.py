@@ -17,6 +17,93 @@ AUDIT_TO = "2026-02-07T23:59:59Z"
 # Publish time up to which the refine cursor has already read.
 REFINE_CURSOR = "2026-02-01T00:00:00Z"
 
+# Reference SQL (DuckDB dialect, tables as views under their own names): the parsed
+# envelope of every delivered message, as common table expressions ending in ``env``.
+ENVELOPE_CTE_SQL = r"""
+WITH raw AS (
+  SELECT topic, kafka_partition, kafka_offset, publish_time, try(decode(value)) AS raw_df
+  FROM feed_messages
+), obj AS (
+  SELECT *, CASE WHEN json_valid(raw_df) AND json_type(raw_df::JSON) = 'OBJECT' THEN raw_df::JSON END AS j
+  FROM raw
+), env AS (
+  SELECT topic, kafka_partition, kafka_offset, publish_time, raw_df,
+    CASE WHEN json_type(j, '$.data_type') = 'VARCHAR' THEN json_extract_string(j, '$.data_type') END AS data_type,
+    CASE WHEN json_type(j, '$.data_label') = 'VARCHAR' THEN json_extract_string(j, '$.data_label') END AS data_label,
+    CASE
+      WHEN json_type(j, '$.timestamp') = 'VARCHAR'
+        AND regexp_matches(json_extract_string(j, '$.timestamp'),
+          '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)$')
+        THEN try_cast(json_extract_string(j, '$.timestamp') AS TIMESTAMPTZ)
+      WHEN json_type(j, '$.timestamp') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+        AND abs(json_extract(j, '$.timestamp')::DOUBLE) <= 253402300799
+        THEN to_timestamp(json_extract(j, '$.timestamp')::DOUBLE)
+    END AS event_time,
+    coalesce(
+      CASE WHEN json_type(j, '$.person_id') IN ('UBIGINT', 'BIGINT')
+        AND json_extract_string(j, '$.person_id')::HUGEINT <= 9223372036854775807
+        THEN json_extract_string(j, '$.person_id')::BIGINT END,
+      CASE WHEN json_type(j, '$.movie_id') IN ('UBIGINT', 'BIGINT')
+        AND json_extract_string(j, '$.movie_id')::HUGEINT <= 9223372036854775807
+        THEN json_extract_string(j, '$.movie_id')::BIGINT END,
+      CASE WHEN json_type(j, '$.tv_series_id') IN ('UBIGINT', 'BIGINT')
+        AND json_extract_string(j, '$.tv_series_id')::HUGEINT <= 9223372036854775807
+        THEN json_extract_string(j, '$.tv_series_id')::BIGINT END
+    ) AS id_of_data_type
+  FROM obj
+), checked AS (
+  SELECT *, (data_type IS NOT NULL AND data_label IS NOT NULL AND event_time IS NOT NULL
+             AND id_of_data_type IS NOT NULL) AS valid_schema
+  FROM env
+)
+"""
+
+# Reference SQL: one row per distinct message with its entity id and validity.
+VALIDATED_ENVELOPES_SQL = ENVELOPE_CTE_SQL + """
+SELECT DISTINCT topic, kafka_partition, kafka_offset, data_type, id_of_data_type, valid_schema FROM checked
+"""
+
+# Reference SQL: daily ingest counts per topic.
+DAILY_INGEST_COUNTS_SQL = ENVELOPE_CTE_SQL + """
+SELECT topic, CAST(publish_time AT TIME ZONE 'UTC' AS DATE) AS publish_date,
+  count(*) AS delivered,
+  count(DISTINCT kafka_partition || ':' || kafka_offset) AS distinct_messages,
+  count(DISTINCT kafka_partition || ':' || kafka_offset) FILTER (WHERE valid_schema) AS valid,
+  count(DISTINCT kafka_partition || ':' || kafka_offset) FILTER (WHERE NOT valid_schema) AS invalid,
+  count(*) - count(DISTINCT kafka_partition || ':' || kafka_offset) AS redelivered,
+  count(DISTINCT data_type || chr(0) || id_of_data_type) FILTER (WHERE valid_schema) AS distinct_entities
+FROM checked GROUP BY 1, 2
+"""
+
+# Reference SQL: per daily refine batch, rows in and out of keeping one event per entity.
+REFINE_BATCH_COUNTS_SQL = ENVELOPE_CTE_SQL + """
+SELECT CAST(publish_time AT TIME ZONE 'UTC' AS DATE) AS published_date,
+  count(DISTINCT topic || chr(0) || kafka_partition || ':' || kafka_offset) FILTER (WHERE valid_schema) AS rows_in,
+  count(DISTINCT data_type || chr(0) || id_of_data_type) FILTER (WHERE valid_schema) AS entities,
+  count(DISTINCT data_type || chr(0) || id_of_data_type) FILTER (WHERE valid_schema) AS rows_out,
+  count(DISTINCT topic || chr(0) || kafka_partition || ':' || kafka_offset) FILTER (WHERE valid_schema)
+    - count(DISTINCT data_type || chr(0) || id_of_data_type) FILTER (WHERE valid_schema) AS duplicates_dropped,
+  count(DISTINCT topic || chr(0) || kafka_partition || ':' || kafka_offset) FILTER (WHERE NOT valid_schema) AS invalid
+FROM checked GROUP BY 1
+HAVING count(*) FILTER (WHERE valid_schema) > 0
+"""
+
+# Reference SQL: valid messages published in the audit window, bounds included.
+COMMITTED_IN_WINDOW_SQL = ENVELOPE_CTE_SQL + """
+SELECT DISTINCT topic, kafka_partition, kafka_offset, publish_time, data_type, id_of_data_type, event_time, raw_df
+FROM checked
+WHERE valid_schema
+  AND publish_time BETWEEN TIMESTAMPTZ '2026-02-01 00:00:00+00' AND TIMESTAMPTZ '2026-02-07 23:59:59+00'
+"""
+
+# Reference SQL: valid messages at or after the refine cursor, stamped as version 2.
+READ_AFTER_CURSOR_SQL = ENVELOPE_CTE_SQL + """
+SELECT DISTINCT topic, kafka_partition, kafka_offset, data_type, id_of_data_type, event_time, raw_df,
+  CAST(2 AS BIGINT) AS batch_version
+FROM checked
+WHERE valid_schema AND publish_time >= TIMESTAMPTZ '2026-02-01 00:00:00+00'
+"""
+
 
 def parsed_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every delivered message with its raw text and parsed type, label and event time."""

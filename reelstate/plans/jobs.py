@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelstate.operators.graph import (
@@ -28,13 +28,14 @@ from reelstate.operators.normalize import cast_table, crew_table, entity_table
 from reelstate.operators.payload import parse_payload
 from reelstate.operators.state import STATE_COLUMNS, apply_batch, empty_state
 from reelstate.operators.vectors import hashed_embedding, title_documents, upsert_vectors
-from reelstate.sources.lake import Lake
+from reelstate.sources.lake import Cursor, Lake
 from reelstate.specs import ENTITY_KEY, MOVIE, PERSON, TITLE_TYPES, TV_SERIES, EntitySpec
 
 RELATIONAL_SPECS: tuple[EntitySpec, ...] = (MOVIE, PERSON, TV_SERIES)
 STAGES = ("refine", "normalize", "graph", "vectors")
 NODE_DDL = "label string, node_id bigint, name string, popularity double, batch_version bigint, is_stub boolean"
 VECTOR_COLUMNS = ("namespace", "id", "embedded_version", "document", "values")
+NODE_TYPES = tuple(s.data_type for s in RELATIONAL_SPECS)
 
 
 def to_micros(text: str) -> int:
@@ -73,16 +74,27 @@ class Pipeline:
 
     def __post_init__(self):
         self.lake = Lake(self.spark, self.root)
+        self._cursors: dict[str, Cursor | None] = {}
 
     def _record(self, stage: str, version: int, rows: int) -> None:
         self.written.setdefault(stage, {})[version] = rows
 
+    def cursor(self, consumer: str) -> Cursor | None:
+        """A consumer's cursor, read from storage once and then kept current by ``_advance``."""
+        if consumer not in self._cursors:
+            self._cursors[consumer] = self.lake.cursor(consumer)
+        return self._cursors[consumer]
+
+    def _advance(self, consumer: str, version: int, bound: int | None = None) -> None:
+        self.lake.advance(consumer, version, bound)
+        self._cursors[consumer] = Cursor(version, bound)
+
     def _pending(self, consumer: str) -> list[int]:
         """Refined versions the consumer has not completed yet, oldest first."""
-        ref = self.lake.cursor("refine")
+        ref = self.cursor("refine")
         if ref is None:
             raise RuntimeError(f"{consumer}: nothing has been refined yet")
-        done = self.lake.cursor(consumer)
+        done = self.cursor(consumer)
         return list(range((done.version if done else 0) + 1, ref.version + 1))
 
     def changes(self, version: int) -> DataFrame:
@@ -91,7 +103,7 @@ class Pipeline:
 
     def state(self) -> DataFrame | None:
         """The stored silver state, or None before the first run."""
-        ref = self.lake.cursor("refine")
+        ref = self.cursor("refine")
         return self.lake.read_snapshot("silver", ref.version) if ref else None
 
     # refine ------------------------------------------------------------------------------------
@@ -99,10 +111,11 @@ class Pipeline:
         """Refine events published from the cursor up to ``upper`` (exclusive, or all).
 
         Returns the new version, or None when there was nothing new (an idle run
-        writes nothing and leaves the cursor).  The full payload is parsed only for
-        each entity's latest event.
+        writes nothing and does not move the cursor).  The full payload is parsed
+        only for each entity's latest event.  The idle check reads only the publish
+        time column.
         """
-        cur = self.lake.cursor("refine")
+        cur = self.cursor("refine")
         window = self.events
         if cur is not None and cur.bound is not None:
             window = window.where(F.unix_micros("publish_time") >= F.lit(cur.bound))
@@ -115,8 +128,10 @@ class Pipeline:
         version = (cur.version if cur else 0) + 1
         state = self.state()
         result = apply_batch(state, latest_per_key(window), version)
+        accepted_rows = Observation(f"refine-accepted-{version}")
+        winners = result.winners.drop("batch_version").observe(accepted_rows, F.count(F.lit(1)).alias("rows"))
         # Changes first, state second, cursor last: a retry still finds the old state.
-        self.lake.write_partition(result.winners.drop("batch_version"), "changes", version)
+        self.lake.write_partition(winners, "changes", version)
         accepted = self.changes(version)
         keys = list(ENTITY_KEY)
         if state is None:
@@ -124,16 +139,21 @@ class Pipeline:
         else:
             new_state = state.join(accepted.select(*keys), keys, "left_anti").select(*STATE_COLUMNS).unionByName(accepted)
         self.lake.write_snapshot(new_state, "silver", version)
-        self._record("refine", version, accepted.count())
-        self.lake.advance("refine", version, bound)
+        self._record("refine", version, accepted_rows.get["rows"])
+        self._advance("refine", version, bound)
         return version
 
     # relational tables -------------------------------------------------------------------------
     def normalize(self) -> list[int]:
-        """Append every pending version's accepted entities to the seven tables."""
+        """Append every pending version's accepted entities to the seven tables.
+
+        The batch is read once and each entity type's payload parsed once for its
+        tables; row counts are metrics of the writes themselves.
+        """
         schemas = relational_schemas(self.spark)
-        for name, schema in schemas.items():
-            self.lake.ensure_partitioned(name, schema)
+        if self.cursor("normalize") is None:
+            for name, schema in schemas.items():
+                self.lake.ensure_partitioned(name, schema)
         done = []
         for version in self._pending("normalize"):
             batch = self.changes(version).persist()
@@ -141,12 +161,13 @@ class Pipeline:
             for spec in RELATIONAL_SPECS:
                 typed = parse_payload(batch.where(F.col("data_type") == spec.data_type), spec).persist()
                 for name, df in relational_outputs(typed, spec).items():
-                    self.lake.write_partition(df.drop("batch_version"), name, version)
-                    total += self.lake.read_partition(name, version, schemas[name]).count()
+                    rows = Observation(f"normalize-{name}-{version}")
+                    self.lake.write_partition(df.drop("batch_version").observe(rows, F.count(F.lit(1)).alias("n")), name, version)
+                    total += rows.get["n"]
                 typed.unpersist()
             batch.unpersist()
             self._record("normalize", version, total)
-            self.lake.advance("normalize", version)
+            self._advance("normalize", version)
             done.append(version)
         return done
 
@@ -162,7 +183,7 @@ class Pipeline:
         """
         done = []
         for version in self._pending("graph"):
-            prev = self.lake.cursor("graph")
+            prev = self.cursor("graph")
             if prev is None:
                 nodes = self.spark.createDataFrame([], NODE_DDL)
                 edges = None
@@ -192,15 +213,15 @@ class Pipeline:
             if edges is None:
                 edges = self.spark.createDataFrame([], new_edges.select(*EDGE_COLUMNS).schema)
             self.lake.write_snapshot(upsert_edges(edges, new_edges), "graph_edges", version)
-            self._record("graph_nodes", version, batch.where(F.col("data_type").isin("movie", "tv_series", "person")).count())
+            self._record("graph_nodes", version, batch.where(F.col("data_type").isin(*NODE_TYPES)).count())
             self._record("graph_edges", version, new_edges.count())
             new_edges.unpersist()
-            self.lake.advance("graph", version)
+            self._advance("graph", version)
             done.append(version)
         return done
 
     def graph_tables(self) -> tuple[DataFrame, DataFrame]:
-        cur = self.lake.cursor("graph")
+        cur = self.cursor("graph")
         return self.lake.read_snapshot("graph_nodes", cur.version), self.lake.read_snapshot("graph_edges", cur.version)
 
     # vectors -----------------------------------------------------------------------------------
@@ -208,12 +229,11 @@ class Pipeline:
         """Embed titles whose text changed in each pending version and upsert them by (namespace, id)."""
         done = []
         for version in self._pending("vectors"):
-            prev = self.lake.cursor("vectors")
+            prev = self.cursor("vectors")
             batch = self.changes(version).where(F.col("data_type").isin(*TITLE_TYPES))
             if not full_refresh:
                 batch = batch.where(F.col("content_changed"))
-            docs = title_documents(batch)
-            fresh = docs.select(
+            fresh = title_documents(batch).select(
                 "namespace", "id", F.lit(version).cast("bigint").alias("embedded_version"), "document",
                 hashed_embedding(F.col("document")).alias("values"),
             )
@@ -221,12 +241,12 @@ class Pipeline:
             self.lake.write_snapshot(collection.select(*VECTOR_COLUMNS), "vectors", version)
             stored = self.lake.read_snapshot("vectors", version)
             self._record("vectors", version, stored.where(F.col("embedded_version") == version).count())
-            self.lake.advance("vectors", version)
+            self._advance("vectors", version)
             done.append(version)
         return done
 
     def vector_table(self) -> DataFrame:
-        return self.lake.read_snapshot("vectors", self.lake.cursor("vectors").version)
+        return self.lake.read_snapshot("vectors", self.cursor("vectors").version)
 
     # the whole chain ---------------------------------------------------------------------------
     def refresh(self, upper: str | None = None) -> int | None:

@@ -16,6 +16,7 @@ from reelstate.operators.changes import credit_entries, people_with_entries, tra
 from reelstate.operators.envelope import checked_messages, valid_events
 from reelstate.operators.latest import latest_per_key
 from reelstate.operators.payload import collection_count, list_size, parse_payload
+from reelstate.plans.ingest import ENVELOPE_CTE_SQL
 from reelstate.plans.runs import RefineRuns, feed_runs
 from reelstate.sources.tables import feed_messages
 from reelstate.specs import ENTITY_KEY, MESSAGE_KEY, MOVIE, TITLE_TYPES
@@ -35,6 +36,18 @@ REFINE_COLUMNS = (
 )
 DIFF_LISTS = ("casts_added", "casts_removed", "crews_added", "crews_removed")
 
+# Reference SQL (DuckDB): the current event of every entity over all valid messages.
+LATEST_EVENTS_SQL = ENVELOPE_CTE_SQL + """
+SELECT data_type, id_of_data_type, event_time, data_label, topic, kafka_partition, kafka_offset, publish_time, raw_df
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY data_type, id_of_data_type
+    ORDER BY event_time DESC, publish_time ASC, raw_df DESC, topic, kafka_partition, kafka_offset
+  ) AS rn
+  FROM checked WHERE valid_schema
+) WHERE rn = 1
+"""
+
 
 def _titles(df: DataFrame) -> DataFrame:
     return df.where(F.col("data_type").isin(*TITLE_TYPES))
