@@ -183,14 +183,13 @@ def traverse(
     seed_label: str,
     seed_id: int,
     max_hops: int,
-    checkpoint: bool = True,
 ) -> DataFrame:
     """Nodes reachable from a seed over undirected person-title links, with shortest hop count.
 
     ``links`` has ``person_id, title_label, title_id``.  Each hop is one join of the
     frontier with the links and an anti join against what was already visited, so
-    no node is expanded twice.  The visited set is checkpointed to shared storage
-    per hop to keep the plan short.
+    no node is expanded twice.  Each frontier is cached as it is produced, so the
+    next hop reads it instead of recomputing the earlier hops.
     """
     spark = links.sparkSession
     links = links.select("person_id", "title_label", "title_id").distinct()
@@ -207,11 +206,8 @@ def traverse(
                 links, (F.col("label") == F.col("title_label")) & (F.col("node_id") == F.col("title_id"))
             ).select(F.lit("Person").alias("label"), F.col("person_id").alias("node_id"))
         nxt = nxt.distinct().join(visited.select("label", "node_id"), ["label", "node_id"], "left_anti")
-        nxt = nxt.withColumn("hop", F.lit(hop))
-        if checkpoint:
-            nxt = nxt.checkpoint()
-        frontier = nxt
-        visited = visited.unionByName(nxt)
+        frontier = nxt.withColumn("hop", F.lit(hop)).persist()
+        visited = visited.unionByName(frontier)
     return visited
 
 

@@ -127,10 +127,14 @@ def reachable_from_seed(
 ) -> DataFrame:
     """Titles and people within ``max_hops`` of a seed person over live credit edges."""
     ensure_checkpoint_dir(spark)
-    edges = maintained_edges(feed_runs(spark, tables_dir, materialize=True)).where(~F.col("is_deleted"))
-    return traverse(edges, "Person", seed, max_hops)
+    edges = maintained_edges(feed_runs(spark, tables_dir)).where(~F.col("is_deleted"))
+    links = edges.select("person_id", "title_label", "title_id").distinct().checkpoint()
+    return traverse(links, "Person", seed, max_hops)
 
 
 def collaborators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of people on at least two of the same current titles: two hops in the credit graph."""
-    return collaborator_pairs(current_credits(feed_runs(spark, tables_dir, materialize=True).state))
+    ensure_checkpoint_dir(spark)
+    credits = current_credits(feed_runs(spark, tables_dir).state)
+    pairs = credits.select("person_id", "title_label", "title_id").distinct().checkpoint()
+    return collaborator_pairs(pairs)
