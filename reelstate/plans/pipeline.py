@@ -67,7 +67,7 @@ def graph_summary(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     live_people = live.select(F.col("person_id").alias("node_id")).distinct()
     stubs = nodes.where(F.col("is_stub") & (F.col("label") == "Person")).join(live_people, "node_id", "left_semi")
     stub_n = stubs.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-    edge_cols = [c for c in edges.columns if c != "batch_version"]
+    edge_cols = ["edge_type", "title_label", "title_id", "person_id", "role"]
     live_n = live.select(*edge_cols).distinct().groupBy(F.col("edge_type").alias("label")).agg(F.count(F.lit(1)).alias("n"))
     dead = edges.where(F.col("is_deleted")).select("edge_type", "person_id", "title_label", "title_id").distinct()
     dead_n = dead.groupBy(F.col("edge_type").alias("label")).agg(F.count(F.lit(1)).alias("n"))

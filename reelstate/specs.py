@@ -42,7 +42,7 @@ MOVIE_DETAIL = (
 TV_SERIES_DETAIL = (
     "struct<id:bigint,overview:string,popularity:double,first_air_date:string,"
     "tagline:string,vote_average:double,vote_count:bigint,status:string,"
-    f"genres:{GENRES},production_countries:{COUNTRIES},number_of_seasons:int>"
+    f"genres:{GENRES},production_countries:{COUNTRIES},number_of_seasons:bigint>"
 )
 PERSON_DETAIL = (
     "struct<id:bigint,name:string,gender:int,also_known_as:array<string>,biography:string,"
