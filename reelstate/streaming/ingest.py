@@ -43,16 +43,26 @@ class StopRequested(RuntimeError):
     """Raised after a micro-batch was written, to stop a stream before it commits."""
 
 
-def stage_topics(feed: DataFrame, root: str, files: int = 32) -> None:
-    """Mirror a table of messages into one folder per topic, split into up to ``files`` files per topic.
+def stage_topics(feed: DataFrame, root: str, files: int | None = None, rows_per_file: int = 1_000_000) -> None:
+    """Mirror a table of messages into one folder per topic, split into many bounded files.
 
     The file stream source then reads each topic like a subscription.  Rows are
-    spread by topic and publish day, so copies of a message share a file and
-    arrive in the same micro-batch.  The explicit file count keeps adaptive
-    execution from merging the split.
+    spread by topic and publish day over ``files`` tasks (default: the session's
+    shuffle partitions), so copies of a message share a file and arrive in the same
+    micro-batch; no file holds more than ``rows_per_file`` rows.  The explicit task
+    count keeps adaptive execution from merging the split.
     """
+    spark = feed.sparkSession
+    n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
     day = utc_date(F.col("publish_time"))
-    feed.repartition(files, F.col("topic"), day).write.mode("overwrite").partitionBy("topic").parquet(root)
+    (
+        feed.repartition(n, F.col("topic"), day)
+        .sortWithinPartitions("topic", "publish_time")
+        .write.mode("overwrite")
+        .option("maxRecordsPerFile", rows_per_file)
+        .partitionBy("topic")
+        .parquet(root)
+    )
 
 
 def topic_stream(spark: SparkSession, topics_root: str, topic: str, files_per_batch: int | None = None) -> DataFrame:
