@@ -149,7 +149,9 @@ def top_k_similar(
     Ranks order by score descending, then candidate id ascending.
     """
     gcols = [group] if group else []
-    nq = queries.groupBy(*gcols).count().agg(F.max("count")).first()[0] or 0
+    sizes = queries.groupBy(*gcols).agg(F.count(F.lit(1)).alias("n"), F.max("k").alias("k"))
+    nq, kmax = sizes.agg(F.max("n"), F.max("k")).first()
+    nq, kmax = nq or 0, kmax or 0
     nc = candidates.groupBy(*gcols).count().agg(F.max("count")).first()[0] or 0
     rq = max(1, math.ceil(nq / query_block))
     rc = max(1, math.ceil(nc / candidate_block))
@@ -193,7 +195,6 @@ def top_k_similar(
     partial = q.groupBy(*gcols, "qb", "cb").cogroup(c.groupBy(*gcols, "qb", "cb")).applyInPandas(
         score, "qid bigint, cid bigint, score double"
     )
-    kmax = queries.agg(F.max("k")).first()[0] or 0
     w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("cid").asc())
     ranked = partial.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.lit(int(kmax)))
     ks = queries.select("qid", "k").distinct()
