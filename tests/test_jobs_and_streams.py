@@ -124,3 +124,41 @@ def test_window_reads_push_the_publish_bounds(spark, small_dir):
 def test_envelope_is_parsed_once_per_row(spark, small_dir):
     plan = refine.latest_events(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json(") == 1
+
+
+def test_refresh_resumes_at_the_failed_stage(spark, small_dir, tmp_path, monkeypatch):
+    from reelstate.plans import jobs
+
+    pipe = Pipeline(spark, str(tmp_path / "lake"), valid_events(feed_messages(spark, small_dir)))
+    real = jobs.edge_rows
+
+    def broken(batch):
+        raise RuntimeError("graph store unavailable")
+
+    monkeypatch.setattr(jobs, "edge_rows", broken)
+    with pytest.raises(RuntimeError):
+        pipe.refresh(SECOND_RUN_START)
+    assert pipe.cursor("refine").version == 1
+    assert pipe.cursor("normalize").version == 1
+    assert pipe.cursor("graph") is None and pipe.cursor("vectors") is None
+
+    monkeypatch.setattr(jobs, "edge_rows", real)
+    pipe.written.clear()
+    pipe.refresh(SECOND_RUN_START)
+    assert "normalize" not in pipe.written
+    assert set(pipe.written) == {"graph_nodes", "graph_edges", "vectors"}
+    assert pipe.cursor("graph").version == 1 and pipe.cursor("vectors").version == 1
+
+
+def test_strict_node_write_refuses_null_keys(spark, tmp_path):
+    from reelstate.operators.graph import upsert_nodes_lenient, upsert_nodes_strict
+    from reelstate.sources.lake import Lake
+
+    lake = Lake(spark, str(tmp_path / "nodes"))
+    ddl = "label string, node_id bigint, name string, popularity double, batch_version bigint"
+    stored = spark.createDataFrame([("Movie", 1, "a", 1.0, 1)], ddl)
+    incoming = spark.createDataFrame([("Movie", 2, "b", 2.0, 2), ("Movie", None, "c", 3.0, 2)], ddl)
+    with pytest.raises(Exception, match="node key is NULL"):
+        lake.write_snapshot(upsert_nodes_strict(stored, incoming), "nodes", 2)
+    kept = upsert_nodes_lenient(stored, incoming).collect()
+    assert sorted(r.node_id for r in kept) == [1, 2]
