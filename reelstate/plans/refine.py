@@ -48,6 +48,34 @@ FROM (
 ) WHERE rn = 1
 """
 
+# Reference SQL (DuckDB): each distinct valid movie message's typed fields and list sizes.
+MOVIE_PAYLOADS_SQL = ENVELOPE_CTE_SQL + """
+, movies AS (
+  SELECT DISTINCT topic, kafka_partition, kafka_offset, raw_df::JSON AS j
+  FROM checked WHERE valid_schema AND data_type = 'movie'
+)
+SELECT topic, kafka_partition, kafka_offset,
+  CASE WHEN json_type(j, '$.movie_id') IN ('UBIGINT', 'BIGINT')
+    AND json_extract_string(j, '$.movie_id')::HUGEINT <= 9223372036854775807
+    THEN json_extract_string(j, '$.movie_id')::BIGINT END AS movie_id,
+  json_extract_string(j, '$.movie_detail.original_title') AS original_title,
+  CASE WHEN json_type(j, '$.movie_detail.popularity') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+    THEN json_extract(j, '$.movie_detail.popularity')::DOUBLE END AS popularity,
+  json_extract_string(j, '$.movie_detail.release_date') AS release_date,
+  CASE WHEN json_type(j, '$.movie_detail.vote_count') IN ('UBIGINT', 'BIGINT')
+    AND json_extract_string(j, '$.movie_detail.vote_count')::HUGEINT <= 9223372036854775807
+    THEN json_extract_string(j, '$.movie_detail.vote_count')::BIGINT END AS vote_count,
+  CASE WHEN json_type(j, '$.casts_info') = 'ARRAY' THEN json_array_length(j, '$.casts_info')::INTEGER END AS cast_count,
+  CASE WHEN json_type(j, '$.crews_info') = 'ARRAY' THEN json_array_length(j, '$.crews_info')::INTEGER END AS crew_count,
+  CASE json_type(j, '$.movie_detail.belongs_to_collection')
+    WHEN 'OBJECT' THEN 1
+    WHEN 'ARRAY' THEN json_array_length(j, '$.movie_detail.belongs_to_collection')::INTEGER
+  END AS collection_count,
+  CASE WHEN json_type(j, '$.movie_detail.genres') = 'ARRAY'
+    THEN json_array_length(j, '$.movie_detail.genres')::INTEGER END AS genre_count
+FROM movies
+"""
+
 
 def _titles(df: DataFrame) -> DataFrame:
     return df.where(F.col("data_type").isin(*TITLE_TYPES))
