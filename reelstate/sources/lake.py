@@ -50,14 +50,13 @@ class Lake:
 
     # partitioned tables --------------------------------------------------
     def write_partition(self, df: DataFrame, name: str, version: int) -> None:
-        """Store ``df`` as partition ``batch_version=version``, replacing only that partition."""
-        out = df.withColumn("batch_version", F.lit(version).cast("bigint"))
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_version")
-            .parquet(self.path(name))
-        )
+        """Store ``df`` as partition ``batch_version=version``, replacing only that partition.
+
+        The rows go straight to the partition's own folder, so no other version is
+        touched and no staging of the whole table is needed.
+        """
+        out = df.drop("batch_version") if "batch_version" in df.columns else df
+        out.write.mode("overwrite").parquet(self.path(name, f"batch_version={version}"))
 
     def read_partitioned(self, name: str, schema=None) -> DataFrame:
         """All versions of a partitioned table; ``batch_version`` is always ``bigint``."""
