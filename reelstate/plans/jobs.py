@@ -174,6 +174,12 @@ class Pipeline:
     def relational(self, name: str) -> DataFrame:
         return self.lake.read_partitioned(name, relational_schemas(self.spark)[name])
 
+    def sql(self, query: str) -> DataFrame:
+        """Run Spark SQL over the relational tables, each registered as a view under its own name."""
+        for name in relational_schemas(self.spark):
+            self.relational(name).createOrReplaceTempView(name)
+        return self.spark.sql(query)
+
     # graph -------------------------------------------------------------------------------------
     def graph(self) -> list[int]:
         """Upsert each pending version's nodes, then rewrite only the edges of people in its diffs.

@@ -199,3 +199,8 @@ def ingest_stream(
         run_ingest(spark, topics_root, paths, files_per_batch=files_per_batch, stop_after_batch=stop)
     run_ingest(spark, topics_root, paths, files_per_batch=files_per_batch)
     return read_landed(spark, paths)
+
+
+def preview(stream: DataFrame, rows: int = 20):
+    """Print a stream's micro-batches to the console as they arrive (append mode); returns the query."""
+    return stream.writeStream.format("console").outputMode("append").option("numRows", rows).option("truncate", "false").start()

@@ -162,3 +162,11 @@ def test_strict_node_write_refuses_null_keys(spark, tmp_path):
         lake.write_snapshot(upsert_nodes_strict(stored, incoming), "nodes", 2)
     kept = upsert_nodes_lenient(stored, incoming).collect()
     assert sorted(r.node_id for r in kept) == [1, 2]
+
+
+def test_sql_over_relational_tables(spark, small_dir, pipe):
+    pipe.refine(SECOND_RUN_START)
+    pipe.normalize()
+    counts = pipe.sql("SELECT batch_version, count(*) AS n FROM movie_cast GROUP BY batch_version").collect()
+    expected = pipe.relational("movie_cast").count()
+    assert sum(r.n for r in counts) == expected and {r.batch_version for r in counts} == {1}
