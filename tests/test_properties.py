@@ -75,3 +75,33 @@ def test_final_state_does_not_depend_on_run_boundaries(spark, times, cuts):
     final = runs.state.collect()
     assert len(final) == 1
     assert json.loads(final[0].raw_df)["movie_detail"]["overview"] == f"v{max(times)}"
+
+
+envelope_values = st.one_of(
+    st.builds(
+        lambda t, l, ts, i: json.dumps({k: v for k, v in (("data_type", t), ("data_label", l), ("timestamp", ts), ("movie_id", i)) if v != "absent"}),
+        st.sampled_from(["movie", "person", 5, None, "absent"]),
+        st.sampled_from(["old", "new", "odd", None, "absent"]),
+        st.sampled_from(["2026-01-02T03:04:05Z", "2025-11-30T21:36:41+07:00", 1700000000, "nope", "2026-01-02T03:04:05", None, "absent"]),
+        st.sampled_from([7, "7", 3000000000, 1.5, None, "absent"]),
+    ),
+    st.sampled_from(["", "   ", "[1, 2]", '{"data_type": "movie"', "junk"]),
+)
+
+
+@SLOW
+@given(values=st.lists(envelope_values, min_size=1, max_size=12))
+def test_valid_and_invalid_routes_cover_every_message(spark, values):
+    # Generated message values, valid and broken alike.
+    from reelstate.operators.envelope import checked_messages, split_valid_invalid
+
+    rows = [("catalog.movie", 0, i, BASE, v.encode("utf-8")) for i, v in enumerate(values)]
+    feed = spark.createDataFrame(rows, "topic string, kafka_partition int, kafka_offset bigint, publish_time timestamp, value binary")
+    valid, invalid = split_valid_invalid(checked_messages(feed))
+    v = {r.kafka_offset for r in valid.collect()}
+    bad = {r.kafka_offset for r in invalid.collect()}
+    assert not (v & bad) and v | bad == set(range(len(values)))
+    for i in v:
+        obj = json.loads(values[i])
+        assert isinstance(obj.get("data_type"), str) and isinstance(obj.get("data_label"), str)
+        assert isinstance(obj.get("movie_id"), int)
