@@ -170,3 +170,14 @@ def test_sql_over_relational_tables(spark, small_dir, pipe):
     counts = pipe.sql("SELECT batch_version, count(*) AS n FROM movie_cast GROUP BY batch_version").collect()
     expected = pipe.relational("movie_cast").count()
     assert sum(r.n for r in counts) == expected and {r.batch_version for r in counts} == {1}
+
+
+@pytest.mark.parametrize("name", ["collaborators", "semantic_top_k", "similar_vectors", "refined_entities", "edge_set"])
+def test_no_pairwise_products_in_plans(spark, small_dir, name):
+    from reelstate.plans import graph as graph_plans
+    from reelstate.plans import vectors as vector_plans
+
+    fn = getattr(graph_plans, name, None) or getattr(vector_plans, name, None) or getattr(refine, name)
+    plan = fn(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert "BatchEvalPython" not in plan
