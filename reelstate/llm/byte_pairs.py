@@ -29,7 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 class BytePairs:
     """A vocabulary of byte strings with merge ranks, read from a ``.tiktoken`` rank file."""
 
-    def __init__(self, ranks_file: str, cached_pieces: int = 300_000):
+    def __init__(self, ranks_file: str, cached_pieces: int = 700_000):
         with open(ranks_file, "rb") as lines:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
@@ -87,6 +87,12 @@ class BytePairs:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+@lru_cache(maxsize=1)
+def byte_pairs(ranks_file: str) -> BytePairs:
+    """The vocabulary of this Python process, whose encoded pieces serve all of its tasks."""
+    return BytePairs(ranks_file)
+
+
 class EditableEncoding:
     """A text with its encoding, kept exact while the text grows or is edited.
 
@@ -141,7 +147,7 @@ def encode_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
     """
 
     def encode(rows: Iterator[tuple]) -> Iterator[tuple]:
-        pairs = BytePairs(ranks_file)
+        pairs = byte_pairs(ranks_file)
         for doc_id, text in rows:
             yield doc_id, pairs.encode(text or "")
 
@@ -153,7 +159,7 @@ def decode_documents(encoded: DataFrame, ranks_file: str) -> DataFrame:
     """doc_id, ids and the bytes that they stand for, as ``decoded``; null ids give no bytes."""
 
     def decode(rows: Iterator[tuple]) -> Iterator[tuple]:
-        pairs = BytePairs(ranks_file)
+        pairs = byte_pairs(ranks_file)
         for doc_id, ids in rows:
             yield doc_id, ids, pairs.decode(ids or b"")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -27,7 +28,7 @@ class WordTokens(dict):
     order.  The memory is emptied when ``limit`` chunks are held.
     """
 
-    def __init__(self, tokenizer_file: str, limit: int = 400_000):
+    def __init__(self, tokenizer_file: str, limit: int = 900_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
@@ -51,6 +52,12 @@ class WordTokens(dict):
         return b"".join(map(self.__getitem__, chunks))
 
 
+@lru_cache(maxsize=1)
+def word_tokens(tokenizer_file: str) -> WordTokens:
+    """The tokenizer of this Python process, whose chunks serve all of its tasks."""
+    return WordTokens(tokenizer_file)
+
+
 def balance(lengths: np.ndarray, capacity: int, quadratic_cost: float) -> list[tuple[int, int, int, int, int]]:
     """Place documents of fewer than ``capacity`` tokens into the fewest sequences that can hold them.
 
@@ -98,7 +105,7 @@ def pack_documents(
     """
 
     def pack(rows: Iterator[tuple]) -> Iterator[tuple]:
-        tokens = WordTokens(tokenizer_file)
+        tokens = word_tokens(tokenizer_file)
         end = np.array([end_id], "<u4").tobytes()
         whole = sequence_tokens * ID_BYTES
         next_sequence = TaskContext.get().partitionId() << 40
