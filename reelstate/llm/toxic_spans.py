@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -166,8 +166,8 @@ def word_odds(words: list[str], model: ToxicityModel, cached: dict[str, float])
     return odds
 
 
-def tag_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """doc_id, score (0 to 1) and ``spans`` of toxic words (start, end) for every row of ``docs`` (doc_id, text).
+def tag_documents(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The ``keep`` columns of every row of ``docs``, its score (0 to 1) and ``spans`` of toxic words (start, end).
 
     A document's score rises with the odds of its most toxic words: the logarithm of the sum of all
     words' odds goes through a logistic function.  A text without words has the lowest sum.  Spans
@@ -176,7 +176,7 @@ def tag_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def tag(rows: Iterator[tuple]) -> Iterator[tuple]:
         cached: dict[str, float] = {}
-        for doc_id, text in rows:
+        for text, *kept in rows:
             lowered = (text or "").lower()
             odds = word_odds(WORD.findall(lowered), model, cached)
             evidence = math.log(max([1e-6, *odds]))
@@ -185,11 +185,11 @@ def tag_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 # Lower-casing can lengthen a text, so offsets come from the text itself.
                 places = list(WORD.finditer(text if len(text) == len(lowered) else lowered))
                 spans = [{"start": m.start(), "end": m.end()} for m, o in zip(places, odds, strict=False) if o > 1]
-            yield doc_id, 1 / (1 + math.exp(-max(-30.0, min(30.0, model.slope * evidence + model.offset)))), spans
+            yield *kept, 1 / (1 + math.exp(-max(-30.0, min(30.0, model.slope * evidence + model.offset)))), spans
 
     span = T.StructType().add("start", T.LongType()).add("end", T.LongType())
-    schema = T.StructType().add("doc_id", docs.schema["doc_id"].dataType).add("score", T.DoubleType()).add("spans", T.ArrayType(span))
-    return map_rows(docs.select("doc_id", "text"), tag, schema)
+    schema = T.StructType([docs.schema[name] for name in keep]).add("score", T.DoubleType()).add("spans", T.ArrayType(span))
+    return map_rows(docs.select(F.col("text").alias("_text"), *keep), tag, schema)
 
 
 def fit_toxicity(texts: DataFrame, *, most_features: int = 5000, most_windows: int = 40_000) -> ToxicityModel:
