@@ -27,7 +27,7 @@ from reelstate.sources.tables import read_table
 # 32 bands of 5 samples: two documents that share 0.8 of their shingles miss each other once in 300,000.
 BANDS, SAMPLES_PER_BAND = 32, 5
 SAMPLES = BANDS * SAMPLES_PER_BAND
-SKETCH_BITS = 256
+SKETCH_BITS = 512
 FACTORS, SHIFTS = np.random.default_rng(81).integers(1, 2**63, (2, SAMPLES), dtype=np.uint64) | np.uint64(1)
 PLACES = np.arange(SAMPLES, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 BLOCK_ROWS = 2048
@@ -120,10 +120,14 @@ def connected_groups(links: DataFrame) -> DataFrame:
 
 
 def centre_pairs(members: DataFrame, most_bits: int, percent: int) -> DataFrame:
-    """Each member of a bucket with the bucket's smallest document, where sketches and sizes allow a link."""
+    """Each document with the smallest centre of its buckets, where sketches and sizes allow a link.
+
+    A bucket's centre is its smallest document.  One pair per document is enough to join large
+    groups; what it leaves apart is compared afterwards.
+    """
     centres = members.groupBy("bucket").agg(F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("centre"))
     pairs = members.join(centres, "bucket").where(F.col("doc_id") > F.col("centre.doc_id"))
-    return pairs.where(could_link(most_bits, percent)).select(F.col("centre.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
+    return pairs.where(could_link(most_bits, percent)).select(F.col("centre.doc_id").alias("a"), F.col("doc_id").alias("b")).groupBy("b").agg(F.min("a").alias("a"))
 
 
 def could_link(most_bits: int, percent: int) -> Column:
@@ -147,6 +151,7 @@ def pairs_between_groups(members: DataFrame, most_bits: int, percent: int) -> Da
     def compare(rows: Iterator[tuple]) -> Iterator[tuple]:
         for (_, low, high), block in groupby(rows, key=lambda row: row[:3]):
             own, ids, groups, sizes, sketches = (np.array(column) for column in list(zip(*block, strict=True))[3:])
+            sketches = sketches.view(np.uint64)  # bits of a signed number are counted without its sign
             for k in np.flatnonzero(own == low):
                 others = (groups != groups[k]) & ((own == high) if low < high else (ids > ids[k]))
                 others &= np.minimum(sizes, sizes[k]) * 100 >= np.maximum(sizes, sizes[k]) * percent
@@ -166,8 +171,8 @@ def near_duplicate_groups(docs: DataFrame, *, words_per_shingle: int = 5, percen
     same result each; rows without an id are kept and have no component.  Other columns are ignored.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    # Sketches may stray: pairs are confirmed down to an estimate of 0.2 below the bound.
-    most_bits = most_differing_bits(percent / 100 - 0.2)
+    # Estimates from the sketches stray by about 0.035; pairs are confirmed down to four times that below the bound.
+    most_bits = most_differing_bits(percent / 100 - 0.14)
     signed = signatures(docs, words_per_shingle).checkpoint()
     usable = signed.where("doc_id is not null and digest is not null")
     classes = usable.groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles", "bands", "sketch")).alias("first"))
@@ -175,11 +180,12 @@ def near_duplicate_groups(docs: DataFrame, *, words_per_shingle: int = 5, percen
     shared = members.groupBy("bucket").agg(F.count("*").alias("rows")).where("rows > 1").select("bucket")
     members = members.join(shared, "bucket").checkpoint()
 
+    # One pair for each document joins the large groups; only what stays apart is compared in full.
     links = confirmed_links(centre_pairs(members, most_bits, percent).checkpoint(), docs, words_per_shingle, percent).checkpoint()
     groups = connected_groups(links)
     grouped = members.join(groups, members["doc_id"] == groups["node"], "left").select(members["*"], F.coalesce("least", "doc_id").alias("group"))
-    missed = pairs_between_groups(grouped, most_bits, percent).checkpoint()
-    groups = connected_groups(links.unionByName(confirmed_links(missed, docs, words_per_shingle, percent)))
+    apart = pairs_between_groups(grouped, most_bits, percent).checkpoint()
+    groups = connected_groups(links.unionByName(confirmed_links(apart, docs, words_per_shingle, percent)))
 
     first = classes.select("digest", F.col("first.doc_id").alias("node")).join(groups, "node", "left").select("digest", F.coalesce("least", "node").alias("component"))
     found = signed.join(first, "digest", "left").withColumn("component_id", F.coalesce("component", "doc_id"))
