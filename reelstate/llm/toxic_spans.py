@@ -210,6 +210,9 @@ def fit_toxicity(texts: DataFrame, *, most_features: int = 5000, most_windows: i
     found = {row.feature for row in typical.select("feature").limit(20 * most_features).collect()}
     typical = typical_features(context_counts(texts, found), prior)
     features = [row.feature for row in typical.orderBy(F.desc("evidence"), "feature").limit(most_features).collect()]
+    # A beginning with more evidence stands for all words that start with it, new ones included.
+    place = {feature: k for k, feature in enumerate(features)}
+    features = [f for k, f in enumerate(features) if not any(place.get(f"{f[:n]}-", k) < k for n in BEGINNINGS)]
     markers = set(features)
     windows = [(row.words, row.tags) for row in labelled_windows(texts, markers, seed_rate=20).orderBy(F.xxhash64("words")).limit(most_windows).collect()]
     if not windows:
