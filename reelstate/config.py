@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -15,13 +16,15 @@ def shared_work_root(spark: SparkSession) -> str:
 
     The cluster names it in ``spark.checkpoint.dir`` (or through
     ``SparkContext.setCheckpointDir``).  Without either, the session's warehouse
-    folder is used, which is shared storage on a cluster as well.
+    folder is used; on a cluster that is an error if it is a local path.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        if not spark.sparkContext.master.startswith("local") and urlparse(root).scheme in ("", "file"):
+            raise ValueError(f"{root} is local to one machine; set {CHECKPOINT_DIR_KEY} to a folder on shared storage")
     return root.rstrip("/")
 
 

@@ -58,4 +58,6 @@ def json_instant(v: Column) -> Column:
 
 def is_json_object(text: Column) -> Column:
     """True when the text is exactly one JSON object (surrounding white space allowed)."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    # As an array's only element, an object cannot have other text or a second value after it.
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(alone & text.rlike(r"^\s*\{"), F.lit(False))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstate.functions.json import json_instant, json_string
+from reelstate.functions.json import is_json_object, json_instant, json_string
 from reelstate.specs import ID_FIELDS, MESSAGE_KEY
 
 # Envelope fields read from every message.  Text and time fields are read as
@@ -39,7 +39,7 @@ def parse_envelope(df: DataFrame, value_col: str = "value") -> DataFrame:
     """
     raw = F.col(value_col).cast("string")
     parsed = df.withColumn("raw_df", raw).withColumn(
-        "_envelope", F.from_json(F.col("raw_df"), ENVELOPE_SCHEMA)
+        "_envelope", F.from_json(F.when(is_json_object(F.col("raw_df")), F.col("raw_df")), ENVELOPE_SCHEMA)
     )
     env = F.col("_envelope")
     fields = F.struct(

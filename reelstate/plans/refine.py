@@ -241,7 +241,7 @@ def run_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(new, 1)).alias("inserted"),
         F.count(F.when(F.col("wins") & ~new, 1)).alias("replaced"),
         F.count(F.when(F.col("content_changed"), 1)).alias("text_changed"),
-        *[F.sum(F.coalesce(F.size(c_), F.lit(0))).cast("bigint").alias(c_) for c_ in DIFF_LISTS],
+        *[F.sum(F.greatest(F.coalesce(F.size(c_), F.lit(0)), F.lit(0))).cast("bigint").alias(c_) for c_ in DIFF_LISTS],
     )
     return out.select(
         "data_type",

@@ -25,6 +25,11 @@ from pyspark.sql import functions as F
 CURSOR_DDL = "consumer string, version bigint, bound bigint, committed_at timestamp"
 
 
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing was written there yet; other faults must not pass for that."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 @dataclass(frozen=True)
 class Cursor:
     version: int
@@ -75,7 +80,9 @@ class Lake:
         try:
             self.spark.read.format("binaryFile").load(self.path(name)).schema
             return True
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
             return False
 
     def ensure_partitioned(self, name: str, schema) -> None:
@@ -89,7 +96,9 @@ class Lake:
         """The consumer's last completed version, or None before its first run."""
         try:
             log = self.spark.read.schema(CURSOR_DDL).json(self.path("_cursors", consumer))
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
             return None
         last = log.orderBy(F.col("version").desc()).select("version", "bound").take(1)
         if not last:

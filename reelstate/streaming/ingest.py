@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from reelstate.functions.dates import utc_date
 from reelstate.operators.envelope import checked_messages, stamp_process_time
+from reelstate.sources.lake import is_missing_path
 from reelstate.specs import MESSAGE_KEY, PRESETS
 
 FEED_DDL = "topic string, kafka_partition int, kafka_offset bigint, msg_key string, value binary, publish_time timestamp"
@@ -83,7 +84,9 @@ def landed_rows(batch: DataFrame, clock: Column | None = None) -> DataFrame:
 def _has_rows(spark: SparkSession, path: str) -> bool:
     try:
         return not spark.read.parquet(path).isEmpty()
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return False
 
 
@@ -91,7 +94,9 @@ def _checkpoint_used(spark: SparkSession, path: str) -> bool:
     """Whether a streaming checkpoint has planned any batch (works on any Hadoop file system)."""
     try:
         return not spark.read.format("binaryFile").load(f"{path}/offsets").isEmpty()
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return False
 
 

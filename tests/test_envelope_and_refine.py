@@ -102,3 +102,14 @@ def test_diff_rows_count_occurrences(spark, small_dir):
                 exp[(t, i, lst, col.split("_")[1], p)] += 1
     got = {(r.data_type, r.id_of_data_type, r.list, r.action, r.person_id): r.occurrences for r in rows}
     assert got == dict(exp)
+
+
+def test_text_after_the_object_makes_a_message_invalid(spark):
+    from pyspark.sql import functions as F
+
+    from reelstate.functions.json import is_json_object
+
+    # Made-up values.
+    values = ['{"a": 1}', ' {"a": [1, {"b": 2}]}\r', '{"a": 1} junk', '{"a": 1}{"a": 2}', '{"a": 1}, {"a": 2}', "[1]", "", "1", None]
+    rows = spark.createDataFrame([(k, value) for k, value in enumerate(values)], "k int, value string")
+    assert [row[1] for row in rows.select("k", is_json_object(F.col("value"))).orderBy("k").collect()] == [True, True] + [False] * 7
