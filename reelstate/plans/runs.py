@@ -2,8 +2,8 @@
 
 A run takes the valid events published in its window, keeps the latest event per
 entity and merges that batch into the state left by the previous run.  The runs
-here are folded lazily, so one query plans all of them together; the stored,
-resumable job in ``reelstate.plans.jobs`` applies the same operators run by run.
+here are planned together, from one read of the feed; the stored, resumable job in
+``reelstate.plans.jobs`` merges run by run.
 """
 
 from __future__ import annotations
@@ -11,14 +11,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelstate.config import ensure_checkpoint_dir
 from reelstate.functions.dates import instant
+from reelstate.operators.changes import change_columns, track
 from reelstate.operators.envelope import valid_events
 from reelstate.operators.latest import latest_per_key
-from reelstate.config import ensure_checkpoint_dir
-from reelstate.operators.state import STATE_COLUMNS, BatchResult, apply_batch
+from reelstate.operators.state import EVENT_COLUMNS, STATE_COLUMNS, STORED, BatchResult
 from reelstate.sources.tables import feed_messages
 from reelstate.specs import ENTITY_KEY
 
@@ -26,18 +27,12 @@ from reelstate.specs import ENTITY_KEY
 SECOND_RUN_START = "2026-02-01T00:00:00Z"
 
 
-def run_windows(events: DataFrame, starts: Sequence[str]) -> list[DataFrame]:
-    """Split events by publish time: run 1 before ``starts[0]``, run i from ``starts[i-2]``."""
-    bounds = [None, *starts, None]
-    out = []
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("publish_time") >= instant(lo))
-        if hi is not None:
-            cond = cond & (F.col("publish_time") < instant(hi))
-        out.append(events.where(cond))
-    return out
+def run_number(starts: Sequence[str]) -> Column:
+    """The run that a message's publish time falls in: 1 before ``starts[0]``, then one more from each start."""
+    number = F.lit(1)
+    for start in starts:
+        number = number + (F.col("publish_time") >= instant(start)).cast("int")
+    return number.cast("bigint")
 
 
 @dataclass
@@ -45,7 +40,6 @@ class RefineRuns:
     """Per-run results of folding the feed into the state."""
 
     events: DataFrame
-    batches: list[DataFrame]
     results: list[BatchResult]
 
     @property
@@ -56,10 +50,6 @@ class RefineRuns:
     def state(self) -> DataFrame:
         return self.results[-1].state
 
-    def state_before(self, run: int) -> DataFrame:
-        """State as it was before run ``run`` (1-based)."""
-        return self.results[run - 2].state
-
 
 def fold_runs(
     spark: SparkSession,
@@ -67,32 +57,40 @@ def fold_runs(
     starts: Sequence[str] = (SECOND_RUN_START,),
     materialize: bool = False,
 ) -> RefineRuns:
-    """Apply each run's latest events to the state in order, versions numbered from 1.
+    """What each run's latest events do to the state, versions numbered from 1, from one read of ``events``.
+
+    A run's event is stored when no earlier run had one as late, so the state that a
+    run meets is the latest event of the runs before it (the earliest run's among
+    equal times).  A window over the few rows of each entity, one per run, gives
+    that without joining the runs.
 
-    With ``materialize`` each run's winners and state are checkpointed to shared
-    storage as they are produced, so reports that read them several times scan
-    the stored rows instead of re-planning every earlier run.
+    With ``materialize`` these rows are checkpointed to shared storage, for reports
+    that read several runs or the state more than once.
     """
+    keys = list(ENTITY_KEY)
+    numbered = events.withColumn("batch_version", run_number(starts)).where(F.col("batch_version").isNotNull())
+    latest = latest_per_key(numbered, (*keys, "batch_version"))
+    earlier = Window.partitionBy(*keys).orderBy("batch_version").rowsBetween(Window.unboundedPreceding, -1)
+    storing_order = F.struct("event_time", -F.col("batch_version"))
+    folded = (
+        track(latest.select(*EVENT_COLUMNS, "batch_version"))
+        .withColumns({stored: F.max_by(name, storing_order).over(earlier) for name, stored in STORED.items()})
+        .withColumn("wins", F.col("stored_time").isNull() | (F.col("event_time") > F.col("stored_time")))
+        .withColumns(change_columns())
+    )
     if materialize:
         ensure_checkpoint_dir(spark)
-    state = None
-    batches, results = [], []
-    for version, window in enumerate(run_windows(events, starts), start=1):
-        batch = latest_per_key(window)
-        result = apply_batch(state, batch, version)
-        if materialize:
-            winners = result.winners.checkpoint()
-            if state is None:
-                new_state = winners
-            else:
-                keys = list(ENTITY_KEY)
-                kept = state.join(winners.select(*keys), keys, "left_anti").select(*STATE_COLUMNS)
-                new_state = kept.unionByName(winners).checkpoint()
-            result = BatchResult(result.candidates, winners, new_state)
-        batches.append(batch)
-        results.append(result)
-        state = result.state
-    return RefineRuns(events=events, batches=batches, results=results)
+        folded = folded.checkpoint()
+    accepted = folded.where("wins").select(*STATE_COLUMNS)
+    results = [
+        BatchResult(
+            candidates=folded.where(F.col("batch_version") == version),
+            winners=accepted.where(F.col("batch_version") == version),
+            state=latest_per_key(accepted.where(F.col("batch_version") <= version), order=[F.desc("batch_version")]),
+        )
+        for version in range(1, len(starts) + 2)
+    ]
+    return RefineRuns(events=events, results=results)
 
 
 def feed_runs(
