@@ -1,7 +1,7 @@
 """The stored, resumable pipeline: refine, then relational tables, graph and vectors.
 
-Each stage is a consumer with its own cursor.  Refine reads events published after
-its cursor, merges their latest version per entity into the silver state and
+Each stage is a consumer with its own cursor.  Refine reads the events that arrived
+after its cursor, merges their latest version per entity into the silver state and
 keeps the accepted changes of every version; the downstream stages consume those
 versions in order and catch up on any they missed.  Outputs are written before
 the cursor advances, and every write of a version replaces that version only, so
@@ -11,7 +11,9 @@ a stage that fails can simply be run again.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +32,7 @@ from reelstate.operators.state import STATE_COLUMNS, apply_batch, empty_state
 from reelstate.operators.vectors import hashed_embedding, title_documents, upsert_vectors
 from reelstate.sources.lake import Cursor, Lake
 from reelstate.specs import ENTITY_KEY, MOVIE, PERSON, TITLE_TYPES, TV_SERIES, EntitySpec
+from reelstate.streaming.ingest import TOPICS, IngestPaths, committed_batch, read_bronze
 
 RELATIONAL_SPECS: tuple[EntitySpec, ...] = (MOVIE, PERSON, TV_SERIES)
 STAGES = ("refine", "normalize", "graph", "vectors")
@@ -65,14 +68,23 @@ def relational_schemas(spark: SparkSession) -> dict[str, object]:
 
 @dataclass
 class Pipeline:
-    """All stages over one storage root; ``events`` are valid bronze events with ``publish_time``."""
+    """All stages over one storage root.
+
+    The events are those that an ingest stored under ``landed``, taken in the order in which they
+    landed, or a table of valid ``events``, taken in windows of publish time.  A table suits feeds
+    that are complete up to each window's end; an event that is added to it later is not read.
+    """
 
     spark: SparkSession
     root: str
-    events: DataFrame
+    events: DataFrame | None = None
+    landed: IngestPaths | None = None
+    topics: Sequence[str] = TOPICS
     written: dict[str, dict[int, int]] = field(default_factory=dict)
 
     def __post_init__(self):
+        if (self.events is None) == (self.landed is None):
+            raise ValueError("give either a table of events or the paths of an ingest")
         self.lake = Lake(self.spark, self.root)
         self._cursors: dict[str, Cursor | None] = {}
 
@@ -85,9 +97,9 @@ class Pipeline:
             self._cursors[consumer] = self.lake.cursor(consumer)
         return self._cursors[consumer]
 
-    def _advance(self, consumer: str, version: int, bound: int | None = None) -> None:
-        self.lake.advance(consumer, version, bound)
-        self._cursors[consumer] = Cursor(version, bound)
+    def _advance(self, consumer: str, cursor: Cursor) -> None:
+        self.lake.advance(consumer, cursor)
+        self._cursors[consumer] = cursor
 
     def _pending(self, consumer: str) -> list[int]:
         """Refined versions the consumer has not completed yet, oldest first."""
@@ -107,25 +119,52 @@ class Pipeline:
         return self.lake.read_snapshot("silver", ref.version) if ref else None
 
     # refine ------------------------------------------------------------------------------------
+    def _published_events(self, cur: Cursor | None, upper: str | None) -> tuple[DataFrame, Cursor] | None:
+        """Events of the table published from the cursor up to ``upper``, and the cursor after them."""
+        window = self.events
+        if cur is not None:
+            window = window.where(F.col("publish_time") >= F.timestamp_micros(F.lit(cur.bound)))
+        if upper is not None:
+            window = window.where(F.col("publish_time") < F.timestamp_micros(F.lit(to_micros(upper))))
+        newest = window.agg(F.max(F.unix_micros("publish_time"))).first()[0]
+        if newest is None:
+            return None
+        return window, Cursor((cur.version if cur else 0) + 1, bound=to_micros(upper) if upper is not None else newest + 1)
+
+    def _landed_events(self, cur: Cursor | None) -> tuple[DataFrame, Cursor] | None:
+        """Events of the micro-batches committed since the cursor, and the cursor after them."""
+        done = (cur.landed if cur else None) or {}
+        reached = {topic: committed_batch(self.spark, self.landed, topic) for topic in self.topics}
+        fresh = [
+            read_bronze(self.spark, self.landed, topic, after=done.get(topic, -1), until=last)
+            for topic, last in reached.items()
+            if last > done.get(topic, -1)
+        ]
+        if not fresh:
+            return None
+        events = reduce(DataFrame.unionByName, fresh)
+        if events.isEmpty():
+            return None
+        return events, Cursor((cur.version if cur else 0) + 1, landed=done | reached)
+
     def refine(self, upper: str | None = None) -> int | None:
-        """Refine events published from the cursor up to ``upper`` (exclusive, or all).
+        """Refine the events that arrived since the last run.
+
+        ``upper`` ends the window of publish time that is read from a table of events; landed
+        events are taken as they landed, whenever they were published.
 
         Returns the new version, or None when there was nothing new (an idle run
         writes nothing and does not move the cursor).  The full payload is parsed
-        only for each entity's latest event.  The idle check reads only the publish
-        time column.
+        only for each entity's latest event.
         """
+        if self.landed is not None and upper is not None:
+            raise ValueError("landed events are not read by publish time")
         cur = self.cursor("refine")
-        window = self.events
-        if cur is not None and cur.bound is not None:
-            window = window.where(F.unix_micros("publish_time") >= F.lit(cur.bound))
-        if upper is not None:
-            window = window.where(F.unix_micros("publish_time") < F.lit(to_micros(upper)))
-        newest = window.agg(F.max(F.unix_micros("publish_time"))).first()[0]
-        if newest is None:
+        found = self._landed_events(cur) if self.landed is not None else self._published_events(cur, upper)
+        if found is None:
             return None
-        bound = to_micros(upper) if upper is not None else newest + 1
-        version = (cur.version if cur else 0) + 1
+        window, after = found
+        version = after.version
         state = self.state()
         result = apply_batch(state, latest_per_key(window), version)
         accepted_rows = Observation(f"refine-accepted-{version}")
@@ -140,7 +179,7 @@ class Pipeline:
             new_state = state.join(accepted.select(*keys), keys, "left_anti").select(*STATE_COLUMNS).unionByName(accepted)
         self.lake.write_snapshot(new_state, "silver", version)
         self._record("refine", version, accepted_rows.get["rows"])
-        self._advance("refine", version, bound)
+        self._advance("refine", after)
         return version
 
     # relational tables -------------------------------------------------------------------------
@@ -167,7 +206,7 @@ class Pipeline:
                 typed.unpersist()
             batch.unpersist()
             self._record("normalize", version, total)
-            self._advance("normalize", version)
+            self._advance("normalize", Cursor(version))
             done.append(version)
         return done
 
@@ -222,7 +261,7 @@ class Pipeline:
             self._record("graph_nodes", version, batch.where(F.col("data_type").isin(*NODE_TYPES)).count())
             self._record("graph_edges", version, new_edges.count())
             new_edges.unpersist()
-            self._advance("graph", version)
+            self._advance("graph", Cursor(version))
             done.append(version)
         return done
 
@@ -247,7 +286,7 @@ class Pipeline:
             self.lake.write_snapshot(collection.select(*VECTOR_COLUMNS), "vectors", version)
             stored = self.lake.read_snapshot("vectors", version)
             self._record("vectors", version, stored.where(F.col("embedded_version") == version).count())
-            self._advance("vectors", version)
+            self._advance("vectors", Cursor(version))
             done.append(version)
         return done
 

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # ``bound``: exclusive upper bound of what the run read, in epoch microseconds.
-CURSOR_DDL = "consumer string, version bigint, bound bigint, committed_at timestamp"
+# ``landed``: per topic, the last ingested micro-batch that the run read.
+CURSOR_DDL = "consumer string, version bigint, bound bigint, landed map<string,bigint>, committed_at timestamp"
 
 
 def is_missing_path(error: AnalysisException) -> bool:
@@ -30,10 +31,21 @@ def is_missing_path(error: AnalysisException) -> bool:
     return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The parquet table at ``path``, or None when nothing was written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
+        return None
+
+
 @dataclass(frozen=True)
 class Cursor:
     version: int
-    bound: int | None
+    bound: int | None = None
+    landed: dict[str, int] | None = None
 
 
 class Lake:
@@ -100,14 +112,13 @@ class Lake:
             if not is_missing_path(error):
                 raise
             return None
-        last = log.orderBy(F.col("version").desc()).select("version", "bound").take(1)
+        last = log.orderBy(F.col("version").desc()).select("version", "bound", "landed").take(1)
         if not last:
             return None
-        bound = last[0]["bound"]
-        return Cursor(version=int(last[0]["version"]), bound=None if bound is None else int(bound))
+        return Cursor(**last[0].asDict())
 
-    def advance(self, consumer: str, version: int, bound: int | None = None) -> None:
-        """Record that ``consumer`` completed ``version``; call only after its outputs are written."""
-        row = [(consumer, version, bound, dt.datetime.now(dt.timezone.utc))]
+    def advance(self, consumer: str, cursor: Cursor) -> None:
+        """Record that ``consumer`` completed a version; call only after its outputs are written."""
+        row = [(consumer, cursor.version, cursor.bound, cursor.landed, dt.datetime.now(dt.timezone.utc))]
         entry = self.spark.createDataFrame(row, CURSOR_DDL)
         entry.coalesce(1).write.mode("append").json(self.path("_cursors", consumer))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelstate.operators.envelope import valid_events
 from reelstate.operators.latest import latest_per_key
 from reelstate.operators.state import STATE_COLUMNS, apply_batch
-from reelstate.sources.lake import Lake
+from reelstate.sources.lake import Cursor, Lake
 from reelstate.specs import ENTITY_KEY
 from reelstate.streaming.ingest import FreshCheckpointOverData, _checkpoint_used
 
@@ -38,7 +38,7 @@ def merge_micro_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
     else:
         new_state = state.join(accepted.select(*keys), keys, "left_anti").select(*STATE_COLUMNS).unionByName(accepted)
     lake.write_snapshot(new_state, "state", version)
-    lake.advance(CONSUMER, version)
+    lake.advance(CONSUMER, Cursor(version))
 
 
 def run_converge(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str) -> Lake:
