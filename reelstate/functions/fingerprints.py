@@ -55,5 +55,13 @@ def changed_people_sql(incoming: str, stored: str) -> str:
     Entries compare by their whole-entry hash; an edited entry therefore shows up in
     both directions, and a person with two changed entries appears twice.  NULL person
     ids are left out.
+
+    Entries are compared as text, which Spark looks up in a hash set; it compares
+    structs pair by pair, which takes minutes for a list of tens of thousands.
     """
-    return f"filter(transform(array_except({incoming}, {stored}), e -> e.person_id), p -> p IS NOT NULL)"
+
+    def entries(elements: str) -> str:
+        known = f"filter({elements}, e -> e.person_id IS NOT NULL)"
+        return f"transform({known}, e -> concat(cast(e.person_id AS string), ' ', cast(e.hash AS string)))"
+
+    return f"transform(array_except({entries(incoming)}, {entries(stored)}), e -> cast(split_part(e, ' ', 1) AS bigint))"

@@ -165,17 +165,3 @@ def credit_entries(df: DataFrame, raw_col: str = "raw_df", specs: Sequence[Entit
     casts = unnest("cast", "casts_info", CAST_FIELDS)
     crews = unnest("crew", "crews_info", CREW_FIELDS)
     return casts.unionByName(crews, allowMissingColumns=True)
-
-
-def people_with_entries(elements: Column, people: Column) -> Column:
-    """For each distinct person of ``people``: (person_id, distinct entries of that person).
-
-    Computed inside the row, so no join back to the credit list is needed.
-    """
-    return F.transform(
-        F.array_distinct(people),
-        lambda p: F.struct(
-            p.alias("person_id"),
-            F.size(F.array_distinct(F.filter(elements, lambda e: e["person_id"] == p))).alias("entries"),
-        ),
-    )

@@ -110,8 +110,9 @@ def credit_edges(winners: DataFrame, list_name: str, specs: Sequence[EntitySpec]
 
     For each title and each distinct person in its added or removed ids: one live
     row per distinct entry the title still holds for that person, or a single
-    tombstone (properties NULL, ``is_deleted``) when it holds none.  Computed inside
-    each title's row, so no join back to the credits is needed.
+    tombstone (properties NULL, ``is_deleted``) when it holds none.  Entries and touched
+    people meet in groups of one title and person, so a title with very many credits
+    is spread over tasks.
     """
     prefix = "casts" if list_name == "cast" else "crews"
     arr = "casts_info" if list_name == "cast" else "crews_info"
@@ -122,40 +123,33 @@ def credit_edges(winners: DataFrame, list_name: str, specs: Sequence[EntitySpec]
     touched = F.array_distinct(
         F.filter(F.concat(F.col(f"{prefix}_added"), F.col(f"{prefix}_removed")), lambda p: p.isNotNull())
     )
-    null_props = F.struct(*[F.lit(None).cast("string" if p != "cast_id" else "bigint").alias(p) for p in props])
-
-    def rows_for(p: Column) -> Column:
-        own = F.array_distinct(
-            F.transform(
-                F.filter(entries, lambda e: e["person_id"] == p),
-                lambda e: F.struct(*[e[f].alias(f) for f in props]),
-            )
-        )
-        live = F.transform(own, lambda e: F.struct(p.alias("person_id"), e.alias("props"), F.lit(False).alias("is_deleted")))
-        tomb = F.array(F.struct(p.alias("person_id"), null_props.alias("props"), F.lit(True).alias("is_deleted")))
-        return F.when(F.size(own) > 0, live).otherwise(tomb)
-
-    exploded = parsed.select(
-        _label_of(specs).alias("title_label"),
-        F.col("id_of_data_type").alias("title_id"),
-        F.col("batch_version"),
-        F.explode(F.flatten(F.transform(touched, rows_for))).alias("_r"),
+    props_type = "struct<" + ",".join(f"{p}:{'bigint' if p == 'cast_id' else 'string'}" for p in props) + ">"
+    no_props = F.lit(None).cast(props_type)
+    credits = F.concat(
+        F.transform(touched, lambda p: F.struct(p.alias("person_id"), no_props.alias("props"), F.lit(True).alias("touched"))),
+        F.transform(
+            entries,
+            lambda e: F.struct(e["person_id"].alias("person_id"), F.struct(*[e[f].alias(f) for f in props]).alias("props"), F.lit(False).alias("touched")),
+        ),
     )
-    cols = [
-        F.lit(EDGE_TYPES[list_name]).alias("edge_type"),
-        "title_label",
-        "title_id",
-        F.col("_r.person_id").alias("person_id"),
-    ]
+    title = (_label_of(specs).alias("title_label"), F.col("id_of_data_type").alias("title_id"), "batch_version")
+    held = (
+        parsed.select(*title, F.inline(credits))
+        .groupBy("title_label", "title_id", "batch_version", "person_id")
+        .agg(F.max("touched").alias("touched"), F.collect_set("props").alias("held"))
+        .where("touched")
+    )
+    rows = held.select("*", F.explode_outer("held").alias("props"))
+    cols = [F.lit(EDGE_TYPES[list_name]).alias("edge_type"), "title_label", "title_id", "person_id"]
     for p in ALL_PROPERTIES:
         typ = "bigint" if p == "cast_id" else "string"
-        cols.append(F.col(f"_r.props.{p}").alias(p) if p in props else F.lit(None).cast(typ).alias(p))
+        cols.append(F.col(f"props.{p}").alias(p) if p in props else F.lit(None).cast(typ).alias(p))
     cols += [
-        F.col(f"_r.props.{ROLE_FIELD[list_name]}").alias("role"),
-        F.col("_r.is_deleted").alias("is_deleted"),
+        F.col(f"props.{ROLE_FIELD[list_name]}").alias("role"),
+        F.col("props").isNull().alias("is_deleted"),
         "batch_version",
     ]
-    return exploded.select(*cols).distinct()
+    return rows.select(*cols)
 
 
 def edge_rows(winners: DataFrame) -> DataFrame:

@@ -9,10 +9,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstate.operators.changes import credit_entries, people_with_entries, track
+from reelstate.operators.changes import credit_entries, track
 from reelstate.operators.envelope import checked_messages, valid_events
 from reelstate.operators.latest import latest_per_key
 from reelstate.operators.payload import collection_count, list_size, parse_payload
@@ -184,21 +184,14 @@ def credit_diffs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def diff_rows(winners: DataFrame) -> DataFrame:
     """One row per (entity, list, action, person) of the diffs, with how often it occurs."""
-    parts = []
-    for col in DIFF_LISTS:
-        list_name = "cast" if col.startswith("casts") else "crew"
-        action = col.split("_")[1]
-        parts.append(
-            winners.select(
-                *ENTITY_KEY,
-                F.lit(list_name).alias("list"),
-                F.lit(action).alias("action"),
-                F.explode(col).alias("person_id"),
-            )
+
+    def people(name: str) -> Column:
+        of_list, action = name.split("_")
+        return F.transform(
+            name, lambda p: F.struct(F.lit(of_list[:4]).alias("list"), F.lit(action).alias("action"), p.alias("person_id"))
         )
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
+
+    rows = winners.select(*ENTITY_KEY, F.inline(F.concat(*[people(name) for name in DIFF_LISTS])))
     return (
         rows.where(F.col("person_id").isNotNull())
         .groupBy(*ENTITY_KEY, "list", "action", "person_id")
@@ -214,19 +207,22 @@ def credit_diff_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def added_credit_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run-2 title winner, list and added person with entries: how many distinct entries."""
     winners = title_winners(feed_runs(spark, tables_dir))
-    parts = []
-    for list_name, elems, added in (("cast", "casts_elements", "casts_added"), ("crew", "crews_elements", "crews_added")):
-        parts.append(
-            winners.select(
-                *ENTITY_KEY,
-                F.lit(list_name).alias("list"),
-                F.explode(people_with_entries(F.col(elems), F.col(added))).alias("_p"),
-            )
-        )
-    rows = parts[0].unionByName(parts[1])
-    return rows.where(F.col("_p.entries") > 0).select(
-        *ENTITY_KEY, "list", F.col("_p.person_id").alias("person_id"), F.col("_p.entries").cast("int").alias("entries")
+
+    def row(list_name: str, person: Column, entry_hash: Column) -> Column:
+        return F.struct(F.lit(list_name).alias("list"), person.alias("person_id"), entry_hash.alias("hash"))
+
+    # Added people come without a hash, every entry that the title holds with its own.
+    none = F.lit(None).cast("bigint")
+    both = F.concat(
+        F.transform("casts_added", lambda p: row("cast", p, none)),
+        F.transform("casts_elements", lambda e: row("cast", e["person_id"], e["hash"])),
+        F.transform("crews_added", lambda p: row("crew", p, none)),
+        F.transform("crews_elements", lambda e: row("crew", e["person_id"], e["hash"])),
+    )
+    counted = winners.select(*ENTITY_KEY, F.inline(both)).groupBy(*ENTITY_KEY, "list", "person_id").agg(
+        F.count_distinct("hash").cast("int").alias("entries"), F.max(F.col("hash").isNull()).alias("is_added")
     )
+    return counted.where(F.col("is_added") & (F.col("entries") > 0)).drop("is_added")
 
 
 def run_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -145,3 +145,13 @@ def test_cast_edges_use_person_id_not_cast_id(spark):
     edges = credit_edges(s1.winners, "cast").collect()
     assert [(e.person_id, e.cast_id, e.is_deleted) for e in edges] == [(500, 4, False)]
     assert s1.winners.select(F.col("casts_added")).collect()[0][0] == [500]
+
+
+def test_very_long_credit_lists(spark):
+    before = [f"{p}:Extra" for p in range(40_000)]
+    after = [f"{p}:Extra" for p in range(1, 40_001)]
+    _, s2 = run_pair(spark, [crew_event(1, 10, before)], [crew_event(2, 20, after)])
+    row = s2.winners.select("crews_added", "crews_removed").collect()[0]
+    assert (row.crews_added, row.crews_removed) == ([40_000], [0])
+    edges = {(e.person_id, e.is_deleted) for e in credit_edges(s2.winners, "crew").collect()}
+    assert edges == {(40_000, False), (0, True)}
