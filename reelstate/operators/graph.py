@@ -273,3 +273,28 @@ def collaborator_pairs(credits: DataFrame, min_shared: int = 2, heavy_size: int
         shared.cast("bigint").alias("shared_titles"),
         movies.cast("bigint").alias("shared_movies"),
     ).where(F.col("shared_titles") >= min_shared)
+
+
+def importance(links: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:
+    """PageRank of people and titles over undirected ``links`` (person_id, title_label, title_id).
+
+    Returns label, node_id, links (how many the node has) and score; scores add up to one.  Every node
+    has a link, so no score is lost at dead ends.  A round sums what arrives at a node before the
+    shuffle, and its scores are checkpointed, so a lost executor costs one round at most.
+    """
+    pairs = links.select("person_id", "title_label", "title_id").distinct()
+    person, title = (F.lit("Person"), F.col("person_id")), (F.col("title_label"), F.col("title_id"))
+
+    def directed(source: tuple[Column, Column], target: tuple[Column, Column]) -> DataFrame:
+        return pairs.select(source[0].alias("label"), source[1].alias("node_id"), target[0].alias("to_label"), target[1].alias("to_id"))
+
+    edges = directed(person, title).unionByName(directed(title, person)).checkpoint()
+    degrees = edges.groupBy("label", "node_id").agg(F.count(F.lit(1)).alias("links")).checkpoint()
+    nodes = degrees.count()
+    scores = degrees.withColumn("score", F.lit(1 / max(nodes, 1)))
+    for _ in range(rounds):
+        shares = scores.select("label", "node_id", (F.col("score") / F.col("links")).alias("share"))
+        arriving = edges.join(shares, ["label", "node_id"]).groupBy(F.col("to_label").alias("label"), F.col("to_id").alias("node_id")).agg(F.sum("share").alias("arriving"))
+        score = F.lit((1 - damping) / max(nodes, 1)) + damping * F.col("arriving")
+        scores = degrees.join(arriving, ["label", "node_id"]).select("label", "node_id", "links", score.alias("score")).checkpoint()
+    return scores

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstate.functions.json import exact_json_sql
 from reelstate.specs import COLLECTION, EntitySpec
 
 
@@ -13,7 +14,7 @@ def parse_payload(df: DataFrame, spec: EntitySpec, raw_col: str = "raw_df", out:
 
     Fields that do not fit become NULL instead of failing; undeclared fields are dropped.
     """
-    return df.withColumn(out, F.from_json(F.col(raw_col), spec.payload_ddl))
+    return df.withColumn(out, F.expr(exact_json_sql(raw_col, spec.payload_ddl, keep=("belongs_to_collection",))))
 
 
 def collection_list(text: Column) -> Column:

@@ -203,48 +203,31 @@ def top_k_similar(
     )
 
 
-def cell_centroids(candidates: DataFrame, max_cells: int = 1024) -> np.ndarray:
-    """Unit centroids for an inverted-file index: a deterministic sample of about sqrt(n) candidates.
+def compact_code(vec: Column) -> Column:
+    """A vector in one byte per component, scaled so that its largest one uses the whole range."""
+    largest = F.array_max(F.transform(vec, lambda x: F.abs(x.cast("double"))))
+    return F.transform(vec, lambda x: F.round(x.cast("double") / largest * 127).cast("tinyint"))
 
-    At most ``max_cells`` vectors are gathered, so the array shipped to tasks has a
-    fixed upper size whatever the collection size.
-    """
-    n = candidates.count()
-    cells = max(1, min(max_cells, math.ceil(math.sqrt(n))))
-    picked = candidates.orderBy(F.xxhash64("cid"), "cid").limit(cells).select("cvec").collect()
-    m = np.array([r["cvec"] for r in picked], dtype=np.float64)
-    return m / np.linalg.norm(m, axis=1, keepdims=True)
-
-
-def nearest_cells(vec: Column, centroids: np.ndarray, probes: int) -> Column:
-    """The ``probes`` cells whose centroids are most similar to each vector, best first."""
-    cents = centroids.astype(np.float64)
-
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def nearest(vectors: pd.Series) -> pd.Series:
-        if len(vectors) == 0:
-            return pd.Series([], dtype=object)
-        v = np.stack(vectors.to_numpy()).astype(np.float64)
-        v /= np.linalg.norm(v, axis=1, keepdims=True)
-        sims = v @ cents.T
-        p = min(probes, cents.shape[0])
-        best = np.argsort(-sims, axis=1, kind="stable")[:, :p]
-        return pd.Series(list(best.astype(np.int32)))
-
-    return nearest(vec)
-
-
-def approx_top_k(queries: DataFrame, candidates: DataFrame, probe_share: float = 0.85, max_cells: int = 1024) -> DataFrame:
-    """Approximate cosine top-k through an inverted-file index.
-
-    Candidates are filed under their nearest centroid; each query is scored only
-    against the cells of its ``probe_share`` nearest centroids.  Scores of the
-    returned rows are exact; what is traded is recall.  Clustered embeddings reach
-    high recall with a small share; vectors without cluster structure need most
-    cells, hence the cautious default.
+
+def cosine(a: Column, b: Column) -> Column:
+    """Cosine similarity of two vectors of the same length."""
+
+    def dot(x: Column, y: Column) -> Column:
+        products = F.zip_with(x, y, lambda p, q: p.cast("double") * q.cast("double"))
+        return F.aggregate(products, F.lit(0.0), lambda total, p: total + p)
+
+    return dot(a, b) / F.sqrt(dot(a, a) * dot(b, b))
+
+
+def approx_top_k(queries: DataFrame, candidates: DataFrame, spare: int = 10) -> DataFrame:
+    """Approximate cosine top-k: a shortlist by compact codes, ranked by the full vectors.
+
+    Each query's shortlist is the ``k + spare`` best by codes of one byte per component, a quarter
+    of what the exact search moves and holds.  Only the shortlisted vectors are compared in full, so
+    the returned scores are exact and every query gets as many rows as the exact search gives it.
     """
-    centroids = cell_centroids(candidates, max_cells)
-    probes = max(1, math.ceil(probe_share * centroids.shape[0]))
-    filed = candidates.withColumn("cell", nearest_cells(F.col("cvec"), centroids, 1)[0])
-    probing = queries.withColumn("cell", F.explode(nearest_cells(F.col("qvec"), centroids, probes)))
-    return top_k_similar(probing, filed, group="cell")
+    codes = candidates.select("cid", compact_code(F.col("cvec")).alias("cvec"))
+    shortlist = top_k_similar(queries.withColumn("k", F.col("k") + spare), codes).select("qid", "cid")
+    scored = shortlist.join(queries, "qid").join(candidates, "cid").select("qid", "k", "cid", cosine(F.col("qvec"), F.col("cvec")).alias("score"))
+    rank = F.row_number().over(Window.partitionBy("qid").orderBy(F.desc("score"), "cid"))
+    return scored.withColumn("rank", rank).where(F.col("rank") <= F.col("k")).select("qid", "rank", "cid", "score")

@@ -13,6 +13,7 @@ from reelstate.operators.graph import (
     credit_edges,
     edge_rows,
     graph_nodes,
+    importance,
     traverse,
     upsert_edges,
 )
@@ -138,3 +139,10 @@ def collaborators(spark: SparkSession, tables_dir: str) -> DataFrame:
     credits = current_credits(feed_runs(spark, tables_dir).state)
     pairs = credits.select("person_id", "title_label", "title_id").distinct().checkpoint()
     return collaborator_pairs(pairs)
+
+
+def graph_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every person and title of the live credit graph with its number of links and its PageRank."""
+    ensure_checkpoint_dir(spark)
+    edges = maintained_edges(feed_runs(spark, tables_dir, materialize=True))
+    return importance(edges.where(~F.col("is_deleted")))

@@ -163,16 +163,16 @@ def daily_ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def approx_daily_entities(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct entities per topic and UTC publish day (HyperLogLog++).
+def approx_daily_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct entities per topic and UTC publish day; a day without valid messages has none.
 
-    Cheap enough for the stream: one mergeable sketch per group, insensitive to
-    repeats, with no exact distinct step.
+    Cheap enough for the stream: one mergeable theta sketch per group, insensitive to repeats.  It
+    counts exactly up to 4,096 entities and strays by about 1.6 percent beyond.
     """
-    msgs = checked_messages(feed_messages(spark, tables_dir)).where(F.col("valid_schema"))
-    entity = F.xxhash64(F.col("data_type"), F.col("id_of_data_type"))
+    msgs = checked_messages(feed_messages(spark, tables_dir))
+    entity = F.when(F.col("valid_schema"), F.xxhash64("data_type", "id_of_data_type"))
     return msgs.groupBy("topic", utc_date(F.col("publish_time")).alias("publish_date")).agg(
-        F.approx_count_distinct(entity, rsd).cast("bigint").alias("approx_entities")
+        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(entity)), F.lit(0)).cast("bigint").alias("approx_entities")
     )
 
 

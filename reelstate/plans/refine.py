@@ -16,6 +16,7 @@ from reelstate.operators.changes import credit_entries, track
 from reelstate.operators.envelope import checked_messages, valid_events
 from reelstate.operators.latest import latest_per_key
 from reelstate.operators.payload import collection_count, list_size, parse_payload
+from reelstate.operators.state import ELEMENTS
 from reelstate.plans.ingest import ENVELOPE_CTE_SQL
 from reelstate.plans.runs import RefineRuns, feed_runs
 from reelstate.sources.tables import feed_messages
@@ -225,6 +226,34 @@ def added_credit_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counted.where(F.col("is_added") & (F.col("entries") > 0)).drop("is_added")
 
 
+def person_changes(candidates: DataFrame) -> DataFrame:
+    """Who joined or left each title that a run stored, in cast and crew taken together.
+
+    A person counts once per title, however many entries name them, and only if the title credits
+    them on one side of the change.
+    """
+    sides = (("casts_elements", True, True), ("crews_elements", True, False), ("stored_casts_elements", False, True), ("stored_crews_elements", False, False))
+
+    def people(name: str, now: bool, cast: bool) -> Column:
+        entries = F.coalesce(F.col(name), F.array().cast(ELEMENTS))
+        return F.transform(entries, lambda e: F.struct(e["person_id"].alias("person_id"), F.lit(now).alias("now"), F.lit(cast).alias("cast")))
+
+    credited = _titles(candidates.where("wins")).select(*ENTITY_KEY, F.inline(F.concat(*[people(*side) for side in sides])))
+    changed = (
+        credited.where(F.col("person_id").isNotNull())
+        .groupBy("person_id", *ENTITY_KEY)
+        .agg(F.max("now").alias("now"), F.min("now").alias("always_now"), F.max("cast").alias("in_cast"), F.max(~F.col("cast")).alias("in_crew"))
+        .where(F.col("now") == F.col("always_now"))
+    )
+    change = F.when(F.col("now"), F.lit("joined")).otherwise(F.lit("left"))
+    return changed.select("person_id", *ENTITY_KEY, change.alias("change"), "in_cast", "in_crew")
+
+
+def person_credit_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per person, the titles they joined or left in run 2."""
+    return person_changes(feed_runs(spark, tables_dir).last.candidates)
+
+
 def run_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per entity type: what run 2 inserted, replaced, ignored and changed."""
     runs = feed_runs(spark, tables_dir)

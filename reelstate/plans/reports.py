@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstate.operators.normalize import crew_table, entity_table
+from reelstate.plans.landing import id_exports
 from reelstate.plans.runs import feed_runs
 from reelstate.specs import MOVIE, TV_SERIES
 
@@ -76,3 +77,27 @@ def department_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         crew_table(state, TV_SERIES).select(F.lit("tv_series").alias("data_type"), "id_of_data_type", "person_id", "department", "job")
     )
     return crew_workload(crews)
+
+
+def export_coverage(state: DataFrame, older: DataFrame, newer: DataFrame) -> DataFrame:
+    """Held entities and ids of the newer export: held, missing, withdrawn since the older one, or unlisted."""
+    keys = ["data_type", "id"]
+
+    def ids(export: DataFrame, name: str) -> DataFrame:
+        return export.select(F.col("kind").alias("data_type"), "id", F.lit(name).alias("export"))
+
+    listed = ids(older, "older").unionByName(ids(newer, "newer")).groupBy(*keys).agg(F.max(F.col("export") == "newer").alias("in_newer"))
+    held = state.select("data_type", F.col("id_of_data_type").alias("id"), "event_time", F.lit(True).alias("held"))
+    status = (
+        F.when(F.col("held") & F.col("in_newer"), "held")
+        .when(F.col("in_newer"), "missing")
+        .when(F.col("held") & ~F.col("in_newer"), "withdrawn")
+        .when(F.col("held"), "unlisted")
+    )
+    return held.join(listed, keys, "full").select(*keys, status.alias("status"), "event_time").where(F.col("status").isNotNull())
+
+
+def catalog_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current state against the two daily id exports."""
+    older, newer = id_exports(spark, tables_dir)
+    return export_coverage(feed_runs(spark, tables_dir).state, older, newer)
