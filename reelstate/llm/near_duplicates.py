@@ -2,15 +2,16 @@
 
 Equal sets of shingles are one class from the start.  Among the classes, MinHash bands gather likely
 matches in buckets.  Each member of a bucket is first compared with one other member only, its
-centre, which joins large groups of copies at a cost in proportion to their size.  Only members that
-are still in different groups are then compared with each other.  In both steps an odd sketch
-estimates the likeness before the full sets are compared.
+centre, which joins large groups of copies at a cost in proportion to their size.  Members that are
+still in different groups are then compared with each other.  In both steps an odd sketch estimates
+the likeness first.  Groups that may be linked by it are gathered, and their full sets compared block
+by block.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from itertools import groupby
 
@@ -31,6 +32,7 @@ SKETCH_BITS = 512
 FACTORS, SHIFTS = np.random.default_rng(81).integers(1, 2**63, (2, SAMPLES), dtype=np.uint64) | np.uint64(1)
 PLACES = np.arange(SAMPLES, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 BLOCK_ROWS = 2048
+BLOCK_SHINGLES = 1 << 20
 
 
 def min_hashes(hashes: np.ndarray) -> np.ndarray:
@@ -135,31 +137,100 @@ def could_link(most_bits: int, percent: int) -> Column:
     return (F.least(own, other) * 100 >= F.greatest(own, other) * percent) & (differing_bits(F.col("sketch"), F.col("centre.sketch")) <= most_bits)
 
 
-def pairs_between_groups(members: DataFrame, most_bits: int, percent: int) -> DataFrame:
-    """Pairs in a bucket that are in different groups and may be linked by their sketches and sizes.
+def paired_blocks(rows: DataFrame, key: str, weight: Column, most: int) -> DataFrame:
+    """``rows`` (doc_id, group and others) dealt so that any two with the same ``key`` meet in one block (key, low, high).
 
-    A bucket is compared in pairs of blocks of bounded size, so no task holds a whole large bucket.
+    The rows of a key are split into parts of about ``most`` in ``weight``, and a block holds two
+    parts, so no task holds a whole large key.  Keys with one group only are left out.
     """
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("rows"), F.min("group").alias("low"), F.max("group").alias("high"))
-    blocks = F.ceil(F.col("rows") / BLOCK_ROWS).cast("int")
-    mixed = members.join(sizes.where("low < high").select("bucket", blocks.alias("blocks")), "bucket")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    dealt = mixed.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = dealt.select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "doc_id", "group", "n_shingles", "sketch")
-    dealt = dealt.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
-
-    def compare(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for (_, low, high), block in groupby(rows, key=lambda row: row[:3]):
-            own, ids, groups, sizes, sketches = (np.array(column) for column in list(zip(*block, strict=True))[3:])
-            sketches = sketches.view(np.uint64)  # bits of a signed number are counted without its sign
-            for k in np.flatnonzero(own == low):
-                others = (groups != groups[k]) & ((own == high) if low < high else (ids > ids[k]))
-                others &= np.minimum(sizes, sizes[k]) * 100 >= np.maximum(sizes, sizes[k]) * percent
-                near = np.flatnonzero(others)
-                near = near[np.bitwise_count(sketches[near] ^ sketches[k]).sum(axis=1) <= most_bits]
-                yield from ((min(int(ids[k]), int(b)), max(int(ids[k]), int(b))) for b in ids[near])
-
-    return map_rows(dealt, compare, T.StructType().add("a", T.LongType()).add("b", T.LongType())).distinct()
+    totals = rows.groupBy(key).agg(F.sum(weight).alias("total"), F.min("group").alias("least"), F.max("group").alias("greatest"))
+    parts = totals.where("least < greatest").select(key, F.ceil(F.col("total") / most).cast("int").alias("parts"))
+    mixed = rows.join(parts, key).withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
+    dealt = mixed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    others = [name for name in rows.columns if name != key]
+    return dealt.select(F.col(key).alias("key"), F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), *others)
+
+
+def sketch_search(most_bits: int, percent: int) -> Callable:
+    """Finds the documents of a block that may be linked with its k-th one by their sizes and sketches."""
+
+    def prepare(sizes: Sequence[int], sketches: Sequence[list[int]]) -> Callable[[int], np.ndarray]:
+        size, sketch = np.array(sizes), np.array(sketches).view(np.uint64)  # bits of a signed number are counted without its sign
+
+        def near(k: int) -> np.ndarray:
+            close = np.flatnonzero(np.minimum(size, size[k]) * 100 >= np.maximum(size, size[k]) * percent)
+            return close[np.bitwise_count(sketch[close] ^ sketch[k]).sum(axis=1) <= most_bits]
+
+        return near
+
+    return prepare
+
+
+def shingle_search(percent: int) -> Callable:
+    """Finds the documents of a block that are linked with its k-th one, by an index of their full sets."""
+
+    def prepare(shingles: Sequence[bytes]) -> Callable[[int], np.ndarray]:
+        sets = [np.frombuffer(held, np.uint64) for held in shingles]
+        size = np.array([len(held) for held in sets])
+        everything = np.concatenate(sets)
+        order = np.argsort(everything, kind="stable")
+        values, owners = everything[order], np.repeat(np.arange(len(sets)), size)[order]
+
+        def near(k: int) -> np.ndarray:
+            first = np.searchsorted(values, sets[k], "left")
+            held = np.searchsorted(values, sets[k], "right") - first
+            places = np.repeat(first - np.cumsum(held) + held, held) + np.arange(held.sum())
+            shared = np.bincount(owners[places], minlength=len(sets))
+            return np.flatnonzero(shared * 100 >= (size + size[k] - shared) * percent)
+
+        return near
+
+    return prepare
+
+
+def bridges(blocks: DataFrame, search: Callable) -> DataFrame:
+    """Pairs (a, b) found by ``search`` that join the groups of each of ``blocks``, none that joins what is joined.
+
+    There are fewer pairs than groups, however many documents are alike.  Two documents of different
+    groups are never both in the largest group, so only the others are looked up.
+    """
+
+    def join(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for _, block in groupby(rows, key=lambda row: row[:3]):
+            ids, groups, *features = list(zip(*block, strict=True))[3:]
+            label = np.unique(groups, return_inverse=True)[1]
+            near = search(*features)
+            for k in np.flatnonzero(label != np.bincount(label).argmax()):
+                found = near(k)
+                found = found[label[found] != label[k]]
+                met, first = np.unique(label[found], return_index=True)
+                yield from ((ids[k], ids[b]) for b in found[first])
+                label[np.isin(label, met)] = label[k]
+
+    ordered = blocks.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
+    return map_rows(ordered, join, T.StructType().add("a", T.LongType()).add("b", T.LongType()))
+
+
+def links_between_groups(likely: DataFrame, groups: DataFrame, docs: DataFrame, words_per_shingle: int, percent: int) -> DataFrame:
+    """Links that join different ``groups`` (node, least) within the same part of ``likely`` (node, least).
+
+    Each document's full set is moved once for each block of its part, not once for each pair.
+    """
+
+    def sets(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for doc_id, text in rows:
+            hashes = shingle_hashes(text, words_per_shingle)
+            yield doc_id, len(hashes), hashes.tobytes()
+
+    parts = likely.select(F.col("node").alias("doc_id"), F.col("least").alias("part"))
+    grouped = parts.join(groups, parts["doc_id"] == groups["node"], "left").select("doc_id", "part", F.coalesce("least", "doc_id").alias("group"))
+    mixed = grouped.groupBy("part").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("part")
+    wanted = grouped.join(mixed, "part").checkpoint()
+    schema = T.StructType().add("doc_id", T.LongType()).add("size", T.LongType()).add("shingles", T.BinaryType())
+    full = map_rows(docs.select("doc_id", "text").join(wanted.select("doc_id"), "doc_id", "left_semi"), sets, schema).dropDuplicates(["doc_id"])
+    held = wanted.join(full, "doc_id").select("doc_id", "group", "part", "size", "shingles").checkpoint()
+    blocks = paired_blocks(held, "part", F.col("size"), BLOCK_SHINGLES).drop("size")
+    return bridges(blocks, shingle_search(percent))
 
 
 def near_duplicate_groups(docs: DataFrame, *, words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -183,9 +254,11 @@ def near_duplicate_groups(docs: DataFrame, *, words_per_shingle: int = 5, percen
     # One pair for each document joins the large groups; only what stays apart is compared in full.
     links = confirmed_links(centre_pairs(members, most_bits, percent).checkpoint(), docs, words_per_shingle, percent).checkpoint()
     groups = connected_groups(links)
-    grouped = members.join(groups, members["doc_id"] == groups["node"], "left").select(members["*"], F.coalesce("least", "doc_id").alias("group"))
-    apart = pairs_between_groups(grouped, most_bits, percent).checkpoint()
-    groups = connected_groups(links.unionByName(confirmed_links(apart, docs, words_per_shingle, percent)))
+    grouped = members.join(groups, members["doc_id"] == groups["node"], "left").select("bucket", "doc_id", F.coalesce("least", "doc_id").alias("group"), "n_shingles", "sketch")
+    likely = bridges(paired_blocks(grouped, "bucket", F.lit(1), BLOCK_ROWS), sketch_search(most_bits, percent))
+    likely = connected_groups(links.unionByName(likely))
+    between = links_between_groups(likely, groups, docs, words_per_shingle, percent)
+    groups = connected_groups(links.unionByName(between))
 
     first = classes.select("digest", F.col("first.doc_id").alias("node")).join(groups, "node", "left").select("digest", F.coalesce("least", "node").alias("component"))
     found = signed.join(first, "digest", "left").withColumn("component_id", F.coalesce("component", "doc_id"))
