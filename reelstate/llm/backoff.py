@@ -1,41 +1,38 @@
 """Score texts with a Katz backoff language model learned from the corpus.
 
-The most frequent words are predicted from the word before them.  All others share one class there,
-and are predicted within it by how often they occur.  Counts are discounted by Good-Turing estimates;
-what that sets free goes to the lower order, weighted so that the probabilities after every word add
-up to one.  Word counts form a table that grows with the corpus and is joined where it is needed.
-The table of word pairs is bounded by the number of classes.
+Every word is predicted from the word before it, or, where the two never met, by how often it occurs.
+Counts are discounted by Good-Turing estimates; what that sets free goes to the lower order, weighted
+so that the probabilities after every word add up to one.
+
+All pairs of words are counted.  They are dealt out by their second word, together with the texts they
+stand in, so a task knows the full count of its pairs and of their second words.  What depends on the
+first word is added up afterwards, and looked up only for pairs that were never learned.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from reelstate.config import ensure_checkpoint_dir
+from reelstate.config import new_run_folder
 from reelstate.llm.rows import map_rows
-from reelstate.llm.words import hash_words, split_words
+from reelstate.llm.words import hash_words, mix, split_words
 from reelstate.sources.tables import read_table
 
-END = 0  # class of the end of a text, which also stands before its first word
-DISCOUNTED = 5  # counts above this are taken as they are
+END = np.zeros(1, dtype=np.uint64)  # stands for the end of a text, and before its first word
+DISCOUNTED = 5  # counts above this lose half an occurrence each
+COMMON_WORDS = 4096
+SEEN = [f"seen_{r}" for r in range(1, DISCOUNTED + 1)]
+OF_TEXT, OF_UNSEEN, OF_CONTEXT = range(3)
 LONG = T.LongType()
 
 
-class PairModel(NamedTuple):
-    """Sorted hashes of the frequent words, their classes and training counts, and log10 P(class | class before)."""
-
-    words: np.ndarray
-    classes: np.ndarray
-    counts: np.ndarray
-    log_odds: np.ndarray
-
-
 def discounts(kinds: np.ndarray) -> np.ndarray:
     """Share that counts 0 to DISCOUNTED keep; ``kinds[r]`` is how many n-grams occur r times.
 
@@ -51,27 +48,18 @@ def discounts(kinds: np.ndarray) -> np.ndarray:
     return keep
 
 
-def backoff_table(pairs: np.ndarray) -> np.ndarray:
-    """log10 P(column | row) from counts of class pairs; every row's probabilities add up to one."""
-    lower = pairs.sum(axis=0) + 0.5
-    lower /= lower.sum()
-    keep = discounts(np.bincount(np.minimum(pairs, DISCOUNTED + 2).ravel(), minlength=DISCOUNTED + 3))
-    table = np.empty(pairs.shape, dtype=np.float32)
-    for k, row in enumerate(pairs):
-        seen = row > 0
-        kept = np.where(row > DISCOUNTED, 1.0, keep[np.minimum(row, DISCOUNTED)]) * row / max(1, row.sum())
-        free = 1 - lower[seen].sum()
-        if seen.all() or free <= 1e-12:
-            kept /= kept.sum()
-        else:
-            kept = np.where(seen, kept, (1 - kept.sum()) / free * lower)
-        # A row whose counts all exceed the discounted ones frees nothing for unseen classes.
-        table[k] = np.log10(np.maximum(kept, 1e-12) / np.maximum(kept, 1e-12).sum())
-    return table
-
-
-def word_counts(docs: DataFrame) -> DataFrame:
-    """word (its hash) and n over all texts of ``docs``, added up within each task first."""
+def kept_counts(kinds: np.ndarray) -> np.ndarray:
+    """What counts 0 to DISCOUNTED are worth after the discount."""
+    return discounts(kinds) * np.arange(DISCOUNTED + 1)
+
+
+def worth(counts: np.ndarray, kept: np.ndarray) -> np.ndarray:
+    """``counts`` after the discount."""
+    return np.where(counts > DISCOUNTED, counts - 0.5, kept[np.minimum(counts, DISCOUNTED)])
+
+
+def word_counts(texts: DataFrame) -> DataFrame:
+    """word (its hash) and n over all ``texts`` (text) and their ends, added up within each task first."""
 
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
         held: list[np.ndarray] = []
@@ -82,48 +70,200 @@ def word_counts(docs: DataFrame) -> DataFrame:
             return zip(words.view(np.int64).tolist(), counts.tolist(), strict=True)
 
         for (text,) in rows:
-            held.append(hash_words(split_words(text)))
-            size += len(held[-1])
+            held += [hash_words(split_words(text)), END]
+            size += len(held[-2]) + 1
             if size > 4_000_000:
                 yield from emptied()
                 held, size = [], 0
         if size:
             yield from emptied()
 
-    return map_rows(docs.select("text"), count, T.StructType().add("word", LONG).add("n", LONG), chunk_rows=4096).groupBy("word").agg(F.sum("n").alias("n"))
+    return map_rows(texts.select("text"), count, T.StructType().add("word", LONG).add("n", LONG), chunk_rows=4096).groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def text_classes(words: np.ndarray, frequent: np.ndarray, classes: np.ndarray, rare: int) -> np.ndarray:
-    """Class of each word hash, between the ends before and after the text."""
-    found = np.full(len(words) + 2, END, dtype=np.int64)
-    if len(frequent):
-        place = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
-        found[1:-1] = np.where(frequent[place] == words, classes[place], rare)
-    else:
-        found[1:-1] = rare
-    return found
+def to_planes(numbers: np.ndarray) -> bytes:
+    """The lowest bytes of all ``numbers``, then the next ones: bytes that are mostly equal compress well side by side."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
 
 
-def pair_counts(docs: DataFrame, frequent: np.ndarray, classes: np.ndarray, rare: int) -> np.ndarray:
-    """How often each class follows each, over all texts of ``docs``."""
+def from_planes(planes: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
-    def count(rows: Iterator[tuple]) -> Iterator[tuple]:
-        total = np.zeros((rare + 1) ** 2, dtype=np.int64)
-        for (text,) in rows:
-            found = text_classes(hash_words(split_words(text)), frequent, classes, rare)
-            pairs, counts = np.unique(found[:-1] * (rare + 1) + found[1:], return_counts=True)
-            total[pairs] += counts
-        for pair in np.flatnonzero(total).tolist():
-            yield pair, int(total[pair])
 
-    counted = map_rows(docs.select("text"), count, T.StructType().add("pair", LONG).add("n", LONG), chunk_rows=4096)
-    found = counted.groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    table = np.zeros((rare + 1) ** 2, dtype=np.int64)
-    table[found["pair"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
-    return table.reshape(rare + 1, rare + 1)
+def dealt_pairs(texts: DataFrame, buckets: int, common: np.ndarray, chunk_tokens: int) -> DataFrame:
+    """All word pairs of ``texts`` (doc_id, text, learned, scored), as one row for each bucket of a chunk of texts.
 
+    A pair's bucket follows from its second word; the pairs of ``common`` words (sorted) are spread by
+    both words.  ``pairs`` holds places in ``words`` of first and second words, ``uses`` the number of
+    texts for each pair, and ``places`` and ``times`` which of ``docs`` they are and how often it occurs there.
+    """
 
-def score_texts(docs: DataFrame, training: DataFrame, *, classes: int = 2048) -> DataFrame:
+    def dealt(held: list[np.ndarray], docs: list[tuple]) -> Iterator[tuple]:
+        second = np.concatenate([part for words in held for part in (words, END)])
+        first = np.concatenate([part for words in held for part in (END, words)])
+        doc = np.repeat(np.arange(len(held)), [len(words) + 1 for words in held])
+        both = mix(second * np.uint64(0x9E3779B97F4A7C15) + first)
+        spread = common[np.minimum(np.searchsorted(common, second), len(common) - 1)] == second if len(common) else np.zeros(len(second), dtype=bool)
+        bucket = np.where(spread, both, mix(second)) % np.uint64(buckets)
+        order = np.argsort(bucket << np.uint64(44) | both >> np.uint64(20), kind="stable")
+        first, second, doc = first[order], second[order], doc[order]
+        ends = np.cumsum(np.bincount(bucket.astype(np.int64), minlength=buckets)).tolist()
+        for k, (start, end) in enumerate(zip([0, *ends], ends, strict=False)):
+            if start == end:
+                continue
+            f, s, d = first[start:end], second[start:end], doc[start:end]
+            new_pair = np.append(True, (f[1:] != f[:-1]) | (s[1:] != s[:-1]))
+            uses = np.flatnonzero(new_pair | np.append(True, d[1:] != d[:-1]))
+            pairs = np.flatnonzero(new_pair)
+            words, codes = np.unique(np.concatenate([f[pairs], s[pairs]]), return_inverse=True)
+            used, places = np.unique(d[uses], return_inverse=True)
+            per_pair = np.diff(np.append(np.searchsorted(uses, pairs), len(uses)))
+            numbers = (to_planes(part.astype(np.uint32)) for part in (codes, per_pair, places, np.diff(np.append(uses, end - start))))
+            yield k, [docs[place] for place in used.tolist()], to_planes(words), *numbers
+
+    def deal(rows: Iterator[tuple]) -> Iterator[tuple]:
+        held: list[np.ndarray] = []
+        docs: list[tuple] = []
+        size = 0
+        for doc_id, text, learned, scored in rows:
+            held.append(hash_words(split_words(text)))
+            docs.append({"doc_id": doc_id, "learned": bool(learned), "scored": bool(scored)})
+            size += len(held[-1]) + 1
+            if size > chunk_tokens:
+                yield from dealt(held, docs)
+                held, docs, size = [], [], 0
+        if held:
+            yield from dealt(held, docs)
+
+    doc = T.StructType([texts.schema["doc_id"]]).add("learned", T.BooleanType()).add("scored", T.BooleanType())
+    schema = T.StructType().add("bucket", T.IntegerType()).add("docs", T.ArrayType(doc))
+    for name in ("words", "pairs", "uses", "places", "times"):
+        schema = schema.add(name, T.BinaryType())
+    return map_rows(texts.select("doc_id", "text", "learned", "scored"), deal, schema)
+
+
+def bucket_sums(pairs: DataFrame, doc_id: T.StructField, common: dict[int, int], kept: np.ndarray, total: int, unknown: float, floor: float) -> DataFrame:
+    """What the pairs of each bucket add to their texts and to their first words, told apart by ``role``.
+
+    OF_TEXT: a text's tokens, and its log10 probabilities but for discounts and first words.
+    OF_UNSEEN: a first word that a text has before words never learned after it, ``tokens`` times.
+    OF_CONTEXT: by how many words a first word is followed, by count, and their ``mass`` in the lower order.
+    """
+    schema = T.StructType([T.StructField("doc_id", doc_id.dataType)]).add("role", T.IntegerType()).add("word", LONG).add("tokens", LONG).add("known", LONG)
+    for name in ("base", "score", "mass"):
+        schema = schema.add(name, T.DoubleType())
+    for name in (*SEEN, "seen_next", "seen_more"):
+        schema = schema.add(name, LONG)
+    target = to_arrow_schema(schema)
+
+    def table(length: int, **columns: np.ndarray | pa.Array) -> pa.Table:
+        return pa.table([pa.array(columns[field.name]).cast(field.type) if field.name in columns else pa.nulls(length, field.type) for field in target], schema=target)
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        docs = pa.concat_arrays([chunk.flatten() for chunk in rows["docs"].chunks])
+        ids, learned, scored = (docs.field(k) for k in range(3))
+        learned, scored = (flags.to_numpy(zero_copy_only=False) for flags in (learned, scored))
+        firsts, seconds, uses, places, times = [], [], [], [], []
+        before = 0
+        for k in range(rows.num_rows):
+            words = from_planes(rows["words"][k].as_py(), np.uint64)
+            codes, per_pair, place, n = (from_planes(rows[name][k].as_py(), np.uint32) for name in ("pairs", "uses", "places", "times"))
+            firsts.append(words[codes[: len(per_pair)]])
+            seconds.append(words[codes[len(per_pair) :]])
+            uses.append(per_pair)
+            places.append(place.astype(np.int64) + before)
+            times.append(n)
+            before += len(rows["docs"][k])
+        first, second, place, n = (np.concatenate(parts) for parts in (firsts, seconds, places, times))
+        order = np.lexsort((first, second))
+        first, second = first[order], second[order]
+        new_word = np.append(True, second[1:] != second[:-1])
+        new_pair = new_word | np.append(True, first[1:] != first[:-1])
+        pair = np.empty(len(order), dtype=np.int64)
+        pair[order] = np.cumsum(new_pair) - 1
+        pair = np.repeat(pair, np.concatenate(uses))
+        first, word = first[new_pair], (np.cumsum(new_word) - 1)[new_pair]
+
+        count = np.bincount(pair, weights=n * learned[place], minlength=len(first)).astype(np.int64)
+        in_bucket = np.bincount(word, weights=count).astype(np.int64)
+        words = second[new_word].view(np.int64).tolist()
+        own = np.array([common.get(w, c) for w, c in zip(words, in_bucket.tolist(), strict=True)])
+        lower = np.where(own > 0, worth(own, kept) / max(1, total), unknown)
+        by_word = -np.log10(np.maximum(own, 1))
+        by_pair = by_word[word] + np.where(count > DISCOUNTED, np.log10(np.maximum(count - 0.5, 0.5)), 0) + np.where(count == 0, np.log10(lower)[word], 0)
+
+        def of_texts(values: np.ndarray, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+            return np.bincount(place[chosen], weights=values[chosen], minlength=len(ids))
+
+        tokens = of_texts(n)
+        wanted = np.flatnonzero(scored & (tokens > 0))
+        seen = count[pair]
+        sums = {
+            "tokens": tokens.astype(np.int64),
+            "known": of_texts(n * (own > 0)[word][pair]).astype(np.int64),
+            "base": of_texts(n * np.log10((own + 0.1) / (total + floor))[word][pair]),
+            "score": of_texts(n * by_pair[pair]),
+        } | {name: of_texts(n, seen == r).astype(np.int64) for r, name in enumerate(SEEN, 1)}
+        texts = table(len(wanted), doc_id=ids.take(pa.array(wanted)), role=np.full(len(wanted), OF_TEXT), **{name: values[wanted] for name, values in sums.items()})
+
+        missed = np.flatnonzero((seen == 0) & scored[place])
+        unseen = table(len(missed), doc_id=ids.take(pa.array(place[missed])), role=np.full(len(missed), OF_UNSEEN), word=first[pair[missed]].view(np.int64), tokens=n[missed])
+
+        learned_pairs = np.flatnonzero(count)
+        contexts, context = np.unique(first[learned_pairs], return_inverse=True)
+        count = count[learned_pairs]
+        followers = {name: np.bincount(context[count == r], minlength=len(contexts)) for r, name in enumerate((*SEEN, "seen_next"), 1)}
+        followers["seen_more"] = np.bincount(context[count > DISCOUNTED], minlength=len(contexts))
+        mass = np.bincount(context, weights=lower[word[learned_pairs]], minlength=len(contexts))
+        return pa.concat_tables([texts, unseen, table(len(contexts), role=np.full(len(contexts), OF_CONTEXT), word=contexts.view(np.int64), mass=mass, **followers)])
+
+    return pairs.groupBy("bucket").applyInArrow(add_up, schema)
+
+
+def score_marked(texts: DataFrame, *, bucket_tokens: int = 3_000_000, chunk_tokens: int = 2_000_000) -> DataFrame:
+    """Scores of the ``scored`` rows of ``texts`` (doc_id, text, learned, scored) under a model of the ``learned`` ones.
+
+    The columns are those of ``score_texts``.  A task holds the pairs of about ``chunk_tokens`` tokens
+    when it deals them out, and of about ``bucket_tokens`` when it adds them up.
+    """
+    spark = texts.sparkSession
+    folder = new_run_folder(spark, "backoff")
+    word_counts(texts.where("learned")).write.parquet(f"{folder}/words")
+    counts = spark.read.parquet(f"{folder}/words")
+    kinds = np.zeros(DISCOUNTED + 3)
+    total = 0
+    for row in counts.groupBy(F.least("n", F.lit(DISCOUNTED + 2)).alias("r")).agg(F.count("*").alias("kinds"), F.sum("n").alias("n")).collect():
+        kinds[row.r] = row.kinds
+        total += row.n
+    common = {row.word: row.n for row in counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()}
+    kept = kept_counts(kinds)
+    freed = np.append(np.arange(DISCOUNTED + 1) - kept, [0.5, 0.5])
+    unknown = float(freed @ kinds) / total if total else 1.0
+
+    hashes = np.sort(np.array(list(common), dtype=np.int64).view(np.uint64))
+    pairs = dealt_pairs(texts, total // bucket_tokens + 1, hashes, chunk_tokens)
+    bucket_sums(pairs, texts.schema["doc_id"], common, kept, total, unknown, 0.1 * (kinds.sum() + 1)).write.parquet(f"{folder}/sums")
+    sums = spark.read.parquet(f"{folder}/sums")
+
+    contexts = sums.where(F.col("role") == OF_CONTEXT)
+    found = contexts.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in (*SEEN, "seen_next"))).first()
+    kept = kept_counts(np.array([0, *found, 0]))
+    free = sum((F.sum(name) * float(r - kept[r]) for r, name in enumerate(SEEN, 1)), F.sum("seen_more") * 0.5)
+    backoff = contexts.groupBy("word").agg(F.log10(free / (1 - F.sum("mass"))).alias("weight"))
+    unseen = sums.where(F.col("role") == OF_UNSEEN).select("doc_id", "word", "tokens").join(backoff, "word")
+    discounted = sum((F.col(name) * float(np.log10(kept[r])) for r, name in enumerate(SEEN, 1)), F.col("score"))
+    parts = sums.where(F.col("role") == OF_TEXT).select("doc_id", "tokens", "known", "base", discounted.alias("score"))
+    parts = parts.unionByName(unseen.select("doc_id", (F.col("tokens") * F.col("weight")).alias("score")), allowMissingColumns=True)
+    return parts.groupBy("doc_id").agg(
+        F.sum("tokens").alias("n_tokens"),
+        F.sum("known").alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"),
+        F.sum("base").alias("base_score"),
+        F.sum("score").alias("score"),
+    )
+
+
+def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Scores of ``docs`` (doc_id, text) under a model of ``training`` (text).
 
     Returns doc_id, n_tokens, n_known, train_tokens, base_score and score.  Tokens are the words and
@@ -131,66 +271,12 @@ def score_texts(docs: DataFrame, training: DataFrame, *, classes: int = 2048) ->
     each count; ``score`` is that of the backoff model.  Both treat all words that training lacks as
     one unknown word.
 
-    ``classes`` bounds the pair table, of at most classes**2 numbers, which every task receives.  A
-    null or empty text is the end alone.  The figures of rows that share a doc_id add up, as those
+    A null or empty text is the end alone.  The figures of rows that share a doc_id add up, as those
     of one document in pieces.  With an empty ``training`` all words are unknown.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    counts = word_counts(training).checkpoint()
-    texts = training.count()
-    rare = classes - 1
-    top = counts.orderBy(F.desc("n"), "word").limit(classes - 2).toPandas()
-    order = np.argsort(top["word"].to_numpy(np.int64).view(np.uint64))
-    frequent = top["word"].to_numpy(np.int64).view(np.uint64)[order]
-    own_counts = top["n"].to_numpy(np.int64)[order]
-    numbers = np.arange(1, len(frequent) + 1)
-    least = int(own_counts.min(initial=0))
-    pairs = pair_counts(training, frequent, numbers, rare)
-    model = PairModel(frequent, numbers, own_counts, backoff_table(pairs))
-
-    words, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    total, floor = words + texts, 0.1 * (kinds + (texts > 0) + 1)
-    others = counts.join(F.broadcast(counts.sparkSession.createDataFrame([(int(w),) for w in frequent.view(np.int64)], "word long")), "word", "left_anti") if least else counts
-    histogram = np.zeros(DISCOUNTED + 3)
-    for row in others.groupBy(F.least("n", F.lit(DISCOUNTED + 2)).alias("r")).agg(F.count("*").alias("kinds")).collect():
-        histogram[row.r] = row.kinds
-    keep = discounts(histogram)
-    others_total = max(1, words - int(own_counts.sum()))
-    unseen = sum((1 - keep[r]) * r * histogram[r] for r in range(1, DISCOUNTED + 1)) / others_total or 1 / (others_total + 1)
-
-    def score(rows: Iterator[tuple]) -> Iterator[tuple]:
-        end_base = np.log10((texts + 0.1) / (total + floor))
-        own_base = np.log10((model.counts + 0.1) / (total + floor))
-        for doc_id, text in rows:
-            hashes = hash_words(split_words(text))
-            found = text_classes(hashes, model.words, model.classes, rare)
-            common = found[1:-1][found[1:-1] != rare]
-            log_odds = float(model.log_odds[found[:-1], found[1:]].sum(dtype=np.float64))
-            yield doc_id, None, len(hashes) + 1, {"known": len(common) + int(texts > 0), "base": float(end_base + own_base[common - 1].sum()), "score": log_odds}
-            words, times = np.unique(hashes[found[1:-1] == rare], return_counts=True)
-            for word, n in zip(words.view(np.int64).tolist(), times.tolist(), strict=True):
-                yield doc_id, word, n, None
-
-    sums = T.StructType().add("known", LONG).add("base", T.DoubleType()).add("score", T.DoubleType())
-    schema = T.StructType().add("doc_id", docs.schema["doc_id"].dataType).add("word", LONG).add("times", LONG).add("sums", sums)
-    parts = map_rows(docs.select("doc_id", "text"), score, schema, chunk_rows=4096)
-    # Rows of whole texts have no word to look up; their own key deals them out evenly.
-    key = F.coalesce("word", F.xxhash64("doc_id"))
-    table = counts.select(F.col("word").alias("key"), F.lit(True).alias("is_word"), "n")
-    joined = parts.withColumns({"key": key, "is_word": F.col("word").isNotNull()}).join(table, ["key", "is_word"], "left")
-    kept = F.when(F.col("n") > DISCOUNTED, 1.0).otherwise(F.element_at(F.array(*map(F.lit, keep.tolist())), (F.least("n", F.lit(DISCOUNTED)) + 1).cast("int")))
-    within = F.coalesce(F.log10(kept * F.col("n") / others_total), F.lit(float(np.log10(unseen))))
-
-    def added(whole: str, by_word: Column) -> Column:
-        return F.sum(F.when(F.col("is_word"), by_word).otherwise(F.col(f"sums.{whole}")))
-
-    return joined.groupBy("doc_id").agg(
-        F.sum(F.when(~F.col("is_word"), F.col("times"))).alias("n_tokens"),
-        added("known", F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        added("base", F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.1) / (total + floor))).alias("base_score"),
-        added("score", F.col("times") * within).alias("score"),
-    )
+    no, yes = F.lit(False), F.lit(True)
+    learned = training.select(F.lit(None).cast(docs.schema["doc_id"].dataType).alias("doc_id"), "text", yes.alias("learned"), no.alias("scored"))
+    return score_marked(docs.select("doc_id", "text", no.alias("learned"), yes.alias("scored")).unionByName(learned))
 
 
 def held_out(doc_id: str) -> Column:
@@ -201,5 +287,5 @@ def held_out(doc_id: str) -> Column:
 def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every document under a model of nine tenths of them."""
     docs = read_table(spark, tables_dir, "documents")
-    scored = score_texts(docs, docs.where(~held_out("doc_id")))
+    scored = score_marked(docs.select("doc_id", "text", (~held_out("doc_id")).alias("learned"), F.lit(True).alias("scored")))
     return scored.select("doc_id", held_out("doc_id").alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
