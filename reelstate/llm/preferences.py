@@ -31,27 +31,30 @@ def format_preferences(turns: DataFrame, *, turns_per_part: int = 1000) -> DataF
     The longest run of first turns that both conversations share is rendered once as ``prompt``.
     What follows is ``chosen`` and ``rejected``, each a list of (text, trained).  Conversations with
     turn numbers of ``turns_per_part`` and above continue in further rows, numbered by ``part``, so
-    no row or task grows without bound.
+    no row or task grows with the number of turns.  Messages of one turn stay together.
 
     Rows without pair_id or preferred are left out.  A null turn number comes first, a null role is a
-    user's and a null text is empty.  Repeated rows count once; of unlike rows for one turn, the
-    first by role and text stands.  If one conversation is missing, all turns of the other follow an
+    user's and a null text is empty.  Repeated rows count once; unlike rows for one turn all stand,
+    ordered by role and text.  If one conversation is missing, all turns of the other follow an
     empty prompt.  Other columns are ignored.
     """
     usable = turns.where("pair_id is not null and preferred is not null")
-    content = F.struct(F.coalesce("role", F.lit("user")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+
+    def messages(wanted: Column) -> Column:
+        unlike = F.collect_set(F.when(wanted, F.struct("role", "text")))
+        return F.array_sort(F.transform(unlike, lambda row: F.struct(F.coalesce(row["role"], F.lit("user")).alias("role"), F.coalesce(row["text"], F.lit("")).alias("text"))))
+
     number = F.coalesce(F.col("turn").cast("long"), F.lit(-1))
-    sides = usable.groupBy("pair_id", number.alias("turn")).agg(
-        F.min(F.when(F.col("preferred"), content)).alias("chosen"),
-        F.min(F.when(~F.col("preferred"), content)).alias("rejected"),
-    )
+    grouped = usable.groupBy("pair_id", number.alias("turn")).agg(messages(F.col("preferred")).alias("chosen"), messages(~F.col("preferred")).alias("rejected"))
+    sides = grouped.select("pair_id", "turn", F.posexplode(F.arrays_zip("chosen", "rejected")).alias("place", "sides"))
+    sides = sides.select("pair_id", F.struct("turn", "place").alias("at"), "sides.*")
     shared = F.col("chosen").eqNullSafe(F.col("rejected"))
-    parting = sides.groupBy("pair_id").agg(F.min(F.when(~shared, F.col("turn"))).alias("parting"))
-    placed = sides.join(parting, "pair_id").withColumn("common", F.coalesce(F.col("turn") < F.col("parting"), F.lit(True)))
-    part = F.greatest(F.floor(F.col("turn") / turns_per_part), F.lit(0)).alias("part")
+    parting = sides.groupBy("pair_id").agg(F.min(F.when(~shared, F.col("at"))).alias("parting"))
+    placed = sides.join(parting, "pair_id").withColumn("common", F.col("parting").isNull() | (F.col("at") < F.col("parting")))
+    part = F.greatest(F.floor(F.col("at.turn") / turns_per_part), F.lit(0)).alias("part")
 
     def in_order(name: str, wanted: Column) -> Column:
-        entries = F.collect_list(F.when(wanted & F.col(name).isNotNull(), F.struct("turn", F.col(name).alias("content"))))
+        entries = F.collect_list(F.when(wanted & F.col(name).isNotNull(), F.struct("at", F.col(name).alias("content"))))
         return F.transform(F.array_sort(entries), lambda entry: entry["content"])
 
     return placed.groupBy("pair_id", part).agg(
