@@ -88,12 +88,15 @@ def typical_features(counts: DataFrame, prior: float, *, kinds: int = 10_000_000
 
 
 def labelled_windows(texts: DataFrame, markers: set[str], seed_rate: int) -> DataFrame:
-    """Windows of WINDOW words with a tag per word: those around markers, and every ``seed_rate``-th other one."""
+    """Windows of WINDOW words with a tag per word: those around markers, and every ``seed_rate``-th other one.
+
+    The last window of a text has the words that are left.
+    """
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         for text, toxic in rows:
             words = WORD.findall((text or "").lower())
-            for k in range(0, len(words) - WINDOW + 1, WINDOW):
+            for k in range(0, len(words), WINDOW):
                 window = words[k : k + WINDOW]
                 marked = [not markers.isdisjoint(word_features(word)) for word in window]
                 if any(marked) or (k // WINDOW) % seed_rate == 0:
@@ -107,12 +110,15 @@ def fit_field(windows: list[tuple[list[str], list[int]]], features: list[str], r
     """Weights, bias and state steps that make the windows' tags most likely, by gradient ascent.
 
     The gradient is the observed less the expected number of uses of each weight.  Forward-backward
-    gives the expected number, for all windows side by side.
+    gives the expected number, for all windows side by side.  Places that a shorter window lacks say
+    nothing about the others and count nowhere.
     """
     number = {feature: k for k, feature in enumerate(features)}
     unused = len(features)
-    used = np.array([[([number[f] for f in word_features(word) if f in number] + [unused] * 3)[:3] for word in words] for words, _ in windows])
-    tags = np.array([tags for _, tags in windows])
+    used = np.array([[([number[f] for f in word_features(word) if f in number] + [unused] * 3)[:3] for word in words] + [[unused] * 3] * (WINDOW - len(words)) for words, _ in windows])
+    tags = np.array([[*tags, *[0] * (WINDOW - len(tags))] for _, tags in windows])
+    present = np.arange(WINDOW) < np.array([[len(words)] for words, _ in windows])
+    seen = np.array([[((tags[:, :-1] == a) & (tags[:, 1:] == b) & present[:, 1:]).sum() for b in (0, 1)] for a in (0, 1)])
     weights, bias, steps = np.zeros(unused + 1), -3.0, np.zeros((2, 2))
     square = [np.zeros_like(weights), 0.0, np.zeros_like(steps)]
     for _ in range(rounds):
@@ -122,16 +128,15 @@ def fit_field(windows: list[tuple[list[str], list[int]]], features: list[str], r
         forward, backward = np.empty_like(factors), np.ones_like(factors)
         forward[:, 0] = factors[:, 0]
         for t in range(1, WINDOW):
-            forward[:, t] = forward[:, t - 1] @ step * factors[:, t]
+            forward[:, t] = np.where(present[:, t, None], forward[:, t - 1] @ step * factors[:, t], 1.0)
             forward[:, t] /= forward[:, t].sum(axis=1, keepdims=True)
         for t in range(WINDOW - 2, -1, -1):
-            backward[:, t] = (backward[:, t + 1] * factors[:, t + 1]) @ step.T
+            backward[:, t] = np.where(present[:, t + 1, None], (backward[:, t + 1] * factors[:, t + 1]) @ step.T, 1.0)
             backward[:, t] /= backward[:, t].sum(axis=1, keepdims=True)
         share = forward * backward
-        missing = tags - share[:, :, 1] / share.sum(axis=2)
+        missing = (tags - share[:, :, 1] / share.sum(axis=2)) * present
         pairs = forward[:, :-1, :, None] * step * (factors * backward)[:, 1:, None, :]
-        pairs /= pairs.sum(axis=(2, 3), keepdims=True)
-        seen = np.array([[((tags[:, :-1] == a) & (tags[:, 1:] == b)).sum() for b in (0, 1)] for a in (0, 1)])
+        pairs *= present[:, 1:, None, None] / pairs.sum(axis=(2, 3), keepdims=True)
         by_feature = np.bincount(used.ravel(), weights=np.repeat(missing.ravel(), 3), minlength=unused + 1)
         by_feature[unused] = 0
         slopes = [by_feature - 0.1 * weights, missing.sum(), seen - pairs.sum(axis=(0, 1)) - 0.1 * steps]
