@@ -29,6 +29,8 @@ from reelstate.sources.tables import read_table
 BANDS, SAMPLES_PER_BAND = 32, 5
 SAMPLES = BANDS * SAMPLES_PER_BAND
 SKETCH_BITS = 512
+# Pairs are confirmed down to estimates this far below the bound, so sketches lose fewer links than the bands do.
+SKETCH_MARGIN = 0.2
 FACTORS, SHIFTS = np.random.default_rng(81).integers(1, 2**63, (2, SAMPLES), dtype=np.uint64) | np.uint64(1)
 PLACES = np.arange(SAMPLES, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 BLOCK_ROWS = 2048
@@ -242,8 +244,7 @@ def near_duplicate_groups(docs: DataFrame, *, words_per_shingle: int = 5, percen
     same result each; rows without an id are kept and have no component.  Other columns are ignored.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    # Estimates from the sketches stray by about 0.035; pairs are confirmed down to four times that below the bound.
-    most_bits = most_differing_bits(percent / 100 - 0.14)
+    most_bits = most_differing_bits(percent / 100 - SKETCH_MARGIN)
     signed = signatures(docs, words_per_shingle).checkpoint()
     usable = signed.where("doc_id is not null and digest is not null")
     classes = usable.groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles", "bands", "sketch")).alias("first"))
