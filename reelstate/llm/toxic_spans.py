@@ -174,9 +174,10 @@ def word_odds(words: list[str], model: ToxicityModel, cached: dict[str, float])
 def tag_documents(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The ``keep`` columns of every row of ``docs``, its score (0 to 1) and ``spans`` of toxic words (start, end).
 
-    A document's score rises with the odds of its most toxic words: the logarithm of the sum of all
-    words' odds goes through a logistic function.  A text without words has the lowest sum.  Spans
-    are code points, end exclusive, of words more likely toxic than not.
+    A document's score rises with the odds of its most toxic word, whose logarithm goes through a
+    logistic function.  Odds are not summed: the small ones of many clean words would make long texts
+    toxic.  A text without words has the lowest score.  Spans are code points, end exclusive, of words
+    more likely toxic than not.
     """
 
     def tag(rows: Iterator[tuple]) -> Iterator[tuple]:
