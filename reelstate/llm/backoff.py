@@ -4,14 +4,17 @@ Every word is predicted from the word before it, or, where the two never met, by
 Counts are discounted by Good-Turing estimates; what that sets free goes to the lower order, weighted
 so that the probabilities after every word add up to one.
 
-All pairs of words are counted.  They are dealt out by their second word, together with the texts they
-stand in, so a task knows the full count of its pairs and of their second words.  What depends on the
-first word is added up afterwards, and looked up only for pairs that were never learned.
+The model is stored in three tables: ``words`` has the count of each word, ``pairs`` that of each pair, and
+``contexts`` the backoff weight of each first word.  Pairs lie in buckets that follow from their second
+word.  Both learning and scoring first reduce a chunk of texts to its different pairs.  A pair therefore
+reaches its bucket once per chunk, however often it occurs.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +30,8 @@ from reelstate.sources.tables import read_table
 
 END = np.zeros(1, dtype=np.uint64)  # stands for the end of a text, and before its first word
 DISCOUNTED = 5  # counts above this lose half an occurrence each
-COMMON_WORDS = 4096
 SEEN = [f"seen_{r}" for r in range(1, DISCOUNTED + 1)]
-OF_TEXT, OF_UNSEEN, OF_CONTEXT = range(3)
+OF_TEXT, OF_UNSEEN = range(2)
 LONG = T.LongType()
 
 
@@ -81,190 +83,269 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return map_rows(texts.select("text"), count, T.StructType().add("word", LONG).add("n", LONG), chunk_rows=4096).groupBy("word").agg(F.sum("n").alias("n"))
 
 
+class BackoffModel(NamedTuple):
+    """Where the tables of a model lie, and what holds for all of its words."""
+
+    folder: str
+    buckets: int
+    tokens: int  # in training
+    floor: float  # what the plain estimate adds to all counts together
+    unknown: float  # probability of a word that training lacks
+    kept: np.ndarray  # worth of the lowest word counts after the discount
+    kept_pairs: np.ndarray  # the same for pairs
+    common: dict[int, int]  # counts of words whose pairs are spread over all buckets
+
+
 def to_planes(numbers: np.ndarray) -> bytes:
     """The lowest bytes of all ``numbers``, then the next ones: bytes that are mostly equal compress well side by side."""
-    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+    return numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
 
 
 def from_planes(planes: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
-def dealt_pairs(texts: DataFrame, buckets: int, common: np.ndarray, chunk_tokens: int) -> DataFrame:
-    """All word pairs of ``texts`` (doc_id, text, learned, scored), as one row for each bucket of a chunk of texts.
+def chunks(rows: Iterator[tuple], chunk_tokens: int) -> Iterator[tuple[list, np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids of some of ``rows`` (id, text), and for each of their tokens the word before it, itself, and its text's place."""
+    ids: list = []
+    held: list[np.ndarray] = []
+    size = 0
 
-    A pair's bucket follows from its second word; the pairs of ``common`` words (sorted) are spread by
-    both words.  ``pairs`` holds places in ``words`` of first and second words, ``uses`` the number of
-    texts for each pair, and ``places`` and ``times`` which of ``docs`` they are and how often it occurs there.
-    """
-
-    def dealt(held: list[np.ndarray], docs: list[tuple]) -> Iterator[tuple]:
-        second = np.concatenate([part for words in held for part in (words, END)])
+    def chunk() -> tuple[list, np.ndarray, np.ndarray, np.ndarray]:
         first = np.concatenate([part for words in held for part in (END, words)])
-        doc = np.repeat(np.arange(len(held)), [len(words) + 1 for words in held])
-        both = mix(second * np.uint64(0x9E3779B97F4A7C15) + first)
-        spread = common[np.minimum(np.searchsorted(common, second), len(common) - 1)] == second if len(common) else np.zeros(len(second), dtype=bool)
-        bucket = np.where(spread, both, mix(second)) % np.uint64(buckets)
-        order = np.argsort(bucket << np.uint64(44) | both >> np.uint64(20), kind="stable")
-        first, second, doc = first[order], second[order], doc[order]
-        ends = np.cumsum(np.bincount(bucket.astype(np.int64), minlength=buckets)).tolist()
-        for k, (start, end) in enumerate(zip([0, *ends], ends, strict=False)):
-            if start == end:
-                continue
-            f, s, d = first[start:end], second[start:end], doc[start:end]
-            new_pair = np.append(True, (f[1:] != f[:-1]) | (s[1:] != s[:-1]))
-            uses = np.flatnonzero(new_pair | np.append(True, d[1:] != d[:-1]))
-            pairs = np.flatnonzero(new_pair)
-            words, codes = np.unique(np.concatenate([f[pairs], s[pairs]]), return_inverse=True)
-            used, places = np.unique(d[uses], return_inverse=True)
-            per_pair = np.diff(np.append(np.searchsorted(uses, pairs), len(uses)))
-            numbers = (to_planes(part.astype(np.uint32)) for part in (codes, per_pair, places, np.diff(np.append(uses, end - start))))
-            yield k, [docs[place] for place in used.tolist()], to_planes(words), *numbers
+        second = np.concatenate([part for words in held for part in (words, END)])
+        return ids, first, second, np.repeat(np.arange(len(held)), [len(words) + 1 for words in held])
 
-    def deal(rows: Iterator[tuple]) -> Iterator[tuple]:
-        held: list[np.ndarray] = []
-        docs: list[tuple] = []
-        size = 0
-        for doc_id, text, learned, scored in rows:
-            held.append(hash_words(split_words(text)))
-            docs.append({"doc_id": doc_id, "learned": bool(learned), "scored": bool(scored)})
-            size += len(held[-1]) + 1
-            if size > chunk_tokens:
-                yield from dealt(held, docs)
-                held, docs, size = [], [], 0
-        if held:
-            yield from dealt(held, docs)
-
-    doc = T.StructType([texts.schema["doc_id"]]).add("learned", T.BooleanType()).add("scored", T.BooleanType())
-    schema = T.StructType().add("bucket", T.IntegerType()).add("docs", T.ArrayType(doc))
-    for name in ("words", "pairs", "uses", "places", "times"):
-        schema = schema.add(name, T.BinaryType())
-    return map_rows(texts.select("doc_id", "text", "learned", "scored"), deal, schema)
+    for doc_id, text in rows:
+        ids.append(doc_id)
+        held.append(hash_words(split_words(text)))
+        size += len(held[-1]) + 1
+        if size > chunk_tokens:
+            yield chunk()
+            ids, held, size = [], [], 0
+    if held:
+        yield chunk()
 
 
-def bucket_sums(pairs: DataFrame, doc_id: T.StructField, common: dict[int, int], kept: np.ndarray, total: int, unknown: float, floor: float) -> DataFrame:
-    """What the pairs of each bucket add to their texts and to their first words, told apart by ``role``.
+def different_pairs(first: np.ndarray, second: np.ndarray, model: BackoffModel) -> tuple[list[tuple], np.ndarray, np.ndarray]:
+    """The pairs of a chunk's tokens by bucket, with the number of each token's pair and the uses of each pair.
 
-    OF_TEXT: a text's tokens, and its log10 probabilities but for discounts and first words.
-    OF_UNSEEN: a first word that a text has before words never learned after it, ``tokens`` times.
-    OF_CONTEXT: by how many words a first word is followed, by count, and their ``mass`` in the lower order.
+    Each bucket is (bucket, words, places of the pairs' second words there, places of the first).
     """
-    schema = T.StructType([T.StructField("doc_id", doc_id.dataType)]).add("role", T.IntegerType()).add("word", LONG).add("tokens", LONG).add("known", LONG)
-    for name in ("base", "score", "mass"):
-        schema = schema.add(name, T.DoubleType())
-    for name in (*SEEN, "seen_next", "seen_more"):
-        schema = schema.add(name, LONG)
-    target = to_arrow_schema(schema)
-
-    def table(length: int, **columns: np.ndarray | pa.Array) -> pa.Table:
-        return pa.table([pa.array(columns[field.name]).cast(field.type) if field.name in columns else pa.nulls(length, field.type) for field in target], schema=target)
-
-    def add_up(rows: pa.Table) -> pa.Table:
-        docs = pa.concat_arrays([chunk.flatten() for chunk in rows["docs"].chunks])
-        ids, learned, scored = (docs.field(k) for k in range(3))
-        learned, scored = (flags.to_numpy(zero_copy_only=False) for flags in (learned, scored))
-        firsts, seconds, uses, places, times = [], [], [], [], []
-        before = 0
-        for k in range(rows.num_rows):
-            words = from_planes(rows["words"][k].as_py(), np.uint64)
-            codes, per_pair, place, n = (from_planes(rows[name][k].as_py(), np.uint32) for name in ("pairs", "uses", "places", "times"))
-            firsts.append(words[codes[: len(per_pair)]])
-            seconds.append(words[codes[len(per_pair) :]])
-            uses.append(per_pair)
-            places.append(place.astype(np.int64) + before)
-            times.append(n)
-            before += len(rows["docs"][k])
-        first, second, place, n = (np.concatenate(parts) for parts in (firsts, seconds, places, times))
-        order = np.lexsort((first, second))
-        first, second = first[order], second[order]
-        new_word = np.append(True, second[1:] != second[:-1])
-        new_pair = new_word | np.append(True, first[1:] != first[:-1])
-        pair = np.empty(len(order), dtype=np.int64)
-        pair[order] = np.cumsum(new_pair) - 1
-        pair = np.repeat(pair, np.concatenate(uses))
-        first, word = first[new_pair], (np.cumsum(new_word) - 1)[new_pair]
-
-        count = np.bincount(pair, weights=n * learned[place], minlength=len(first)).astype(np.int64)
-        in_bucket = np.bincount(word, weights=count).astype(np.int64)
-        words = second[new_word].view(np.int64).tolist()
-        own = np.array([common.get(w, c) for w, c in zip(words, in_bucket.tolist(), strict=True)])
-        lower = np.where(own > 0, worth(own, kept) / max(1, total), unknown)
-        by_word = -np.log10(np.maximum(own, 1))
-        by_pair = by_word[word] + np.where(count > DISCOUNTED, np.log10(np.maximum(count - 0.5, 0.5)), 0) + np.where(count == 0, np.log10(lower)[word], 0)
-
-        def of_texts(values: np.ndarray, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
-            return np.bincount(place[chosen], weights=values[chosen], minlength=len(ids))
-
-        tokens = of_texts(n)
-        wanted = np.flatnonzero(scored & (tokens > 0))
-        seen = count[pair]
-        sums = {
-            "tokens": tokens.astype(np.int64),
-            "known": of_texts(n * (own > 0)[word][pair]).astype(np.int64),
-            "base": of_texts(n * np.log10((own + 0.1) / (total + floor))[word][pair]),
-            "score": of_texts(n * by_pair[pair]),
-        } | {name: of_texts(n, seen == r).astype(np.int64) for r, name in enumerate(SEEN, 1)}
-        texts = table(len(wanted), doc_id=ids.take(pa.array(wanted)), role=np.full(len(wanted), OF_TEXT), **{name: values[wanted] for name, values in sums.items()})
+    words, codes = np.unique(np.concatenate([first, second]), return_inverse=True)
+    pairs, pair, uses = np.unique(codes[len(first) :] * len(words) + codes[: len(first)], return_inverse=True, return_counts=True)
+    seconds, firsts = np.divmod(pairs, len(words))
+    spread = np.isin(words, np.array(list(model.common), dtype=np.int64).view(np.uint64))[seconds]
+    bucket = np.where(spread, mix(words[seconds] * np.uint64(0x9E3779B97F4A7C15) + words[firsts]), mix(words)[seconds]) % np.uint64(model.buckets)
+    order = np.argsort(bucket, kind="stable")
+    number = np.empty_like(order)
+    number[order] = np.arange(len(order))
+    ends = np.cumsum(np.bincount(bucket.astype(np.int64), minlength=model.buckets)).tolist()
+    parts = []
+    for k, (start, end) in enumerate(zip([0, *ends], ends, strict=False)):
+        if start < end:
+            chosen = order[start:end]
+            own, places = np.unique(np.concatenate([seconds[chosen], firsts[chosen]]), return_inverse=True)
+            parts.append((k, to_planes(words[own]), *(to_planes(part.astype(np.uint32)) for part in np.split(places, 2))))
+    return parts, number[pair], uses[order]
+
+
+def unpacked(words: bytes, seconds: bytes, firsts: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Second and first words of the pairs in one bucket of a chunk."""
+    known = from_planes(words, np.uint64)
+    return known[from_planes(seconds, np.uint32)], known[from_planes(firsts, np.uint32)]
+
+
+def pair_counts(texts: DataFrame, model: BackoffModel, chunk_tokens: int) -> DataFrame:
+    """One row per bucket: the pairs of ``texts`` (text) in the order of their second words, and how often they occur.
+
+    ``words`` are all words of the bucket, ``seconds`` and ``firsts`` the places of the pairs' words there.
+    """
+    packed = T.StructType().add("bucket", T.IntegerType())
+    for name in ("words", "seconds", "firsts", "counts"):
+        packed = packed.add(name, T.BinaryType())
 
-        missed = np.flatnonzero((seen == 0) & scored[place])
-        unseen = table(len(missed), doc_id=ids.take(pa.array(place[missed])), role=np.full(len(missed), OF_UNSEEN), word=first[pair[missed]].view(np.int64), tokens=n[missed])
+    def deal(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for _, first, second, _ in chunks(((None, text) for (text,) in rows), chunk_tokens):
+            parts, _, uses = different_pairs(first, second, model)
+            start = 0
+            for part in parts:
+                end = start + len(part[2]) // 4
+                yield *part, to_planes(uses[start:end].astype(np.uint32))
+                start = end
+
+    def merge(rows: pa.Table) -> pa.Table:
+        columns = [rows[name].to_pylist() for name in packed.names[1:]]
+        second, first = (np.concatenate(part) for part in zip(*map(unpacked, *columns[:3]), strict=True))
+        counts = np.concatenate([from_planes(part, np.uint32) for part in columns[3]])
+        words, codes = np.unique(np.concatenate([second, first]), return_inverse=True)
+        pairs, pair = np.unique(codes[: len(second)] * len(words) + codes[len(second) :], return_inverse=True)
+        total = np.bincount(pair, weights=counts).astype(np.int64)
+        seconds, firsts = np.divmod(pairs, len(words))
+        blobs = (to_planes(words), *(to_planes(part.astype(np.uint32)) for part in (seconds, firsts)), to_planes(total))
+        return pa.Table.from_arrays([rows["bucket"].combine_chunks()[:1], *([blob] for blob in blobs)], schema=to_arrow_schema(packed))
+
+    return map_rows(texts.select("text"), deal, packed, chunk_rows=64).groupBy("bucket").applyInArrow(merge, packed)
+
+
+def second_counts(words: np.ndarray, seconds: np.ndarray, counts: np.ndarray, common: dict[int, int]) -> np.ndarray:
+    """Count of each of ``words`` over all training text, where it is a second word of the bucket or common."""
+    own = np.bincount(seconds, weights=counts, minlength=len(words)).astype(np.int64)
+    if common:
+        known = np.array(sorted(common.items()), dtype=np.int64)
+        place = np.minimum(np.searchsorted(known[:, 0], words.view(np.int64)), len(known) - 1)
+        own = np.where(known[place, 0] == words.view(np.int64), known[place, 1], own)
+    return own
+
+
+def bucket_contexts(pairs: DataFrame, model: BackoffModel) -> DataFrame:
+    """word, by how many words it is followed in a bucket, by count, and their ``mass`` in the lower order."""
+    names = (*SEEN, "seen_next", "seen_more")
+    schema = T.StructType().add("word", LONG).add("mass", T.DoubleType())
+    for name in names:
+        schema = schema.add(name, LONG)
 
-        learned_pairs = np.flatnonzero(count)
-        contexts, context = np.unique(first[learned_pairs], return_inverse=True)
-        count = count[learned_pairs]
-        followers = {name: np.bincount(context[count == r], minlength=len(contexts)) for r, name in enumerate((*SEEN, "seen_next"), 1)}
-        followers["seen_more"] = np.bincount(context[count > DISCOUNTED], minlength=len(contexts))
-        mass = np.bincount(context, weights=lower[word[learned_pairs]], minlength=len(contexts))
-        return pa.concat_tables([texts, unseen, table(len(contexts), role=np.full(len(contexts), OF_CONTEXT), word=contexts.view(np.int64), mass=mass, **followers)])
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words, seconds, firsts, counts in zip(*(batch[name].to_pylist() for name in ("words", "seconds", "firsts", "counts")), strict=True):
+                words, counts = from_planes(words, np.uint64), from_planes(counts, np.int64)
+                seconds, firsts = from_planes(seconds, np.uint32), from_planes(firsts, np.uint32)
+                lower = worth(second_counts(words, seconds, counts, model.common), model.kept) / model.tokens
+                mass = np.bincount(firsts, weights=lower[seconds], minlength=len(words))
+                followers = [np.bincount(firsts[counts == r], minlength=len(words)) for r in range(1, DISCOUNTED + 2)]
+                followers.append(np.bincount(firsts[counts > DISCOUNTED], minlength=len(words)))
+                met = np.flatnonzero(np.bincount(firsts, minlength=len(words)))
+                yield pa.RecordBatch.from_arrays([pa.array(column[met]) for column in (words.view(np.int64), mass, *followers)], schema=to_arrow_schema(schema))
 
-    return pairs.groupBy("bucket").applyInArrow(add_up, schema)
+    return pairs.mapInArrow(add_up, schema)
 
 
-def score_marked(texts: DataFrame, *, bucket_tokens: int = 3_000_000, chunk_tokens: int = 2_000_000) -> DataFrame:
-    """Scores of the ``scored`` rows of ``texts`` (doc_id, text, learned, scored) under a model of the ``learned`` ones.
+def fit_backoff(training: DataFrame, *, bucket_tokens: int = 3_000_000, chunk_tokens: int = 1_000_000) -> BackoffModel:
+    """A model of all ``training`` texts (text), stored in a new folder on shared storage.
 
-    The columns are those of ``score_texts``.  A task holds the pairs of about ``chunk_tokens`` tokens
-    when it deals them out, and of about ``bucket_tokens`` when it adds them up.
+    A task holds the pairs of about ``chunk_tokens`` tokens when it counts them, and the different ones
+    among about ``bucket_tokens`` when it adds up the counts.  Null texts are the end alone.
     """
-    spark = texts.sparkSession
+    spark = training.sparkSession
     folder = new_run_folder(spark, "backoff")
-    word_counts(texts.where("learned")).write.parquet(f"{folder}/words")
+    word_counts(training).write.parquet(f"{folder}/words")
     counts = spark.read.parquet(f"{folder}/words")
     kinds = np.zeros(DISCOUNTED + 3)
-    total = 0
+    tokens = 0
     for row in counts.groupBy(F.least("n", F.lit(DISCOUNTED + 2)).alias("r")).agg(F.count("*").alias("kinds"), F.sum("n").alias("n")).collect():
         kinds[row.r] = row.kinds
-        total += row.n
-    common = {row.word: row.n for row in counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()}
+        tokens += row.n
     kept = kept_counts(kinds)
     freed = np.append(np.arange(DISCOUNTED + 1) - kept, [0.5, 0.5])
-    unknown = float(freed @ kinds) / total if total else 1.0
+    # At most 16 words for each bucket can be this common.
+    common = {row.word: row.n for row in counts.where(F.col("n") > bucket_tokens // 16).collect()}
+    model = BackoffModel(folder, tokens // bucket_tokens + 1, tokens, 0.1 * (kinds.sum() + 1), float(freed @ kinds) / tokens if tokens else 1.0, kept, kept, common)
 
-    hashes = np.sort(np.array(list(common), dtype=np.int64).view(np.uint64))
-    pairs = dealt_pairs(texts, total // bucket_tokens + 1, hashes, chunk_tokens)
-    bucket_sums(pairs, texts.schema["doc_id"], common, kept, total, unknown, 0.1 * (kinds.sum() + 1)).write.parquet(f"{folder}/sums")
-    sums = spark.read.parquet(f"{folder}/sums")
+    pair_counts(training, model, chunk_tokens).write.option("compression", "zstd").parquet(f"{folder}/pairs")
+    bucket_contexts(spark.read.parquet(f"{folder}/pairs"), model).groupBy("word").agg(*(F.sum(name).alias(name) for name in ("mass", *SEEN, "seen_next", "seen_more"))).write.parquet(f"{folder}/followers")
+    followers = spark.read.parquet(f"{folder}/followers")
+    found = followers.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in (*SEEN, "seen_next"))).first()
+    kept_pairs = kept_counts(np.array([0, *found, 0]))
+    free = sum((F.col(name) * float(r - kept_pairs[r]) for r, name in enumerate(SEEN, 1)), F.col("seen_more") * 0.5)
+    followers.select("word", F.log10(free / (1 - F.col("mass"))).alias("weight")).write.parquet(f"{folder}/contexts")
+    return model._replace(kept_pairs=kept_pairs)
 
-    contexts = sums.where(F.col("role") == OF_CONTEXT)
-    found = contexts.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in (*SEEN, "seen_next"))).first()
-    kept = kept_counts(np.array([0, *found, 0]))
-    free = sum((F.sum(name) * float(r - kept[r]) for r, name in enumerate(SEEN, 1)), F.sum("seen_more") * 0.5)
-    backoff = contexts.groupBy("word").agg(F.log10(free / (1 - F.sum("mass"))).alias("weight"))
-    unseen = sums.where(F.col("role") == OF_UNSEEN).select("doc_id", "word", "tokens").join(backoff, "word")
-    discounted = sum((F.col(name) * float(np.log10(kept[r])) for r, name in enumerate(SEEN, 1)), F.col("score"))
-    parts = sums.where(F.col("role") == OF_TEXT).select("doc_id", "tokens", "known", "base", discounted.alias("score"))
-    parts = parts.unionByName(unseen.select("doc_id", (F.col("tokens") * F.col("weight")).alias("score")), allowMissingColumns=True)
-    return parts.groupBy("doc_id").agg(
-        F.sum("tokens").alias("n_tokens"),
-        F.sum("known").alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        F.sum("base").alias("base_score"),
-        F.sum("score").alias("score"),
-    )
 
+def dealt_texts(docs: DataFrame, model: BackoffModel, chunk_tokens: int) -> DataFrame:
+    """One row per chunk of ``docs`` (doc_id, text): its ids, the pairs each text uses, and the chunk's pairs by bucket.
 
-def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """Scores of ``docs`` (doc_id, text) under a model of ``training`` (text).
+    ``uses`` holds differences between neighbours of the sorted numbers ``text << 32 | pair``.
+    """
+    part = T.StructType().add("bucket", T.IntegerType())
+    for name in ("words", "seconds", "firsts"):
+        part = part.add(name, T.BinaryType())
+    schema = T.StructType().add("chunk", T.StringType()).add("ids", T.ArrayType(docs.schema["doc_id"].dataType)).add("uses", T.BinaryType()).add("parts", T.ArrayType(part))
+
+    def deal(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for ids, first, second, text in chunks(rows, chunk_tokens):
+            parts, pair, _ = different_pairs(first, second, model)
+            yield uuid.uuid4().hex, ids, to_planes(np.diff(np.sort(text << 32 | pair), prepend=0)), parts
+
+    return map_rows(docs.select("doc_id", "text"), deal, schema, chunk_rows=1)
+
+
+def looked_up(dealt: DataFrame, model: BackoffModel) -> DataFrame:
+    """chunk, bucket, and for its pairs there the counts of the pair, of its second word, and the first words never followed so."""
+    asked = dealt.select("chunk", F.inline("parts"))
+    schema = T.StructType().add("chunk", T.StringType()).add("bucket", T.IntegerType())
+    for name in ("counts", "seconds", "unmet"):
+        schema = schema.add(name, T.BinaryType())
+
+    def look_up(asked: pa.Table, stored: pa.Table) -> pa.Table:
+        keys, counts, words, word_counts = np.zeros(1, np.uint64), np.zeros(1, np.int64), END, np.zeros(1, np.int64)
+        if stored.num_rows:
+            words, counts = from_planes(stored["words"][0].as_py(), np.uint64), from_planes(stored["counts"][0].as_py(), np.int64)
+            seconds, firsts = (from_planes(stored[name][0].as_py(), np.uint32) for name in ("seconds", "firsts"))
+            word_counts = second_counts(words, seconds, counts, {})
+            keys = words[seconds] * np.uint64(0x9E3779B97F4A7C15) + mix(words)[firsts]
+            order = np.argsort(keys)
+            keys, counts = keys[order], counts[order]
+
+        def found(wanted: np.ndarray, known: np.ndarray, values: np.ndarray) -> np.ndarray:
+            place = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+            return np.where(known[place] == wanted, values[place], 0)
+
+        answers = []
+        for chunk, bucket, *blobs in zip(*(asked[name].to_pylist() for name in ("chunk", "bucket", "words", "seconds", "firsts")), strict=True):
+            own = from_planes(blobs[0], np.uint64)
+            seconds, firsts = (from_planes(blob, np.uint32) for blob in blobs[1:])
+            pair = found(own[seconds] * np.uint64(0x9E3779B97F4A7C15) + mix(own)[firsts], keys, counts)
+            second = second_counts(own, np.zeros(0, np.int64), np.zeros(0), model.common)
+            second = np.where(second > 0, second, found(own, words, word_counts))[seconds]
+            answers.append((chunk, bucket, to_planes(pair), to_planes(second), to_planes(own[firsts[pair == 0]])))
+        return pa.Table.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*answers, strict=True), to_arrow_schema(schema), strict=True)] if answers else [pa.array([], field.type) for field in to_arrow_schema(schema)], schema=to_arrow_schema(schema))
+
+    stored = dealt.sparkSession.read.parquet(f"{model.folder}/pairs")
+    return asked.groupBy("bucket").cogroup(stored.groupBy("bucket")).applyInArrow(look_up, schema)
+
+
+def text_sums(dealt: DataFrame, answers: DataFrame, model: BackoffModel) -> DataFrame:
+    """Figures of each text but for what depends on backoff weights, told apart by ``role``.
+
+    OF_TEXT: its tokens, known ones, and log10 probabilities.  OF_UNSEEN: a first word that the text has
+    before words never learned after it, ``tokens`` times.
+    """
+    schema = T.StructType().add("doc_id", dealt.schema["ids"].dataType.elementType).add("role", T.IntegerType())
+    for name, kind in (("word", LONG), ("tokens", LONG), ("known", LONG), ("base", T.DoubleType()), ("score", T.DoubleType())):
+        schema = schema.add(name, kind)
+    target = to_arrow_schema(schema)
+
+    def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        ids = chunk["ids"].combine_chunks().flatten()
+        uses = np.cumsum(from_planes(chunk["uses"][0].as_py(), np.int64))
+        text, pair = uses >> 32, uses & 0xFFFFFFFF
+        in_order = answers.sort_by("bucket")
+        count, own = (np.concatenate([from_planes(part, np.int64) for part in in_order[name].to_pylist()]) for name in ("counts", "seconds"))
+        unmet = np.concatenate([from_planes(part, np.uint64) for part in in_order["unmet"].to_pylist()])
+        lower = np.where(own > 0, worth(own, model.kept) / max(1, model.tokens), model.unknown)
+        # After a text's words come the same words in other places, so dividing by the count of the second word comes to the same as by that of the first.
+        by_pair = np.log10(np.where(count > 0, worth(count, model.kept_pairs), lower)) - np.log10(np.maximum(own, 1))
+        sums = {
+            "tokens": np.bincount(text, minlength=len(ids)),
+            "known": np.bincount(text, weights=(own > 0)[pair], minlength=len(ids)).astype(np.int64),
+            "base": np.bincount(text, weights=np.log10((own + 0.1) / (model.tokens + model.floor))[pair], minlength=len(ids)),
+            "score": np.bincount(text, weights=by_pair[pair], minlength=len(ids)),
+        }
+        missed = np.flatnonzero(count[pair] == 0)
+        first = unmet[(np.cumsum(count == 0) - 1)[pair[missed]]].view(np.int64)
+        texts = {"doc_id": ids, "role": np.full(len(ids), OF_TEXT), **sums}
+        unseen = {"doc_id": ids.take(pa.array(text[missed])), "role": np.full(len(missed), OF_UNSEEN), "word": first, "tokens": np.ones(len(missed), np.int64)}
+
+        def table(columns: dict, length: int) -> pa.Table:
+            return pa.Table.from_arrays([pa.array(columns[field.name]).cast(field.type) if field.name in columns else pa.nulls(length, field.type) for field in target], schema=target)
+
+        return pa.concat_tables([table(texts, len(ids)), table(unseen, len(missed))])
+
+    return dealt.select("chunk", "ids", "uses").groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, schema)
+
+
+def score_texts(docs: DataFrame, model: BackoffModel, *, chunk_tokens: int = 1_000_000) -> DataFrame:
+    """Scores of ``docs`` (doc_id, text) under a stored model.
 
     Returns doc_id, n_tokens, n_known, train_tokens, base_score and score.  Tokens are the words and
     one end per text.  ``base_score`` is the log10 probability by single tokens with a tenth added to
@@ -272,11 +353,24 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     one unknown word.
 
     A null or empty text is the end alone.  The figures of rows that share a doc_id add up, as those
-    of one document in pieces.  With an empty ``training`` all words are unknown.
+    of one document in pieces.  Under a model of no texts all words are unknown.
     """
-    no, yes = F.lit(False), F.lit(True)
-    learned = training.select(F.lit(None).cast(docs.schema["doc_id"].dataType).alias("doc_id"), "text", yes.alias("learned"), no.alias("scored"))
-    return score_marked(docs.select("doc_id", "text", no.alias("learned"), yes.alias("scored")).unionByName(learned))
+    spark = docs.sparkSession
+    folder = new_run_folder(spark, "backoff-scores")
+    dealt_texts(docs, model, chunk_tokens).write.option("compression", "zstd").parquet(f"{folder}/chunks")
+    dealt = spark.read.parquet(f"{folder}/chunks")
+    text_sums(dealt, looked_up(dealt, model), model).write.parquet(f"{folder}/sums")
+    sums = spark.read.parquet(f"{folder}/sums")
+    unseen = sums.where(F.col("role") == OF_UNSEEN).groupBy("doc_id", "word").agg(F.sum("tokens").alias("tokens"))
+    weighted = unseen.join(spark.read.parquet(f"{model.folder}/contexts"), "word").select("doc_id", (F.col("tokens") * F.col("weight")).alias("score"))
+    parts = sums.where(F.col("role") == OF_TEXT).select("doc_id", "tokens", "known", "base", "score").unionByName(weighted, allowMissingColumns=True)
+    return parts.groupBy("doc_id").agg(
+        F.sum("tokens").alias("n_tokens"),
+        F.sum("known").alias("n_known"),
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.sum("base").alias("base_score"),
+        F.sum("score").alias("score"),
+    )
 
 
 def held_out(doc_id: str) -> Column:
@@ -287,5 +381,5 @@ def held_out(doc_id: str) -> Column:
 def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every document under a model of nine tenths of them."""
     docs = read_table(spark, tables_dir, "documents")
-    scored = score_marked(docs.select("doc_id", "text", (~held_out("doc_id")).alias("learned"), F.lit(True).alias("scored")))
+    scored = score_texts(docs, fit_backoff(docs.where(~held_out("doc_id"))))
     return scored.select("doc_id", held_out("doc_id").alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
