@@ -25,13 +25,11 @@ def segments(turns: Column) -> Column:
     return F.flatten(F.transform(turns, split))
 
 
-def format_preferences(turns: DataFrame, *, turns_per_part: int = 1000) -> DataFrame:
+def format_preferences(turns: DataFrame) -> DataFrame:
     """One row per pair of conversations from ``turns`` (pair_id, preferred boolean, turn, role, text).
 
     The longest run of first turns that both conversations share is rendered once as ``prompt``.
-    What follows is ``chosen`` and ``rejected``, each a list of (text, trained).  Conversations with
-    turn numbers of ``turns_per_part`` and above continue in further rows, numbered by ``part``, so
-    no row or task grows with the number of turns.  Messages of one turn stay together.
+    What follows is ``chosen`` and ``rejected``, each a list of (text, trained).
 
     Rows without pair_id or preferred are left out.  A null turn number comes first, a null role is a
     user's and a null text is empty.  Repeated rows count once; unlike rows for one turn all stand,
@@ -51,13 +49,12 @@ def format_preferences(turns: DataFrame, *, turns_per_part: int = 1000) -> DataF
     shared = F.col("chosen").eqNullSafe(F.col("rejected"))
     parting = sides.groupBy("pair_id").agg(F.min(F.when(~shared, F.col("at"))).alias("parting"))
     placed = sides.join(parting, "pair_id").withColumn("common", F.col("parting").isNull() | (F.col("at") < F.col("parting")))
-    part = F.greatest(F.floor(F.col("at.turn") / turns_per_part), F.lit(0)).alias("part")
 
     def in_order(name: str, wanted: Column) -> Column:
         entries = F.collect_list(F.when(wanted & F.col(name).isNotNull(), F.struct("at", F.col(name).alias("content"))))
         return F.transform(F.array_sort(entries), lambda entry: entry["content"])
 
-    return placed.groupBy("pair_id", part).agg(
+    return placed.groupBy("pair_id").agg(
         F.array_join(F.transform(in_order("chosen", F.col("common")), rendered), "").alias("prompt"),
         segments(in_order("chosen", ~F.col("common"))).alias("chosen"),
         segments(in_order("rejected", ~F.col("common"))).alias("rejected"),
