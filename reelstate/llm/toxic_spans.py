@@ -37,6 +37,11 @@ class ToxicityModel(NamedTuple):
     offset: float
 
 
+def lowered(text: str | None) -> str:
+    """``text`` in lower case with every character in its place; a null text is empty."""
+    return (text or "").replace("İ", "i").lower()  # the one letter that grows in lower case
+
+
 def word_features(word: str) -> list[str]:
     """The word, and its beginnings, marked by a trailing dash."""
     return [word, *(f"{word[:n]}-" for n in BEGINNINGS if len(word) > n)]
@@ -48,7 +53,7 @@ def feature_counts(texts: DataFrame) -> DataFrame:
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
         seen: dict[int, Counter] = {0: Counter(), 1: Counter()}
         for text, toxic in rows:
-            seen[int(toxic == 1)].update({feature for word in set(WORD.findall((text or "").lower())) for feature in word_features(word)})
+            seen[int(toxic == 1)].update({feature for word in set(WORD.findall(lowered(text))) for feature in word_features(word)})
             if len(seen[0]) + len(seen[1]) > 500_000:
                 yield from ((feature, seen[1][feature], seen[0][feature]) for feature in seen[0].keys() | seen[1].keys())
                 seen = {0: Counter(), 1: Counter()}
@@ -66,7 +71,7 @@ def context_counts(texts: DataFrame, features: set[str]) -> DataFrame:
 
     def places(rows: Iterator[tuple]) -> Iterator[tuple]:
         for text, toxic in rows:
-            words = ["", *WORD.findall((text or "").lower()), ""]
+            words = ["", *WORD.findall(lowered(text)), ""]
             for k in range(1, len(words) - 1):
                 for feature in features.intersection(word_features(words[k])):
                     yield feature, f"{words[k - 1]} {words[k + 1]}", int(toxic == 1)
@@ -95,7 +100,7 @@ def labelled_windows(texts: DataFrame, markers: set[str], seed_rate: int) -> Dat
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         for text, toxic in rows:
-            words = WORD.findall((text or "").lower())
+            words = WORD.findall(lowered(text))
             for k in range(0, len(words), WINDOW):
                 window = words[k : k + WINDOW]
                 marked = [not markers.isdisjoint(word_features(word)) for word in window]
@@ -183,14 +188,10 @@ def tag_documents(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] = (
     def tag(rows: Iterator[tuple]) -> Iterator[tuple]:
         cached: dict[str, float] = {}
         for text, *kept in rows:
-            lowered = (text or "").lower()
-            odds = word_odds(WORD.findall(lowered), model, cached)
+            words = lowered(text)
+            odds = word_odds(WORD.findall(words), model, cached)
             evidence = math.log(max([1e-6, *odds]))
-            spans = []
-            if evidence > 0:
-                # Lower-casing can lengthen a text, so offsets come from the text itself.
-                places = list(WORD.finditer(text if len(text) == len(lowered) else lowered))
-                spans = [{"start": m.start(), "end": m.end()} for m, o in zip(places, odds, strict=False) if o > 1]
+            spans = [{"start": m.start(), "end": m.end()} for m, o in zip(WORD.finditer(words), odds, strict=True) if o > 1] if evidence > 0 else []
             yield *kept, 1 / (1 + math.exp(-max(-30.0, min(30.0, model.slope * evidence + model.offset)))), spans
 
     span = T.StructType().add("start", T.LongType()).add("end", T.LongType())
@@ -201,7 +202,8 @@ def tag_documents(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] = (
 def fit_toxicity(texts: DataFrame, *, most_features: int = 5000, most_windows: int = 40_000) -> ToxicityModel:
     """A model from ``texts`` (text, toxic 0 or 1).
 
-    ``most_features`` bounds the features, those most typical of toxic documents, and
+    ``most_features`` bounds the features, those most typical of toxic documents.  They are chosen among
+    20 times as many, the most typical before copies of documents are told apart.  And
     ``most_windows`` the word windows that the weights are fitted on.  Rows without a label are
     ignored.  Without toxic or without clean rows nothing can be learned, and every score is the
     share of toxic rows.
@@ -213,7 +215,7 @@ def fit_toxicity(texts: DataFrame, *, most_features: int = 5000, most_windows: i
         return ToxicityModel({}, -10.0, ((1.0, 1.0), (1.0, 1.0)), 0.0, math.log(share / (1 - share)))
     prior = toxic / (toxic + clean)
     typical = typical_features(feature_counts(texts), prior)
-    found = {row.feature for row in typical.select("feature").limit(20 * most_features).collect()}
+    found = {row.feature for row in typical.orderBy(F.desc("evidence"), "feature").limit(20 * most_features).collect()}
     typical = typical_features(context_counts(texts, found), prior)
     features = [row.feature for row in typical.orderBy(F.desc("evidence"), "feature").limit(most_features).collect()]
     # A beginning with more evidence stands for all words that start with it, new ones included.
