@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,7 +31,6 @@ from reelstate.sources.tables import read_table
 
 END = np.zeros(1, dtype=np.uint64)  # stands for the end of a text, and before its first word
 DISCOUNTED = 5  # counts above this lose half an occurrence each
-SEEN = [f"seen_{r}" for r in range(1, DISCOUNTED + 1)]
 OF_TEXT, OF_UNSEEN = range(2)
 LONG = T.LongType()
 
@@ -97,12 +97,22 @@ class BackoffModel(NamedTuple):
 
 
 def to_planes(numbers: np.ndarray) -> bytes:
-    """The lowest bytes of all ``numbers``, then the next ones: bytes that are mostly equal compress well side by side."""
-    return numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
+    """``numbers`` compressed: their lowest bytes, then the next ones, because bytes that are mostly equal compress well side by side."""
+    return zstandard.ZstdCompressor(level=1).compress(numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes())
 
 
 def from_planes(planes: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(planes), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def to_steps(numbers: np.ndarray) -> bytes:
+    """``numbers`` as ``to_planes`` of the steps between neighbours, which are small where they ascend."""
+    return to_planes(np.diff(numbers, prepend=numbers.dtype.type(0)))
+
+
+def from_steps(planes: bytes, kind: type) -> np.ndarray:
+    return np.cumsum(from_planes(planes, kind), dtype=kind)
 
 
 def chunks(rows: Iterator[tuple], chunk_tokens: int) -> Iterator[tuple[list, np.ndarray, np.ndarray, np.ndarray]]:
@@ -130,7 +140,7 @@ def chunks(rows: Iterator[tuple], chunk_tokens: int) -> Iterator[tuple[list, np.
 def different_pairs(first: np.ndarray, second: np.ndarray, model: BackoffModel) -> tuple[list[tuple], np.ndarray, np.ndarray]:
     """The pairs of a chunk's tokens by bucket, with the number of each token's pair and the uses of each pair.
 
-    Each bucket is (bucket, words, places of the pairs' second words there, places of the first).
+    Each bucket is (bucket, number of pairs, words, places of the pairs' second words there, places of the first).
     """
     words, codes = np.unique(np.concatenate([first, second]), return_inverse=True)
     pairs, pair, uses = np.unique(codes[len(first) :] * len(words) + codes[: len(first)], return_inverse=True, return_counts=True)
@@ -146,20 +156,21 @@ def different_pairs(first: np.ndarray, second: np.ndarray, model: BackoffModel)
         if start < end:
             chosen = order[start:end]
             own, places = np.unique(np.concatenate([seconds[chosen], firsts[chosen]]), return_inverse=True)
-            parts.append((k, to_planes(words[own]), *(to_planes(part.astype(np.uint32)) for part in np.split(places, 2))))
+            parts.append((k, end - start, to_steps(words[own]), *(to_steps(part.astype(np.uint32)) for part in np.split(places, 2))))
     return parts, number[pair], uses[order]
 
 
 def unpacked(words: bytes, seconds: bytes, firsts: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Second and first words of the pairs in one bucket of a chunk."""
-    known = from_planes(words, np.uint64)
-    return known[from_planes(seconds, np.uint32)], known[from_planes(firsts, np.uint32)]
+    known = from_steps(words, np.uint64)
+    return known[from_steps(seconds, np.uint32)], known[from_steps(firsts, np.uint32)]
 
 
 def pair_counts(texts: DataFrame, model: BackoffModel, chunk_tokens: int) -> DataFrame:
     """One row per bucket: the pairs of ``texts`` (text) in the order of their second words, and how often they occur.
 
     ``words`` are all words of the bucket, ``seconds`` and ``firsts`` the places of the pairs' words there.
+    ``kinds`` says how many pairs occur how often, up to a bound.
     """
     packed = T.StructType().add("bucket", T.IntegerType())
     for name in ("words", "seconds", "firsts", "counts"):
@@ -169,10 +180,12 @@ def pair_counts(texts: DataFrame, model: BackoffModel, chunk_tokens: int) -> Dat
         for _, first, second, _ in chunks(((None, text) for (text,) in rows), chunk_tokens):
             parts, _, uses = different_pairs(first, second, model)
             start = 0
-            for part in parts:
-                end = start + len(part[2]) // 4
-                yield *part, to_planes(uses[start:end].astype(np.uint32))
-                start = end
+            for bucket, size, *blobs in parts:
+                yield bucket, *blobs, to_planes(uses[start : start + size].astype(np.uint32))
+                start += size
+
+    kind = T.StructType().add("times", T.IntegerType()).add("pairs", LONG)
+    stored = T.StructType([*packed.fields, T.StructField("kinds", T.ArrayType(kind))])
 
     def merge(rows: pa.Table) -> pa.Table:
         columns = [rows[name].to_pylist() for name in packed.names[1:]]
@@ -182,10 +195,12 @@ def pair_counts(texts: DataFrame, model: BackoffModel, chunk_tokens: int) -> Dat
         pairs, pair = np.unique(codes[: len(second)] * len(words) + codes[len(second) :], return_inverse=True)
         total = np.bincount(pair, weights=counts).astype(np.int64)
         seconds, firsts = np.divmod(pairs, len(words))
-        blobs = (to_planes(words), *(to_planes(part.astype(np.uint32)) for part in (seconds, firsts)), to_planes(total))
-        return pa.Table.from_arrays([rows["bucket"].combine_chunks()[:1], *([blob] for blob in blobs)], schema=to_arrow_schema(packed))
+        blobs = (to_steps(words), *(to_steps(part.astype(np.uint32)) for part in (seconds, firsts)), to_planes(total))
+        kinds = np.bincount(np.minimum(total, DISCOUNTED + 2)).tolist()
+        columns = [rows["bucket"][0].as_py(), *blobs, [{"times": times, "pairs": n} for times, n in enumerate(kinds)]]
+        return pa.Table.from_arrays([pa.array([column], field.type) for column, field in zip(columns, to_arrow_schema(stored), strict=True)], schema=to_arrow_schema(stored))
 
-    return map_rows(texts.select("text"), deal, packed, chunk_rows=64).groupBy("bucket").applyInArrow(merge, packed)
+    return map_rows(texts.select("text"), deal, packed, chunk_rows=4).groupBy("bucket").applyInArrow(merge, stored)
 
 
 def second_counts(words: np.ndarray, seconds: np.ndarray, counts: np.ndarray, common: dict[int, int]) -> np.ndarray:
@@ -199,25 +214,21 @@ def second_counts(words: np.ndarray, seconds: np.ndarray, counts: np.ndarray, co
 
 
 def bucket_contexts(pairs: DataFrame, model: BackoffModel) -> DataFrame:
-    """word, by how many words it is followed in a bucket, by count, and their ``mass`` in the lower order."""
-    names = (*SEEN, "seen_next", "seen_more")
-    schema = T.StructType().add("word", LONG).add("mass", T.DoubleType())
-    for name in names:
-        schema = schema.add(name, LONG)
+    """word, the occurrences that discounts free after it in a bucket, and the ``mass`` of its followers there in the lower order."""
+    schema = T.StructType().add("word", LONG).add("free", T.DoubleType()).add("mass", T.DoubleType())
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words, seconds, firsts, counts in zip(*(batch[name].to_pylist() for name in ("words", "seconds", "firsts", "counts")), strict=True):
-                words, counts = from_planes(words, np.uint64), from_planes(counts, np.int64)
-                seconds, firsts = from_planes(seconds, np.uint32), from_planes(firsts, np.uint32)
+                words, counts = from_steps(words, np.uint64), from_planes(counts, np.int64)
+                seconds, firsts = from_steps(seconds, np.uint32), from_steps(firsts, np.uint32)
                 lower = worth(second_counts(words, seconds, counts, model.common), model.kept) / model.tokens
+                free = np.bincount(firsts, weights=counts - worth(counts, model.kept_pairs), minlength=len(words))
                 mass = np.bincount(firsts, weights=lower[seconds], minlength=len(words))
-                followers = [np.bincount(firsts[counts == r], minlength=len(words)) for r in range(1, DISCOUNTED + 2)]
-                followers.append(np.bincount(firsts[counts > DISCOUNTED], minlength=len(words)))
                 met = np.flatnonzero(np.bincount(firsts, minlength=len(words)))
-                yield pa.RecordBatch.from_arrays([pa.array(column[met]) for column in (words.view(np.int64), mass, *followers)], schema=to_arrow_schema(schema))
+                yield pa.RecordBatch.from_arrays([pa.array(column[met]) for column in (words.view(np.int64), free, mass)], schema=to_arrow_schema(schema))
 
-    return pairs.mapInArrow(add_up, schema)
+    return pairs.select("words", "seconds", "firsts", "counts").mapInArrow(add_up, schema)
 
 
 def fit_backoff(training: DataFrame, *, bucket_tokens: int = 3_000_000, chunk_tokens: int = 1_000_000) -> BackoffModel:
@@ -228,7 +239,7 @@ def fit_backoff(training: DataFrame, *, bucket_tokens: int = 3_000_000, chunk_to
     """
     spark = training.sparkSession
     folder = new_run_folder(spark, "backoff")
-    word_counts(training).write.parquet(f"{folder}/words")
+    word_counts(training).write.option("compression", "zstd").parquet(f"{folder}/words")
     counts = spark.read.parquet(f"{folder}/words")
     kinds = np.zeros(DISCOUNTED + 3)
     tokens = 0
@@ -242,19 +253,19 @@ def fit_backoff(training: DataFrame, *, bucket_tokens: int = 3_000_000, chunk_to
     model = BackoffModel(folder, tokens // bucket_tokens + 1, tokens, 0.1 * (kinds.sum() + 1), float(freed @ kinds) / tokens if tokens else 1.0, kept, kept, common)
 
     pair_counts(training, model, chunk_tokens).write.option("compression", "zstd").parquet(f"{folder}/pairs")
-    bucket_contexts(spark.read.parquet(f"{folder}/pairs"), model).groupBy("word").agg(*(F.sum(name).alias(name) for name in ("mass", *SEEN, "seen_next", "seen_more"))).write.parquet(f"{folder}/followers")
-    followers = spark.read.parquet(f"{folder}/followers")
-    found = followers.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in (*SEEN, "seen_next"))).first()
-    kept_pairs = kept_counts(np.array([0, *found, 0]))
-    free = sum((F.col(name) * float(r - kept_pairs[r]) for r, name in enumerate(SEEN, 1)), F.col("seen_more") * 0.5)
-    followers.select("word", F.log10(free / (1 - F.col("mass"))).alias("weight")).write.parquet(f"{folder}/contexts")
-    return model._replace(kept_pairs=kept_pairs)
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    kinds = pairs.select(F.inline("kinds")).groupBy("times").agg(F.sum("pairs").alias("pairs")).collect()
+    kept_pairs = kept_counts(np.bincount([row.times for row in kinds], weights=[row.pairs for row in kinds], minlength=DISCOUNTED + 3))
+    model = model._replace(kept_pairs=kept_pairs)
+    weight = F.log10(F.sum("free") / (1 - F.sum("mass")))
+    bucket_contexts(pairs, model).groupBy("word").agg(weight.alias("weight")).write.option("compression", "zstd").parquet(f"{folder}/contexts")
+    return model
 
 
 def dealt_texts(docs: DataFrame, model: BackoffModel, chunk_tokens: int) -> DataFrame:
     """One row per chunk of ``docs`` (doc_id, text): its ids, the pairs each text uses, and the chunk's pairs by bucket.
 
-    ``uses`` holds differences between neighbours of the sorted numbers ``text << 32 | pair``.
+    ``uses`` holds the sorted numbers ``text << 32 | pair``.
     """
     part = T.StructType().add("bucket", T.IntegerType())
     for name in ("words", "seconds", "firsts"):
@@ -264,7 +275,7 @@ def dealt_texts(docs: DataFrame, model: BackoffModel, chunk_tokens: int) -> Data
     def deal(rows: Iterator[tuple]) -> Iterator[tuple]:
         for ids, first, second, text in chunks(rows, chunk_tokens):
             parts, pair, _ = different_pairs(first, second, model)
-            yield uuid.uuid4().hex, ids, to_planes(np.diff(np.sort(text << 32 | pair), prepend=0)), parts
+            yield uuid.uuid4().hex, ids, to_steps(np.sort(text << 32 | pair)), [(bucket, *blobs) for bucket, _, *blobs in parts]
 
     return map_rows(docs.select("doc_id", "text"), deal, schema, chunk_rows=1)
 
@@ -279,8 +290,8 @@ def looked_up(dealt: DataFrame, model: BackoffModel) -> DataFrame:
     def look_up(asked: pa.Table, stored: pa.Table) -> pa.Table:
         keys, counts, words, word_counts = np.zeros(1, np.uint64), np.zeros(1, np.int64), END, np.zeros(1, np.int64)
         if stored.num_rows:
-            words, counts = from_planes(stored["words"][0].as_py(), np.uint64), from_planes(stored["counts"][0].as_py(), np.int64)
-            seconds, firsts = (from_planes(stored[name][0].as_py(), np.uint32) for name in ("seconds", "firsts"))
+            words, counts = from_steps(stored["words"][0].as_py(), np.uint64), from_planes(stored["counts"][0].as_py(), np.int64)
+            seconds, firsts = (from_steps(stored[name][0].as_py(), np.uint32) for name in ("seconds", "firsts"))
             word_counts = second_counts(words, seconds, counts, {})
             keys = words[seconds] * np.uint64(0x9E3779B97F4A7C15) + mix(words)[firsts]
             order = np.argsort(keys)
@@ -292,8 +303,8 @@ def looked_up(dealt: DataFrame, model: BackoffModel) -> DataFrame:
 
         answers = []
         for chunk, bucket, *blobs in zip(*(asked[name].to_pylist() for name in ("chunk", "bucket", "words", "seconds", "firsts")), strict=True):
-            own = from_planes(blobs[0], np.uint64)
-            seconds, firsts = (from_planes(blob, np.uint32) for blob in blobs[1:])
+            own = from_steps(blobs[0], np.uint64)
+            seconds, firsts = (from_steps(blob, np.uint32) for blob in blobs[1:])
             pair = found(own[seconds] * np.uint64(0x9E3779B97F4A7C15) + mix(own)[firsts], keys, counts)
             second = second_counts(own, np.zeros(0, np.int64), np.zeros(0), model.common)
             second = np.where(second > 0, second, found(own, words, word_counts))[seconds]
@@ -317,7 +328,7 @@ def text_sums(dealt: DataFrame, answers: DataFrame, model: BackoffModel) -> Data
 
     def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         ids = chunk["ids"].combine_chunks().flatten()
-        uses = np.cumsum(from_planes(chunk["uses"][0].as_py(), np.int64))
+        uses = from_steps(chunk["uses"][0].as_py(), np.int64)
         text, pair = uses >> 32, uses & 0xFFFFFFFF
         in_order = answers.sort_by("bucket")
         count, own = (np.concatenate([from_planes(part, np.int64) for part in in_order[name].to_pylist()]) for name in ("counts", "seconds"))
@@ -359,7 +370,7 @@ def score_texts(docs: DataFrame, model: BackoffModel, *, chunk_tokens: int = 1_0
     folder = new_run_folder(spark, "backoff-scores")
     dealt_texts(docs, model, chunk_tokens).write.option("compression", "zstd").parquet(f"{folder}/chunks")
     dealt = spark.read.parquet(f"{folder}/chunks")
-    text_sums(dealt, looked_up(dealt, model), model).write.parquet(f"{folder}/sums")
+    text_sums(dealt, looked_up(dealt, model), model).write.option("compression", "zstd").parquet(f"{folder}/sums")
     sums = spark.read.parquet(f"{folder}/sums")
     unseen = sums.where(F.col("role") == OF_UNSEEN).groupBy("doc_id", "word").agg(F.sum("tokens").alias("tokens"))
     weighted = unseen.join(spark.read.parquet(f"{model.folder}/contexts"), "word").select("doc_id", (F.col("tokens") * F.col("weight")).alias("score"))
