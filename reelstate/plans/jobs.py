@@ -6,31 +6,30 @@ keeps the accepted changes of every version; the downstream stages consume those
 versions in order and catch up on any they missed.  Outputs are written before
 the cursor advances, and every write of a version replaces that version only, so
 a stage that fails can simply be run again.
+
+Silver, the graph and the vectors store what each version changed and are folded into
+snapshots from time to time (``sources.versions``), so a small batch writes little.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from reelstate.operators.graph import (
-    EDGE_COLUMNS,
-    edge_rows,
-    graph_nodes,
-    upsert_edges,
-    upsert_nodes_strict,
-)
+from reelstate.operators.graph import EDGE_COLUMNS, EDGE_GROUP, edge_rows, graph_nodes, require_keys, stub_people
 from reelstate.operators.latest import latest_per_key
 from reelstate.operators.normalize import cast_table, crew_table, entity_table
 from reelstate.operators.payload import parse_payload
 from reelstate.operators.state import STATE_COLUMNS, apply_batch, empty_state
-from reelstate.operators.vectors import hashed_embedding, title_documents, upsert_vectors
+from reelstate.operators.vectors import hashed_embedding, title_documents
 from reelstate.sources.lake import Cursor, Lake
+from reelstate.sources.versions import VersionedTable
 from reelstate.specs import ENTITY_KEY, MOVIE, PERSON, TITLE_TYPES, TV_SERIES, EntitySpec
 from reelstate.streaming.ingest import TOPICS, IngestPaths, committed_batch, read_bronze
 
@@ -73,6 +72,9 @@ class Pipeline:
     The events are those that an ingest stored under ``landed``, taken in the order in which they
     landed, or a table of valid ``events``, taken in windows of publish time.  A table suits feeds
     that are complete up to each window's end; an event that is added to it later is not read.
+
+    ``encode`` turns the text of titles into vectors.  After ``compact_after`` versions a refresh folds
+    what all consumers have read.
     """
 
     spark: SparkSession
@@ -80,6 +82,8 @@ class Pipeline:
     events: DataFrame | None = None
     landed: IngestPaths | None = None
     topics: Sequence[str] = TOPICS
+    encode: Callable[[Column], Column] = hashed_embedding
+    compact_after: int = 50
     written: dict[str, dict[int, int]] = field(default_factory=dict)
 
     def __post_init__(self):
@@ -87,6 +91,10 @@ class Pipeline:
             raise ValueError("give either a table of events or the paths of an ingest")
         self.lake = Lake(self.spark, self.root)
         self._cursors: dict[str, Cursor | None] = {}
+        self.silver = VersionedTable(self.lake, "changes", ENTITY_KEY)
+        self.nodes = VersionedTable(self.lake, "graph_nodes", ("label", "node_id"))
+        self.edges = VersionedTable(self.lake, "graph_edges", EDGE_GROUP)
+        self.collection = VersionedTable(self.lake, "vectors", ("namespace", "id"))
 
     def _record(self, stage: str, version: int, rows: int) -> None:
         self.written.setdefault(stage, {})[version] = rows
@@ -107,16 +115,19 @@ class Pipeline:
         if ref is None:
             raise RuntimeError(f"{consumer}: nothing has been refined yet")
         done = self.cursor(consumer)
-        return list(range((done.version if done else 0) + 1, ref.version + 1))
+        last = done.version if done else 0
+        if last < self.silver.folded:
+            raise RuntimeError(f"{consumer}: the changes after version {last} are folded; start it from the whole state")
+        return list(range(last + 1, ref.version + 1))
 
     def changes(self, version: int) -> DataFrame:
         """Accepted rows of one refine version, in state layout."""
-        return self.lake.read_partition("changes", version).select(*STATE_COLUMNS)
+        return self.silver.changes(version - 1, version).select(*STATE_COLUMNS)
 
     def state(self) -> DataFrame | None:
         """The stored silver state, or None before the first run."""
         ref = self.cursor("refine")
-        return self.lake.read_snapshot("silver", ref.version) if ref else None
+        return self.silver.read(ref.version).select(*STATE_COLUMNS) if ref else None
 
     # refine ------------------------------------------------------------------------------------
     def _published_events(self, cur: Cursor | None, upper: str | None) -> tuple[DataFrame, Cursor] | None:
@@ -163,31 +174,45 @@ class Pipeline:
         found = self._landed_events(cur) if self.landed is not None else self._published_events(cur, upper)
         if found is None:
             return None
-        window, after = found
+        return self.apply(*found)
+
+    def apply(self, events: DataFrame, after: Cursor | None = None) -> int:
+        """Merge the latest of ``events`` into the state as the next version, and return it.
+
+        ``after`` is the cursor to leave behind; without one, what refine reads next stays as it was.
+        """
+        if after is None:
+            cur = self.cursor("refine")
+            after = replace(cur, version=cur.version + 1) if cur else Cursor(1)
         version = after.version
-        state = self.state()
-        result = apply_batch(state, latest_per_key(window), version)
+        result = apply_batch(self.state(), latest_per_key(events), version)
         accepted_rows = Observation(f"refine-accepted-{version}")
-        winners = result.winners.drop("batch_version").observe(accepted_rows, F.count(F.lit(1)).alias("rows"))
-        # Changes first, state second, cursor last: a retry still finds the old state.
-        self.lake.write_partition(winners, "changes", version)
-        accepted = self.changes(version)
-        keys = list(ENTITY_KEY)
-        if state is None:
-            new_state = accepted
-        else:
-            new_state = state.join(accepted.select(*keys), keys, "left_anti").select(*STATE_COLUMNS).unionByName(accepted)
-        self.lake.write_snapshot(new_state, "silver", version)
+        self.silver.write(result.winners.observe(accepted_rows, F.count(F.lit(1)).alias("rows")), version)
         self._record("refine", version, accepted_rows.get["rows"])
         self._advance("refine", after)
         return version
 
+    def compact(self) -> list[str]:
+        """Fold the versions that every consumer has read into snapshots, and remove them.
+
+        Only folders written through this object are removed; the names of older ones are returned.
+        """
+        cursors = self.lake.cursors()
+        tables = {"graph": (self.nodes, self.edges), "vectors": (self.collection,)}
+        snapshots = {t.snapshot_name for t in (self.silver, self.nodes, self.edges, self.collection)}
+        readers = [version for name, version in cursors.items() if name not in snapshots]
+        left = self.silver.compact(min(readers)) if readers else []
+        for stage, stored in tables.items():
+            for table in stored:
+                left += table.compact(cursors.get(stage, 0))
+        return left
+
     # relational tables -------------------------------------------------------------------------
     def normalize(self) -> list[int]:
         """Append every pending version's accepted entities to the seven tables.
 
         The batch is read once and each entity type's payload parsed once for its
-        tables; row counts are metrics of the writes themselves.
+        tables, which are written side by side; row counts are metrics of the writes.
         """
         schemas = relational_schemas(self.spark)
         if self.cursor("normalize") is None:
@@ -196,15 +221,19 @@ class Pipeline:
         done = []
         for version in self._pending("normalize"):
             batch = self.changes(version).persist()
-            total = 0
-            for spec in RELATIONAL_SPECS:
-                typed = parse_payload(batch.where(F.col("data_type") == spec.data_type), spec).persist()
-                for name, df in relational_outputs(typed, spec).items():
-                    rows = Observation(f"normalize-{name}-{version}")
-                    self.lake.write_partition(df.drop("batch_version").observe(rows, F.count(F.lit(1)).alias("n")), name, version)
-                    total += rows.get["n"]
-                typed.unpersist()
-            batch.unpersist()
+            typed = [parse_payload(batch.where(F.col("data_type") == spec.data_type), spec).persist() for spec in RELATIONAL_SPECS]
+            outputs = [item for rows, spec in zip(typed, RELATIONAL_SPECS, strict=True) for item in relational_outputs(rows, spec).items()]
+
+            def append(output: tuple[str, DataFrame]) -> int:
+                name, df = output
+                rows = Observation(f"normalize-{name}-{version}")
+                self.lake.write_partition(df.drop("batch_version").observe(rows, F.count(F.lit(1)).alias("n")), name, version)
+                return rows.get["n"]
+
+            with ThreadPoolExecutor(len(outputs)) as pool:
+                total = sum(pool.map(append, outputs))
+            for rows in (*typed, batch):
+                rows.unpersist()
             self._record("normalize", version, total)
             self._advance("normalize", Cursor(version))
             done.append(version)
@@ -228,38 +257,25 @@ class Pipeline:
         """
         done = []
         for version in self._pending("graph"):
-            prev = self.cursor("graph")
-            if prev is None:
-                nodes = self.spark.createDataFrame([], NODE_DDL)
-                edges = None
-            else:
-                nodes = self.lake.read_snapshot("graph_nodes", prev.version)
-                edges = self.lake.read_snapshot("graph_edges", prev.version)
             batch = self.changes(version)
             new_edges = edge_rows(batch).persist()
-            entity = graph_nodes(batch).withColumn("is_stub", F.lit(False))
-            nodes = upsert_nodes_strict(nodes, entity)
-            people = nodes.where(F.col("label") == "Person").select(F.col("node_id").alias("person_id"))
-            stubs = (
-                new_edges.where(~F.col("is_deleted"))
-                .select("person_id")
-                .distinct()
-                .join(people, "person_id", "left_anti")
-                .select(
-                    F.lit("Person").alias("label"),
-                    F.col("person_id").alias("node_id"),
-                    F.lit(None).cast("string").alias("name"),
-                    F.lit(None).cast("double").alias("popularity"),
-                    F.lit(version).cast("bigint").alias("batch_version"),
-                    F.lit(True).alias("is_stub"),
-                )
+            entity = require_keys(graph_nodes(batch)).dropDuplicates(["label", "node_id"]).withColumn("is_stub", F.lit(False))
+            known = entity.select("label", "node_id")
+            if version > 1:
+                known = known.unionByName(self.nodes.read(version - 1).select("label", "node_id"))
+            stubs = stub_people(new_edges, known).select(
+                F.lit("Person").alias("label"),
+                F.col("person_id").alias("node_id"),
+                F.lit(None).cast("string").alias("name"),
+                F.lit(None).cast("double").alias("popularity"),
+                F.lit(version).cast("bigint").alias("batch_version"),
+                F.lit(True).alias("is_stub"),
             )
-            self.lake.write_snapshot(nodes.unionByName(stubs), "graph_nodes", version)
-            if edges is None:
-                edges = self.spark.createDataFrame([], new_edges.select(*EDGE_COLUMNS).schema)
-            self.lake.write_snapshot(upsert_edges(edges, new_edges), "graph_edges", version)
+            self.nodes.write(entity.unionByName(stubs), version)
+            edges = Observation(f"graph-edges-{version}")
+            self.edges.write(new_edges.select(*EDGE_COLUMNS).observe(edges, F.count(F.lit(1)).alias("n")), version)
             self._record("graph_nodes", version, batch.where(F.col("data_type").isin(*NODE_TYPES)).count())
-            self._record("graph_edges", version, new_edges.count())
+            self._record("graph_edges", version, edges.get["n"])
             new_edges.unpersist()
             self._advance("graph", Cursor(version))
             done.append(version)
@@ -267,31 +283,43 @@ class Pipeline:
 
     def graph_tables(self) -> tuple[DataFrame, DataFrame]:
         cur = self.cursor("graph")
-        return self.lake.read_snapshot("graph_nodes", cur.version), self.lake.read_snapshot("graph_edges", cur.version)
+        return self.nodes.read(cur.version), self.edges.read(cur.version)
 
     # vectors -----------------------------------------------------------------------------------
     def vectors(self, full_refresh: bool = False) -> list[int]:
         """Embed titles whose text changed in each pending version and upsert them by (namespace, id)."""
         done = []
         for version in self._pending("vectors"):
-            prev = self.cursor("vectors")
-            batch = self.changes(version).where(F.col("data_type").isin(*TITLE_TYPES))
+            batch = self.changes(version)
             if not full_refresh:
                 batch = batch.where(F.col("content_changed"))
-            fresh = title_documents(batch).select(
-                "namespace", "id", F.lit(version).cast("bigint").alias("embedded_version"), "document",
-                hashed_embedding(F.col("document")).alias("values"),
-            )
-            collection = fresh if prev is None else upsert_vectors(self.lake.read_snapshot("vectors", prev.version), fresh)
-            self.lake.write_snapshot(collection.select(*VECTOR_COLUMNS), "vectors", version)
-            stored = self.lake.read_snapshot("vectors", version)
-            self._record("vectors", version, stored.where(F.col("embedded_version") == version).count())
+            rows = Observation(f"vectors-{version}")
+            self.collection.write(self._embedded(batch).observe(rows, F.count(F.lit(1)).alias("n")), version)
+            self._record("vectors", version, rows.get["n"])
             self._advance("vectors", Cursor(version))
             done.append(version)
         return done
 
+    def _embedded(self, titles: DataFrame) -> DataFrame:
+        docs = title_documents(titles.where(F.col("data_type").isin(*TITLE_TYPES)))
+        return docs.select("namespace", "id", "document", self.encode(F.col("document")).alias("values"))
+
+    def switch_encoder(self, encode: Callable[[Column], Column]) -> None:
+        """Embed the text of every current title with ``encode``, which later runs use too.
+
+        Readers see the old collection until the new one is complete.
+        """
+        cur = self.cursor("vectors")
+        if cur is None:
+            raise RuntimeError("vectors: nothing has been embedded yet")
+        self.encode = encode
+        fresh = self._embedded(self.silver.read(cur.version))
+        self.collection.replace(fresh.withColumn("batch_version", F.lit(cur.version).cast("bigint")), cur.version)
+
     def vector_table(self) -> DataFrame:
-        return self.lake.read_snapshot("vectors", self.cursor("vectors").version)
+        """The collection, with the version that embedded each text."""
+        stored = self.collection.read(self.cursor("vectors").version)
+        return stored.withColumnRenamed("batch_version", "embedded_version").select(*VECTOR_COLUMNS)
 
     # the whole chain ---------------------------------------------------------------------------
     def refresh(self, upper: str | None = None) -> int | None:
@@ -304,4 +332,6 @@ class Pipeline:
         self.normalize()
         self.graph()
         self.vectors()
+        if self.cursor("refine").version - self.silver.folded >= self.compact_after:
+            self.compact()
         return version

@@ -19,6 +19,7 @@ from reelstate.plans.refine import REFINE_COLUMNS
 from reelstate.plans.runs import SECOND_RUN_START, feed_runs
 from reelstate.sources.lake import Lake
 from reelstate.sources.tables import feed_messages
+from reelstate.sources.versions import VersionedTable
 from reelstate.specs import ENTITY_KEY, TITLE_TYPES
 
 # Run starts of the three-run catch-up report: versions 2 and 3 begin here.
@@ -111,9 +112,10 @@ def accepted_changes_since(lake: Lake, cursor_version: int) -> DataFrame:
 
     Change flags are OR-ed, touched people (added or removed, cast and crew
     separately) are united and sorted, and ``last_version`` is the newest version.
-    Older partitions are pruned by the version filter.
+    Older partitions are pruned by the version filter.  A cursor from before the
+    snapshot is refused, as its changes are no longer kept one by one.
     """
-    changes = lake.read_partitioned("changes").where(F.col("batch_version") > cursor_version)
+    changes = VersionedTable(lake, "changes", ENTITY_KEY).changes(cursor_version, lake.cursor("refine").version)
     titles = changes.where(F.col("data_type").isin(*TITLE_TYPES))
     touched = titles.select(
         *ENTITY_KEY,

@@ -1,20 +1,21 @@
 """Plain-parquet storage for the jobs: snapshots, version partitions and consumer cursors.
 
-* A **snapshot** table (silver state, graph, vectors) is written to a new folder per
-  version, ``<root>/<name>/v=<version>``, so a run never overwrites what it reads.
+* A **snapshot** is written to a new folder per version, ``<root>/<name>/v=<version>``,
+  so a run never overwrites what it reads.
 * A **partitioned** table (accepted changes, relational tables) holds one
   ``batch_version=<n>`` partition per run; rewriting a version replaces only that
   partition, so a retried run stores its rows once.
 * A **cursor** is an append-only log per consumer; the newest entry is the last
   version the consumer completed.  Appending the entry is the commit of a run.
 
-One writer per table is assumed.  Deployments with a row-level table format would
-replace snapshots by ``MERGE``; the jobs only depend on the methods below.
+State tables (silver, graph, vectors) combine the first two, see ``sources.versions``.
+One writer per table is assumed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -54,13 +55,16 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._own: set[str] = set()  # folders that this object wrote
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
     # snapshots -----------------------------------------------------------
     def write_snapshot(self, df: DataFrame, name: str, version: int) -> None:
-        df.write.mode("overwrite").parquet(self.path(name, f"v={version}"))
+        path = self.path(name, f"v={version}")
+        df.write.mode("overwrite").parquet(path)
+        self._own.add(path)
 
     def read_snapshot(self, name: str, version: int) -> DataFrame:
         return self.spark.read.parquet(self.path(name, f"v={version}"))
@@ -73,7 +77,18 @@ class Lake:
         touched and no staging of the whole table is needed.
         """
         out = df.drop("batch_version") if "batch_version" in df.columns else df
-        out.write.mode("overwrite").parquet(self.path(name, f"batch_version={version}"))
+        path = self.path(name, f"batch_version={version}")
+        out.write.mode("overwrite").parquet(path)
+        self._own.add(path)
+
+    def discard(self, paths: Sequence[str]) -> list[str]:
+        """Delete those of ``paths`` that this object wrote; returns the others, for the storage's own clean-up rules."""
+        for path in self._own.intersection(paths):
+            folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        left = [path for path in paths if path not in self._own]
+        self._own.difference_update(paths)
+        return left
 
     def read_partitioned(self, name: str, schema=None) -> DataFrame:
         """All versions of a partitioned table; ``batch_version`` is always ``bigint``."""
@@ -117,6 +132,16 @@ class Lake:
             return None
         return Cursor(**last[0].asDict())
 
+    def cursors(self) -> dict[str, int]:
+        """The last completed version of every consumer that has a cursor."""
+        try:
+            log = self.spark.read.schema(CURSOR_DDL).option("recursiveFileLookup", "true").json(self.path("_cursors"))
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
+            return {}
+        return {row.consumer: row.version for row in log.groupBy("consumer").agg(F.max("version").alias("version")).collect()}
+
     def advance(self, consumer: str, cursor: Cursor) -> None:
         """Record that ``consumer`` completed a version; call only after its outputs are written."""
         row = [(consumer, cursor.version, cursor.bound, cursor.landed, dt.datetime.now(dt.timezone.utc))]

@@ -2,9 +2,9 @@
 
 The state lives in a table, not in streaming state, and no watermark is applied,
 so an event of any age is still compared with the stored one: it replaces it only
-when strictly later.  Each micro-batch becomes one state version; the version
-number is the batch id plus one and is committed in the consumer's cursor after
-the state is written, so a replayed batch is recognised and skipped.
+when strictly later.  Each micro-batch appends what it changed as one version; the
+version number is the batch id plus one and is committed in the consumer's cursor
+after the rows are written, so a replayed batch is recognised and skipped.
 """
 
 from __future__ import annotations
@@ -16,29 +16,25 @@ from reelstate.operators.envelope import valid_events
 from reelstate.operators.latest import latest_per_key
 from reelstate.operators.state import STATE_COLUMNS, apply_batch
 from reelstate.sources.lake import Cursor, Lake
+from reelstate.sources.versions import VersionedTable
 from reelstate.specs import ENTITY_KEY
 from reelstate.streaming.ingest import FreshCheckpointOverData, _checkpoint_used
 
 CONSUMER = "stream_refine"
 
 
-def merge_micro_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
+def merge_micro_batch(lake: Lake, batch: DataFrame, batch_id: int, compact_after: int = 100) -> None:
     """Apply one micro-batch of raw messages to the stored state (idempotent per batch id)."""
     version = batch_id + 1
     cur = lake.cursor(CONSUMER)
     if cur is not None and cur.version >= version:
         return
-    state = lake.read_snapshot("state", cur.version) if cur else None
-    result = apply_batch(state, latest_per_key(valid_events(batch)), version)
-    keys = list(ENTITY_KEY)
-    lake.write_partition(result.winners.drop("batch_version"), "changes", version)
-    accepted = lake.read_partition("changes", version).select(*STATE_COLUMNS)
-    if state is None:
-        new_state = accepted
-    else:
-        new_state = state.join(accepted.select(*keys), keys, "left_anti").select(*STATE_COLUMNS).unionByName(accepted)
-    lake.write_snapshot(new_state, "state", version)
+    table = VersionedTable(lake, "changes", ENTITY_KEY)
+    state = table.read(cur.version).select(*STATE_COLUMNS) if cur else None
+    table.write(apply_batch(state, latest_per_key(valid_events(batch)), version).winners, version)
     lake.advance(CONSUMER, Cursor(version))
+    if version - table.folded >= compact_after:
+        table.compact(version)
 
 
 def run_converge(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str) -> Lake:
@@ -58,4 +54,4 @@ def run_converge(spark: SparkSession, stream: DataFrame, root: str, checkpoint:
 
 def current_state(lake: Lake) -> DataFrame:
     cur = lake.cursor(CONSUMER)
-    return lake.read_snapshot("state", cur.version)
+    return VersionedTable(lake, "changes", ENTITY_KEY).read(cur.version).select(*STATE_COLUMNS)
