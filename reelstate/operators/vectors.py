@@ -10,6 +10,7 @@ lexical, not semantic; a pretrained encoder plugs in through ``encoder_factory``
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -76,21 +77,42 @@ def hashed_embedding(text: Column, dim: int = VECTOR_DIM) -> Column:
     return encode(token_hashes(text))
 
 
+_loaded: dict[str, Callable[[list[str]], np.ndarray]] = {}
+
+
+def worker_encoder(key: str, factory: Callable[[], Callable[[list[str]], np.ndarray]]) -> Callable[[list[str]], np.ndarray]:
+    """The encoder of this Python worker, loaded at its first use; another ``key`` takes its place."""
+    if key not in _loaded:
+        _loaded.clear()
+        _loaded[key] = factory()
+    return _loaded[key]
+
+
 def encoder_embedding(text: Column, encoder_factory: Callable[[], Callable[[list[str]], np.ndarray]], batch_size: int = 64) -> Column:
-    """Vectors from a caller-supplied encoder, created once per task and fed ``batch_size`` texts at a time."""
+    """Vectors from a caller-supplied encoder, loaded once per worker and fed at most ``batch_size`` texts at a time."""
+    key = uuid.uuid4().hex
 
     @F.pandas_udf(T.ArrayType(T.FloatType()))
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = encoder_factory()
         for texts in batches:
+            model = worker_encoder(key, encoder_factory)
             values = texts.fillna("").tolist()
-            parts = [np.asarray(model(values[i : i + batch_size]), dtype=np.float32) for i in range(0, len(values), batch_size)]
-            vecs = np.concatenate(parts) if parts else np.zeros((0, 0), np.float32)
-            yield pd.Series(list(vecs))
+            vectors = [vector for i in range(0, len(values), batch_size) for vector in np.asarray(model(values[i : i + batch_size]), dtype=np.float32)]
+            yield pd.Series(vectors, dtype=object)
 
     return encode(text)
 
 
+def byte_counts_encoder(dim: int = 64) -> Callable[[list[str]], np.ndarray]:
+    """An encoder without a model: how often each byte value occurs, modulo ``dim``, as a vector of length 1 (0 for empty text)."""
+
+    def encode(texts: list[str]) -> np.ndarray:
+        counts = np.array([np.bincount(np.frombuffer(text.encode(), np.uint8) % dim, minlength=dim) for text in texts], dtype=float)
+        return counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1)
+
+    return encode
+
+
 def vector_records(docs: DataFrame, values: Column | None = None) -> DataFrame:
     """Collection records from ``namespace, id, document``: vector, metadata '{}', no sparse part."""
     vec = values if values is not None else hashed_embedding(F.col("document"))

@@ -89,6 +89,14 @@ def graph_sync_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph_summary(nodes, edges)
 
 
+def stored_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credit edges after syncing both refine runs, live and deleted; people without a record have stub nodes."""
+    pipe = feed_pipeline(spark, tables_dir, "edges")
+    run_in_order(pipe, (SECOND_RUN_START,), ("graph",))
+    _, edges = pipe.graph_tables()
+    return edges.select("edge_type", "title_label", "title_id", "person_id", "role", "is_deleted").distinct()
+
+
 def vector_sync_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The vector collection after syncing both refine runs, with the version that embedded each."""
     pipe = feed_pipeline(spark, tables_dir, "vectors")
