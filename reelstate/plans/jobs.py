@@ -109,6 +109,10 @@ class Pipeline:
         self.lake.advance(consumer, cursor)
         self._cursors[consumer] = cursor
 
+    def complete(self, consumer: str, version: int) -> None:
+        """Note that ``consumer`` needs nothing more of the versions up to ``version``."""
+        self._advance(consumer, Cursor(version))
+
     def _pending(self, consumer: str) -> list[int]:
         """Refined versions the consumer has not completed yet, oldest first."""
         ref = self.cursor("refine")

@@ -1,4 +1,4 @@
-"""Upkeep of the stored catalogue: fold old versions, replay repaired messages, change the text encoder."""
+"""Upkeep of the stored catalogue: fold old versions, replay repaired messages, change the text encoder, mend stores that missed updates."""
 
 from __future__ import annotations
 
@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from reelstate.config import new_run_folder
 from reelstate.operators.envelope import MESSAGE_KEY, checked_messages, distinct_messages
+from reelstate.operators.graph import EDGE_COLUMNS, EDGE_GROUP, edge_rows, graph_nodes
 from reelstate.operators.repair import repair_envelopes
-from reelstate.operators.vectors import byte_counts_encoder, encoder_embedding
+from reelstate.operators.vectors import byte_counts_encoder, encoder_embedding, title_documents
 from reelstate.plans.jobs import Pipeline
 from reelstate.plans.pipeline import CATCH_UP_STARTS, feed_pipeline, run_in_order
 from reelstate.plans.runs import SECOND_RUN_START
 from reelstate.sources.lake import Cursor, Lake
 from reelstate.sources.tables import feed_messages
 from reelstate.sources.versions import VersionedTable
+from reelstate.specs import PRESETS
 
 EVENT_FIELDS = (*MESSAGE_KEY, "publish_time", "data_type", "data_label", "event_time", "id_of_data_type", "raw_df")
 
@@ -90,3 +92,86 @@ def replayed_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     replay_dead_letters(pipe, 2)
     outcome = F.coalesce("outcome", F.lit("unrepaired")).alias("outcome")
     return letters.read(2).select(*MESSAGE_KEY, "data_type", "id_of_data_type", "event_time", outcome)
+
+
+def credit_rows(state: DataFrame) -> DataFrame:
+    """The live edges that ``state`` calls for: those of every person on every title."""
+    everyone = {f"{of_list}_added": F.transform(f"{of_list}_elements", lambda entry: entry["person_id"]) for of_list in ("casts", "crews")}
+    return edge_rows(state.withColumns(everyone)).where("not is_deleted")
+
+
+def vector_faults(pipe: Pipeline) -> DataFrame:
+    """Titles (namespace, id) without a vector, or with one of another text than their current ``document``."""
+    held = pipe.vector_table().select("namespace", "id", F.col("document").alias("embedded"), F.lit(True).alias("held"))
+    compared = title_documents(pipe.state()).join(held, ["namespace", "id"], "left")
+    fault = F.when(F.col("held").isNull(), "missing").when(~F.col("document").eqNullSafe(F.col("embedded")), "outdated")
+    return compared.withColumn("fault", fault).where("fault is not null").select("namespace", "id", "document", "fault")
+
+
+def edge_faults(pipe: Pipeline) -> DataFrame:
+    """Credits without a live edge, and live edges without a credit, by person and role."""
+    sides = []
+    for name, rows in (("credits", credit_rows(pipe.state())), ("edges", pipe.graph_tables()[1].where("not is_deleted"))):
+        sides.append(rows.where("person_id is not null").select(*EDGE_GROUP, "role", F.lit(name).alias("side")))
+    found = sides[0].unionByName(sides[1]).groupBy(*EDGE_GROUP, "role").agg(F.collect_set("side").alias("sides")).where(F.size("sides") == 1)
+    return found.select(*EDGE_GROUP, "role", F.when(F.col("sides")[0] == "credits", "missing").otherwise("surplus").alias("fault"))
+
+
+def store_faults(pipe: Pipeline) -> DataFrame:
+    """One row per vector or edge that differs from the catalogue's current state."""
+    types = F.create_map(*(F.lit(text) for spec in PRESETS.values() for text in (spec.node_label, spec.data_type)))
+    of_vectors = vector_faults(pipe).select(
+        F.lit("vector").alias("store"), F.col("namespace").alias("data_type"), F.col("id").cast("bigint").alias("id_of_data_type"), "fault"
+    )
+    of_edges = edge_faults(pipe).select(
+        F.lit("graph").alias("store"), types[F.col("title_label")].alias("data_type"), F.col("title_id").alias("id_of_data_type"), "edge_type", "person_id", "role", "fault"
+    )
+    rows = of_edges.unionByName(of_vectors, allowMissingColumns=True)
+    return rows.select("store", "data_type", "id_of_data_type", "edge_type", "person_id", "role", "fault")
+
+
+def mend_stores(pipe: Pipeline) -> DataFrame:
+    """Bring graph and vectors in line with the current state, and return what differed before.
+
+    Only what differs is written, as a version in which silver itself changes nothing.  Nodes come
+    before edges; of a person who has left a title one deleted edge remains.
+    """
+    folder = new_run_folder(pipe.spark, "store-faults")
+    for name, rows in (("all", store_faults(pipe)), ("edges", edge_faults(pipe)), ("vectors", vector_faults(pipe))):
+        rows.write.parquet(f"{folder}/{name}")
+    faults, of_edges, of_vectors = (pipe.spark.read.parquet(f"{folder}/{name}") for name in ("all", "edges", "vectors"))
+    if faults.isEmpty():
+        return faults
+    state, (nodes, _) = pipe.state(), pipe.graph_tables()
+    version = pipe.apply(state.limit(0))
+    key = ["label", "node_id"]
+    wanted = graph_nodes(state).withColumn("is_stub", F.lit(False))
+    fresh = wanted.join(nodes.select(*key, "name", "popularity", "is_stub", F.lit(True).alias("held")), [*key], "left").where(
+        F.col("held").isNull() | ~F.struct(wanted["name"], wanted["popularity"], wanted["is_stub"]).eqNullSafe(F.struct(nodes["name"], nodes["popularity"], nodes["is_stub"]))
+    )
+    fresh = fresh.select(*key, wanted["name"], wanted["popularity"], wanted["batch_version"], wanted["is_stub"])
+    groups = of_edges.select(*EDGE_GROUP).distinct()
+    live = credit_rows(state).join(groups, list(EDGE_GROUP), "left_semi").select(*EDGE_COLUMNS)
+    gone = groups.join(live.select(*EDGE_GROUP), list(EDGE_GROUP), "left_anti").withColumn("is_deleted", F.lit(True))
+    known = nodes.select(*key).unionByName(wanted.select(*key))
+    people = live.select(F.lit("Person").alias("label"), F.col("person_id").alias("node_id")).distinct()
+    stubs = people.join(known, key, "left_anti").withColumn("is_stub", F.lit(True))
+    pipe.nodes.write(fresh.unionByName(stubs, allowMissingColumns=True), version)
+    pipe.edges.write(live.unionByName(gone, allowMissingColumns=True), version)
+    pipe.collection.write(of_vectors.select("namespace", "id", "document", pipe.encode(F.col("document")).alias("values")), version)
+    for stage in ("graph", "vectors"):
+        pipe.complete(stage, version)
+    return faults
+
+
+def mended_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What graph and vectors lacked after they missed the second of three refine runs."""
+    pipe = feed_pipeline(spark, tables_dir, "mend")
+    for upper in (*CATCH_UP_STARTS, None):
+        version = pipe.refine(upper)
+        for stage in ("graph", "vectors"):
+            if version == 2:
+                pipe.complete(stage, version)
+            else:
+                getattr(pipe, stage)()
+    return mend_stores(pipe)

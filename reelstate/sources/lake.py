@@ -60,6 +60,15 @@ class Lake:
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
+    def _storage(self, path: str) -> tuple:
+        """The file system that holds ``path``, and ``path`` as it knows it."""
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+    def _is_there(self, path: str) -> bool:
+        storage, folder = self._storage(path)
+        return storage.exists(folder)
+
     # snapshots -----------------------------------------------------------
     def write_snapshot(self, df: DataFrame, name: str, version: int) -> None:
         path = self.path(name, f"v={version}")
@@ -84,8 +93,8 @@ class Lake:
     def discard(self, paths: Sequence[str]) -> list[str]:
         """Delete those of ``paths`` that this object wrote; returns the others, for the storage's own clean-up rules."""
         for path in self._own.intersection(paths):
-            folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+            storage, folder = self._storage(path)
+            storage.delete(folder, True)
         left = [path for path in paths if path not in self._own]
         self._own.difference_update(paths)
         return left
@@ -104,13 +113,7 @@ class Lake:
 
     def exists(self, name: str) -> bool:
         """Whether the table folder was created (it may hold no rows yet)."""
-        try:
-            self.spark.read.format("binaryFile").load(self.path(name)).schema
-            return True
-        except AnalysisException as error:
-            if not is_missing_path(error):
-                raise
-            return False
+        return self._is_there(self.path(name))
 
     def ensure_partitioned(self, name: str, schema) -> None:
         """Create an empty partitioned table if it does not exist yet (read it back with ``schema``)."""
@@ -121,12 +124,10 @@ class Lake:
     # cursors -------------------------------------------------------------
     def cursor(self, consumer: str) -> Cursor | None:
         """The consumer's last completed version, or None before its first run."""
-        try:
-            log = self.spark.read.schema(CURSOR_DDL).json(self.path("_cursors", consumer))
-        except AnalysisException as error:
-            if not is_missing_path(error):
-                raise
+        path = self.path("_cursors", consumer)
+        if not self._is_there(path):
             return None
+        log = self.spark.read.schema(CURSOR_DDL).json(path)
         last = log.orderBy(F.col("version").desc()).select("version", "bound", "landed").take(1)
         if not last:
             return None
@@ -134,12 +135,9 @@ class Lake:
 
     def cursors(self) -> dict[str, int]:
         """The last completed version of every consumer that has a cursor."""
-        try:
-            log = self.spark.read.schema(CURSOR_DDL).option("recursiveFileLookup", "true").json(self.path("_cursors"))
-        except AnalysisException as error:
-            if not is_missing_path(error):
-                raise
+        if not self._is_there(self.path("_cursors")):
             return {}
+        log = self.spark.read.schema(CURSOR_DDL).option("recursiveFileLookup", "true").json(self.path("_cursors"))
         return {row.consumer: row.version for row in log.groupBy("consumer").agg(F.max("version").alias("version")).collect()}
 
     def advance(self, consumer: str, cursor: Cursor) -> None:
