@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstate.functions.json import exact_json_sql
 from reelstate.specs import CREDITS_DDL, PRESETS, TITLE_SPECS, EntitySpec
 
 # Edge type per credit list and the entry field that names the role on the edge.
@@ -52,7 +53,7 @@ def graph_nodes(rows: DataFrame, specs: Sequence[EntitySpec] = tuple(PRESETS.val
             detail.append(f"{s.name_field}:string")
         fields.append(f"{s.id_field} bigint, {s.detail_field} struct<{','.join(detail)}>")
     schema = ", ".join(fields)
-    parsed = rows.where(F.col("data_type").isin(*types)).withColumn("_p", F.from_json("raw_df", schema))
+    parsed = rows.where(F.col("data_type").isin(*types)).withColumn("_p", F.expr(exact_json_sql("raw_df", schema)))
     name = popularity = payload_id = None
     for s in specs:
         cond = F.col("data_type") == s.data_type
@@ -118,7 +119,7 @@ def credit_edges(winners: DataFrame, list_name: str, specs: Sequence[EntitySpec]
     arr = "casts_info" if list_name == "cast" else "crews_info"
     props = EDGE_PROPERTIES[list_name]
     titles = winners.where(F.col("data_type").isin(*[s.data_type for s in specs]))
-    parsed = titles.withColumn("_c", F.from_json("raw_df", CREDITS_DDL))
+    parsed = titles.withColumn("_c", F.expr(exact_json_sql("raw_df", CREDITS_DDL)))
     entries = F.coalesce(F.col("_c")[arr], F.array())
     touched = F.array_distinct(
         F.filter(F.concat(F.col(f"{prefix}_added"), F.col(f"{prefix}_removed")), lambda p: p.isNotNull())

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelstate.functions.json import exact_json_sql
 from reelstate.operators.changes import content_columns, tracking_schema
 from reelstate.specs import TITLE_TYPES
 
@@ -135,7 +136,7 @@ def upsert_vectors(stored: DataFrame, incoming: DataFrame, keys: tuple[str, ...]
 def title_documents(rows: DataFrame) -> DataFrame:
     """``namespace, id, document`` for every title row; the document joins overview and tagline."""
     titles = rows.where(F.col("data_type").isin(*TITLE_TYPES))
-    parsed = titles.withColumn("_t", F.from_json("raw_df", tracking_schema()))
+    parsed = titles.withColumn("_t", F.expr(exact_json_sql("raw_df", tracking_schema())))
     overview, tagline = content_columns(F.col("_t"))
     return parsed.select(
         F.col("data_type").alias("namespace"),

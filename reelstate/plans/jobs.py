@@ -22,6 +22,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from reelstate.operators.envelope import valid_events
 from reelstate.operators.graph import EDGE_COLUMNS, EDGE_GROUP, edge_rows, graph_nodes, require_keys, stub_people
 from reelstate.operators.latest import latest_per_key
 from reelstate.operators.normalize import cast_table, crew_table, entity_table
@@ -31,7 +32,7 @@ from reelstate.operators.vectors import hashed_embedding, title_documents
 from reelstate.sources.lake import Cursor, Lake
 from reelstate.sources.versions import VersionedTable
 from reelstate.specs import ENTITY_KEY, MOVIE, PERSON, TITLE_TYPES, TV_SERIES, EntitySpec
-from reelstate.streaming.ingest import TOPICS, IngestPaths, committed_batch, read_bronze
+from reelstate.streaming.ingest import FEED_DDL, TOPICS, IngestPaths, committed_batch, read_bronze
 
 RELATIONAL_SPECS: tuple[EntitySpec, ...] = (MOVIE, PERSON, TV_SERIES)
 STAGES = ("refine", "normalize", "graph", "vectors")
@@ -162,6 +163,18 @@ class Pipeline:
             return None
         return events, Cursor((cur.version if cur else 0) + 1, landed=done | reached)
 
+    def _arrived(self, upper: str | None) -> tuple[DataFrame, Cursor] | None:
+        """Events that refine has not read yet, and the cursor after them."""
+        cur = self.cursor("refine")
+        return self._landed_events(cur) if self.landed is not None else self._published_events(cur, upper)
+
+    def unread(self) -> DataFrame:
+        """Events after refine's stored cursor, as often as they were delivered, stamped with the version that will take them."""
+        found = self._arrived(None)
+        if found is None:
+            return valid_events(self.spark.createDataFrame([], FEED_DDL)).withColumn("batch_version", F.lit(None).cast("bigint"))
+        return found[0].withColumn("batch_version", F.lit(found[1].version).cast("bigint"))
+
     def refine(self, upper: str | None = None) -> int | None:
         """Refine the events that arrived since the last run.
 
@@ -174,8 +187,7 @@ class Pipeline:
         """
         if self.landed is not None and upper is not None:
             raise ValueError("landed events are not read by publish time")
-        cur = self.cursor("refine")
-        found = self._landed_events(cur) if self.landed is not None else self._published_events(cur, upper)
+        found = self._arrived(upper)
         if found is None:
             return None
         return self.apply(*found)

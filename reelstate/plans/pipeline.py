@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstate.config import new_run_folder
-from reelstate.operators.envelope import valid_events
+from reelstate.operators.envelope import MESSAGE_KEY, distinct_messages, valid_events
 from reelstate.operators.graph import graph_nodes, upsert_nodes_lenient, upsert_nodes_strict
 from reelstate.plans.jobs import NODE_DDL, RELATIONAL_SPECS, Pipeline, relational_schemas
 from reelstate.plans.refine import REFINE_COLUMNS
@@ -47,6 +47,18 @@ def stored_refine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipe.state().select(*REFINE_COLUMNS)
 
 
+def upserted_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored event of every entity after two runs: the first creates the state, the second merges into it."""
+    return stored_refine(spark, tables_dir).select(*ENTITY_KEY, "event_time", "batch_version", "raw_df")
+
+
+def unread_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct events after the cursor that the first refine run left, stamped with the next version."""
+    pipe = feed_pipeline(spark, tables_dir, "unread")
+    pipe.refine(SECOND_RUN_START)
+    return distinct_messages(pipe.unread()).select(*MESSAGE_KEY, *ENTITY_KEY, "event_time", "raw_df", "batch_version")
+
+
 def appended_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows appended to each relational table per refine version."""
     pipe = feed_pipeline(spark, tables_dir, "normalize")
@@ -148,10 +160,12 @@ def accepted_changes_since(lake: Lake, cursor_version: int) -> DataFrame:
 
 
 def catch_up_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What a consumer at version 1 must apply after three refine runs."""
+    """What a consumer that has read only the first of three refine runs must apply, by its stored cursor."""
     pipe = feed_pipeline(spark, tables_dir, "catch-up")
-    run_in_order(pipe, CATCH_UP_STARTS, ())
-    return accepted_changes_since(pipe.lake, 1)
+    pipe.refine(CATCH_UP_STARTS[0])
+    pipe.complete("recommendations", 1)
+    run_in_order(pipe, CATCH_UP_STARTS[1:], ())
+    return accepted_changes_since(pipe.lake, pipe.cursor("recommendations").version)
 
 
 def _node_writes(spark: SparkSession, tables_dir: str, strict: bool) -> DataFrame:

@@ -79,14 +79,26 @@ def replay_dead_letters(pipe: Pipeline, version: int) -> int | None:
         repaired.unpersist()
 
 
+def sort_messages(feed: DataFrame, lake: Lake) -> None:
+    """Store the distinct messages of ``feed``: valid ones in bronze, the others beside it as dead letters."""
+    messages = distinct_messages(checked_messages(feed)).select(*EVENT_FIELDS, "valid_schema").persist()
+    lake.write_partition(messages.where("valid_schema").select(*EVENT_FIELDS), "bronze", 1)
+    dead_letter_table(lake).write(messages.where("not valid_schema").withColumn("outcome", F.lit(None).cast("string")), 1)
+    messages.unpersist()
+
+
+def stored_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages whose envelope is incomplete, from the table that keeps them for repair."""
+    lake = Lake(spark, new_run_folder(spark, "dead-letters"))
+    sort_messages(feed_messages(spark, tables_dir), lake)
+    return dead_letter_table(lake).read(1).select(*MESSAGE_KEY, "data_type", "data_label", "event_time", "id_of_data_type", "raw_df", "valid_schema")
+
+
 def replayed_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What became of each dead letter when the repaired ones were replayed after two refine runs."""
     lake = Lake(spark, new_run_folder(spark, "replay"))
-    messages = distinct_messages(checked_messages(feed_messages(spark, tables_dir))).select(*EVENT_FIELDS, "valid_schema").persist()
-    lake.write_partition(messages.where("valid_schema").select(*EVENT_FIELDS), "bronze", 1)
+    sort_messages(feed_messages(spark, tables_dir), lake)
     letters = dead_letter_table(lake)
-    letters.write(messages.where("not valid_schema").withColumn("outcome", F.lit(None).cast("string")), 1)
-    messages.unpersist()
     pipe = Pipeline(spark, lake.root, events=lake.read_partition("bronze", 1).select(*EVENT_FIELDS))
     run_in_order(pipe, (SECOND_RUN_START,), ())
     replay_dead_letters(pipe, 2)

@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from reelstate.operators.envelope import valid_events
 from reelstate.operators.repair import repair_envelopes
 from reelstate.operators.vectors import encoder_embedding
-from reelstate.plans import crawl, landing, search, upkeep, vectors
+from reelstate.operators import graph
+from reelstate.plans import crawl, ingest, landing, pipeline, refine, search, upkeep, vectors
 from reelstate.plans.jobs import Pipeline
 from reelstate.plans.pipeline import CATCH_UP_STARTS, accepted_changes_since, run_in_order, stored_edges
 from reelstate.plans.graph import edge_set
 from reelstate.sources.lake import Cursor, Lake
 from reelstate.sources.tables import feed_messages, read_table
 from reelstate.sources.versions import VersionedTable
+from reelstate.streaming.converge import current_state, merge_micro_batch
 from tests import brute
 
 KEY = ("topic", "kafka_partition", "kafka_offset")
@@ -152,9 +154,7 @@ def test_repairs_leave_nothing_to_guess(spark):
 
 def test_second_replay_changes_nothing(spark, small_dir, tmp_path):
     lake = Lake(spark, str(tmp_path))
-    messages = upkeep.distinct_messages(upkeep.checked_messages(feed_messages(spark, small_dir))).select(*upkeep.EVENT_FIELDS, "valid_schema")
-    lake.write_partition(messages.where("valid_schema").select(*upkeep.EVENT_FIELDS), "bronze", 1)
-    upkeep.dead_letter_table(lake).write(messages.where("not valid_schema").withColumn("outcome", F.lit(None).cast("string")), 1)
+    upkeep.sort_messages(feed_messages(spark, small_dir), lake)
     pipe = Pipeline(spark, lake.root, events=lake.read_partition("bronze", 1).select(*upkeep.EVENT_FIELDS))
     pipe.refine()
     assert upkeep.replay_dead_letters(pipe, 2) == 2
@@ -164,6 +164,46 @@ def test_second_replay_changes_nothing(spark, small_dir, tmp_path):
     assert pipe.refine() is None
 
 
+def test_stored_steps_equal_the_single_plans(spark, any_dir):
+    assert rows_of(upkeep.stored_dead_letters(spark, any_dir)) == rows_of(ingest.dead_letter_messages(spark, any_dir))
+    assert rows_of(pipeline.unread_events(spark, any_dir)) == rows_of(ingest.read_after_cursor(spark, any_dir))
+    assert rows_of(pipeline.upserted_state(spark, any_dir)) == rows_of(refine.upserted_state(spark, any_dir))
+
+
+def test_unread_events_wait_for_the_upsert(spark, small_dir, tmp_path, monkeypatch):
+    pipe = Pipeline(spark, str(tmp_path / "lake"), valid_events(feed_messages(spark, small_dir)))
+    waiting = pipe.unread().count()
+    monkeypatch.setattr(pipe.silver, "write", lambda *args: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        pipe.refine()
+    assert pipe.unread().count() == waiting > 0
+    monkeypatch.undo()
+    pipe.refine()
+    assert pipe.unread().count() == 0
+
+
+@pytest.mark.parametrize("parts", [[0.5], [0.2, 0.4, 0.9]])
+def test_any_split_and_replay_gives_one_state(spark, small_dir, tmp_path, parts):
+    feed = feed_messages(spark, small_dir)
+    lake = Lake(spark, str(tmp_path))
+    batches = feed.randomSplit([b - a for a, b in zip([0, *parts], [*parts, 1])], seed=4)
+    for number, batch in enumerate([*batches, batches[0], feed]):
+        for _ in range(2):  # the second delivery of a micro-batch is skipped
+            merge_micro_batch(lake, batch, number, compact_after=2)
+    newest = {key: m["event_time"] for key, m in brute.latest(m for m in brute.messages(small_dir) if m["valid"]).items()}
+    rows = current_state(lake).select("data_type", "id_of_data_type", F.unix_micros("event_time").alias("micros")).collect()
+    assert {(row.data_type, row.id_of_data_type): row.micros for row in rows} == {key: round(time.timestamp() * 1_000_000) for key, time in newest.items()}
+    assert len(rows) == len(newest)
+
+
+def test_numbers_are_no_text(spark):
+    # A payload made up for this test, with numbers in text fields.
+    raw = json.dumps({"movie_id": 1, "movie_detail": {"overview": 7, "tagline": "t", "original_title": 8}, "casts_info": [{"person_id": 2, "character": 9}]})
+    rows = spark.createDataFrame([("movie", 1, raw, 1, [2], [], [], [])], "data_type string, id_of_data_type long, raw_df string, batch_version long, casts_added array<long>, casts_removed array<long>, crews_added array<long>, crews_removed array<long>")
+    assert "7" not in vectors.title_documents(rows).first().document
+    assert graph.graph_nodes(rows).first().name is None and graph.edge_rows(rows).first().role is None
+
+
 def test_encoder_change_embeds_every_title(spark, any_dir):
     rows = upkeep.re_embedded_titles(spark, any_dir).collect()
     documents = {(row.namespace, row.id): row.document for row in vectors.current_documents(spark, any_dir).collect()}
