@@ -31,6 +31,7 @@ from reelstate.sources.tables import read_table
 
 END = np.zeros(1, dtype=np.uint64)  # stands for the end of a text, and before its first word
 DISCOUNTED = 5  # counts above this lose half an occurrence each
+SHORT_NAMES = 65_536
 OF_TEXT, OF_UNSEEN = range(2)
 LONG = T.LongType()
 
@@ -94,6 +95,7 @@ class BackoffModel(NamedTuple):
     kept: np.ndarray  # worth of the lowest word counts after the discount
     kept_pairs: np.ndarray  # the same for pairs
     common: dict[int, int]  # counts of words whose pairs are spread over all buckets
+    frequent: np.ndarray  # hashes of the words with short names, by which the tables know them
 
 
 def to_planes(numbers: np.ndarray) -> bytes:
@@ -115,15 +117,23 @@ def from_steps(planes: bytes, kind: type) -> np.ndarray:
     return np.cumsum(from_planes(planes, kind), dtype=kind)
 
 
-def chunks(rows: Iterator[tuple], chunk_tokens: int) -> Iterator[tuple[list, np.ndarray, np.ndarray, np.ndarray]]:
+def short_names(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Small numbers for the ``frequent`` words (sorted hashes), which compress better; others keep their hash but for its top bit."""
+    place = np.searchsorted(frequent, words)
+    known = frequent[np.minimum(place, len(frequent) - 1)] == words if len(frequent) else np.zeros(len(words), dtype=bool)
+    return np.where(known, place.astype(np.uint64), words | np.uint64(1 << 63))
+
+
+def chunks(rows: Iterator[tuple], frequent: np.ndarray, chunk_tokens: int) -> Iterator[tuple[list, np.ndarray, np.ndarray, np.ndarray]]:
     """Ids of some of ``rows`` (id, text), and for each of their tokens the word before it, itself, and its text's place."""
     ids: list = []
     held: list[np.ndarray] = []
     size = 0
 
     def chunk() -> tuple[list, np.ndarray, np.ndarray, np.ndarray]:
-        first = np.concatenate([part for words in held for part in (END, words)])
-        second = np.concatenate([part for words in held for part in (words, END)])
+        end, *named = np.split(short_names(np.concatenate([END, *held]), frequent), np.cumsum([1, *map(len, held[:-1])]))
+        first = np.concatenate([part for words in named for part in (end, words)])
+        second = np.concatenate([part for words in named for part in (words, end)])
         return ids, first, second, np.repeat(np.arange(len(held)), [len(words) + 1 for words in held])
 
     for doc_id, text in rows:
@@ -177,7 +187,7 @@ def pair_counts(texts: DataFrame, model: BackoffModel, chunk_tokens: int) -> Dat
         packed = packed.add(name, T.BinaryType())
 
     def deal(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for _, first, second, _ in chunks(((None, text) for (text,) in rows), chunk_tokens):
+        for _, first, second, _ in chunks(((None, text) for (text,) in rows), model.frequent, chunk_tokens):
             parts, _, uses = different_pairs(first, second, model)
             start = 0
             for bucket, size, *blobs in parts:
@@ -249,8 +259,11 @@ def fit_backoff(training: DataFrame, *, bucket_tokens: int = 3_000_000, chunk_to
     kept = kept_counts(kinds)
     freed = np.append(np.arange(DISCOUNTED + 1) - kept, [0.5, 0.5])
     # At most 16 words for each bucket can be this common.
-    common = {row.word: row.n for row in counts.where(F.col("n") > bucket_tokens // 16).collect()}
-    model = BackoffModel(folder, tokens // bucket_tokens + 1, tokens, 0.1 * (kinds.sum() + 1), float(freed @ kinds) / tokens if tokens else 1.0, kept, kept, common)
+    spread = counts.where(F.col("n") > bucket_tokens // 16).collect()
+    frequent = np.sort(np.array([row.word for row in counts.orderBy(F.desc("n"), "word").limit(SHORT_NAMES).collect()], dtype=np.int64).view(np.uint64))
+    names = short_names(np.array([row.word for row in spread], dtype=np.int64).view(np.uint64), frequent)
+    common = dict(zip(names.view(np.int64).tolist(), (row.n for row in spread), strict=True))
+    model = BackoffModel(folder, tokens // bucket_tokens + 1, tokens, 0.1 * (kinds.sum() + 1), float(freed @ kinds) / tokens if tokens else 1.0, kept, kept, common, frequent)
 
     pair_counts(training, model, chunk_tokens).write.option("compression", "zstd").parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
@@ -273,7 +286,7 @@ def dealt_texts(docs: DataFrame, model: BackoffModel, chunk_tokens: int) -> Data
     schema = T.StructType().add("chunk", T.StringType()).add("ids", T.ArrayType(docs.schema["doc_id"].dataType)).add("uses", T.BinaryType()).add("parts", T.ArrayType(part))
 
     def deal(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for ids, first, second, text in chunks(rows, chunk_tokens):
+        for ids, first, second, text in chunks(rows, model.frequent, chunk_tokens):
             parts, pair, _ = different_pairs(first, second, model)
             yield uuid.uuid4().hex, ids, to_steps(np.sort(text << 32 | pair)), [(bucket, *blobs) for bucket, _, *blobs in parts]
 
