@@ -241,7 +241,7 @@ def bucket_contexts(pairs: DataFrame, model: BackoffModel) -> DataFrame:
     return pairs.select("words", "seconds", "firsts", "counts").mapInArrow(add_up, schema)
 
 
-def fit_backoff(training: DataFrame, *, bucket_tokens: int = 3_000_000, chunk_tokens: int = 1_000_000) -> BackoffModel:
+def fit_backoff(training: DataFrame, *, bucket_tokens: int = 3_000_000, chunk_tokens: int = 2_000_000) -> BackoffModel:
     """A model of all ``training`` texts (text), stored in a new folder on shared storage.
 
     A task holds the pairs of about ``chunk_tokens`` tokens when it counts them, and the different ones
@@ -368,7 +368,7 @@ def text_sums(dealt: DataFrame, answers: DataFrame, model: BackoffModel) -> Data
     return dealt.select("chunk", "ids", "uses").groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, schema)
 
 
-def score_texts(docs: DataFrame, model: BackoffModel, *, chunk_tokens: int = 1_000_000) -> DataFrame:
+def score_texts(docs: DataFrame, model: BackoffModel, *, chunk_tokens: int = 2_000_000) -> DataFrame:
     """Scores of ``docs`` (doc_id, text) under a stored model.
 
     Returns doc_id, n_tokens, n_known, train_tokens, base_score and score.  Tokens are the words and
