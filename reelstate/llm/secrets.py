@@ -7,7 +7,7 @@ pattern.  A pattern without mandatory trigrams is matched against every text.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from re import _parser as parser
 from typing import NamedTuple
@@ -41,6 +41,8 @@ ISSUER_RULES = (
 SPANS = "array<struct<start: bigint, place: int, end: bigint, kind: string>>"
 ANY = "\0"
 MOST_FORMS = 64
+# Code points in a block of text that masking cuts from.
+BLOCK = 256
 
 
 def literal_forms(nodes: Sequence[tuple]) -> set[str]:
@@ -100,6 +102,25 @@ def candidates(index: DataFrame, queries: dict[str, list[frozenset[str]]]) -> Da
     return blocks.select(F.inline(F.concat(*found))).groupBy("candidate").agg(F.collect_set("kind").alias("kinds"))
 
 
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of ``value``, which is worked out once however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each place of an array, ``combine`` over its values up to there, in steps of doubled reach."""
+    reaches = F.sequence(F.lit(0), F.ceil(F.log2(F.greatest(F.size(values), F.lit(1)))).cast("int"))
+
+    def widen(reached: Column, step: Column) -> Column:
+        def add(value: Column, place: Column) -> Column:
+            earlier = F.get(reached, place - F.pow(F.lit(2), step).cast("int"))
+            return F.when(earlier.isNull(), value).otherwise(combine(earlier, value))
+
+        return F.transform(reached, add)
+
+    return F.aggregate(reaches, values, widen)
+
+
 def rule_spans(text: Column, rule: SecretRule, place: int) -> Column:
     """Code point spans of the leftmost non-overlapping matches that are long enough."""
     pattern = F.lit(rule.pattern)
@@ -110,14 +131,17 @@ def rule_spans(text: Column, rule: SecretRule, place: int) -> Column:
         F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length).alias("secret"),
     )
 
-    def add(state: Column, part: Column) -> Column:
-        start = state["position"] + part["gap"]
-        end = start + part["length"]
-        span = F.array(F.struct(start.alias("start"), F.lit(place).alias("place"), end.alias("end"), F.lit(rule.kind).alias("kind"))).cast(SPANS)
-        return F.struct(end.alias("position"), F.when(part["secret"] >= rule.least, F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
+    def spans(parts: Column) -> Column:
+        ends = running(F.transform(parts, lambda part: (part["gap"] + part["length"]).cast("bigint")), lambda a, b: a + b)
+        placed = F.filter(F.arrays_zip(parts.alias("part"), ends.alias("end")), lambda span: span["part"]["secret"] >= rule.least)
+        return F.transform(
+            placed,
+            lambda span: F.struct(
+                (span["end"] - span["part"]["length"]).alias("start"), F.lit(place).alias("place"), span["end"].alias("end"), F.lit(rule.kind).alias("kind")
+            ),
+        ).cast(SPANS)
 
-    start = F.struct(F.lit(0).cast("bigint").alias("position"), F.array().cast(SPANS).alias("spans"))
-    return F.when(text.rlike(rule.pattern), F.aggregate(parts, start, add, lambda state: state["spans"])).otherwise(F.array().cast(SPANS))
+    return F.when(text.rlike(rule.pattern), with_value(parts, spans)).otherwise(F.array().cast(SPANS))
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = BASE_RULES + ISSUER_RULES) -> DataFrame:
@@ -144,20 +168,27 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = BASE_RULES + ISS
 
 
 def mask_secrets(text: Column, secrets: Column) -> Column:
-    """``text`` with each span of ``secrets`` replaced by its kind in brackets; overlapping spans become one."""
-
-    def add(state: Column, span: Column) -> Column:
-        clear = F.substring(text, state["position"] + 1, F.greatest(span["start"] - state["position"], F.lit(0)).cast("int"))
-        masked = F.concat(state["masked"], clear, F.lit("["), span["kind"], F.lit("]"))
-        overlaps = span["start"] < state["position"]
-        return F.struct(
-            F.greatest(state["position"], span["end"].cast("int")).alias("position"),
-            F.when(overlaps, state["masked"]).otherwise(masked).alias("masked"),
-        )
-
-    start = F.struct(F.lit(0).alias("position"), F.lit("").alias("masked"))
-    rest = F.aggregate(secrets, start, add, lambda state: F.concat(state["masked"], F.substring(text, state["position"] + 1, F.length(text))))
-    return F.when(F.size(secrets) > 0, rest).otherwise(text)
+    """``text`` with each span of ``secrets`` replaced by its kind in brackets; overlapping spans become one.
+
+    Clear parts are put together from short blocks of the text, as a cut deep inside a long text is slow.
+    """
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+
+    def masked(known: Column) -> Column:
+        def clear(start: Column, end: Column) -> Column:
+            first = F.floor(start / BLOCK).cast("int")
+            touched = F.transform(F.sequence(first, F.floor((end - 1) / BLOCK).cast("int")), lambda k: F.get(known["blocks"], k))
+            return F.when(start < end, F.substring(F.array_join(touched, ""), (start - first * BLOCK + 1).cast("int"), (end - start).cast("int"))).otherwise("")
+
+        def part(span: Column, place: Column) -> Column:
+            before = F.coalesce(F.get(known["covered"], place - 1), F.lit(0))
+            return F.when(span["start"] < before, "").otherwise(F.concat(clear(before, span["start"]), F.lit("["), span["kind"], F.lit("]")))
+
+        rest = clear(F.element_at(known["covered"], -1), F.length(text).cast("bigint"))
+        return F.concat(F.array_join(F.transform(secrets, part), ""), rest)
+
+    covered = running(F.transform(secrets, lambda span: span["end"]), F.greatest)
+    return F.when(F.size(secrets) > 0, with_value(F.struct(blocks.alias("blocks"), covered.alias("covered")), masked)).otherwise(text)
 
 
 def span_list(secrets: Column) -> Column:
