@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,24 +16,40 @@ from reelstate.llm.toxic_spans import learned_toxicity, tag_documents
 from reelstate.sources.tables import read_table
 
 
+def shielded(docs: DataFrame) -> DataFrame:
+    """``docs`` with a prefix before all names but doc_id and text, so that none clashes with an operator's."""
+    return docs.select(*(F.col(name) if name in ("doc_id", "text") else F.col(name).alias(f"kept_{name}") for name in docs.columns))
+
+
+def restored(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows of ``shielded`` documents in their own ``columns`` again."""
+    return rows.select(*(F.col(name) if name in ("doc_id", "text") else F.col(f"kept_{name}").alias(name) for name in columns))
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the toxicity model, learned from the labelled ones, does not reject."""
+    """Documents that the toxicity model, learned from the labelled ones, does not reject; a null text counts as empty."""
     model = learned_toxicity(docs, read_table(spark, tables_dir, "labels"))
-    return tag_documents(docs, model, keep=docs.columns).where("score < 0.5").select(*docs.columns)
+    own = shielded(docs)
+    return restored(tag_documents(own, model, keep=own.columns).where("score < 0.5"), docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates; documents without words all stay."""
+    """One document of each group of near duplicates; documents without words all stay.
+
+    Rows that share a doc_id are one document, and stay or go together.
+    """
     dropped = near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, with the kind of each secret in its place; n_chars follows the text."""
-    found = find_secrets(docs)
-    masked = found.withColumn("text", F.when(F.size("secrets") > 0, mask_secrets(F.col("text"), F.col("secrets"))).otherwise(F.col("text")))
-    length = F.when(F.size("secrets") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-    return masked.withColumn("n_chars", length).select(*docs.columns)
+    """All documents, with the kind of each secret in its place; ``n_chars``, where there is one, follows the text."""
+    found = find_secrets(shielded(docs))
+    masked = found.withColumn("text", mask_secrets(F.col("text"), F.col("secrets")))
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        masked = masked.withColumn("kept_n_chars", F.when(F.size("secrets") > 0, length).otherwise(F.col("kept_n_chars")))
+    return restored(masked, docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
