@@ -65,7 +65,7 @@ def _entity_fields(spec: EntitySpec) -> list[Column]:
 
 
 def entity_table(rows: DataFrame, spec: EntitySpec) -> DataFrame:
-    """One relational row per refined entity of ``spec``'s type."""
+    """One relational row per refined entity of ``spec``'s type; of an entity that is gone, its id alone."""
     own = rows.where(F.col("data_type") == spec.data_type)
     parsed = parse_payload(own, spec) if "payload" not in own.columns else own
     cols = [
@@ -74,11 +74,12 @@ def entity_table(rows: DataFrame, spec: EntitySpec) -> DataFrame:
         *_entity_fields(spec),
     ]
     if spec.tracks_credits:
-        cols += [
-            F.col("content_changed"),
-            diff_json("casts_added", "casts_removed").alias("casts_diff"),
-            diff_json("crews_added", "crews_removed").alias("crews_diff"),
-        ]
+        changes = {
+            "content_changed": F.col("content_changed"),
+            "casts_diff": diff_json("casts_added", "casts_removed"),
+            "crews_diff": diff_json("crews_added", "crews_removed"),
+        }
+        cols += [F.when(F.col("raw_df").isNotNull(), change).alias(name) for name, change in changes.items()]
     return parsed.select(*cols, F.col("batch_version"))
 
 

@@ -85,6 +85,21 @@ def no_prior_state(incoming: DataFrame) -> DataFrame:
     return incoming.withColumns({**nulls, "wins": F.lit(True)})
 
 
+def accepted_rows(candidates: DataFrame, version: int) -> DataFrame:
+    """``candidates`` in state layout, with the change that each makes, as rows of ``version``."""
+    return candidates.withColumns(change_columns()).withColumn("batch_version", F.lit(version).cast("bigint")).select(*STATE_COLUMNS)
+
+
+def replace_events(state: DataFrame, events: DataFrame, version: int) -> DataFrame:
+    """Rows of ``version`` that give each entity of ``state`` its event in ``events``, however old.
+
+    Without one, all event fields but the key are NULL: the entity is gone, and its diffs remove everyone.
+    """
+    keys = list(ENTITY_KEY)
+    instead = state.select(*keys).join(events.select(*EVENT_COLUMNS), keys, "left")
+    return accepted_rows(prior_state_join(track(instead.select(*EVENT_COLUMNS)), state), version)
+
+
 def apply_batch(state: DataFrame | None, batch: DataFrame, version: int) -> BatchResult:
     """Merge a batch of latest events into the state as ``version``.
 
@@ -96,19 +111,10 @@ def apply_batch(state: DataFrame | None, batch: DataFrame, version: int) -> Batc
     incoming = track(batch.select(*EVENT_COLUMNS))
     if state is None:
         candidates = no_prior_state(incoming)
-        winners = (
-            candidates.withColumns(change_columns())
-            .withColumn("batch_version", F.lit(version).cast("bigint"))
-            .select(*STATE_COLUMNS)
-        )
+        winners = accepted_rows(candidates, version)
         return BatchResult(candidates=candidates, winners=winners, state=winners)
     candidates = prior_state_join(incoming, state)
-    winners = (
-        candidates.where(F.col("wins"))
-        .withColumns(change_columns())
-        .withColumn("batch_version", F.lit(version).cast("bigint"))
-        .select(*STATE_COLUMNS)
-    )
+    winners = accepted_rows(candidates.where(F.col("wins")), version)
     kept = state.join(winners.select(*keys), keys, "left_anti")
     new_state = kept.select(*STATE_COLUMNS).unionByName(winners)
     return BatchResult(candidates=candidates, winners=winners, state=new_state)

@@ -23,13 +23,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelstate.operators.envelope import valid_events
+from reelstate.operators.faults import payload_faults
 from reelstate.operators.graph import EDGE_COLUMNS, EDGE_GROUP, edge_rows, graph_nodes, require_keys, stub_people
 from reelstate.operators.latest import latest_per_key
 from reelstate.operators.normalize import cast_table, crew_table, entity_table
 from reelstate.operators.payload import parse_payload
-from reelstate.operators.state import STATE_COLUMNS, apply_batch, empty_state
+from reelstate.operators.state import STATE_COLUMNS, apply_batch, empty_state, replace_events
 from reelstate.operators.vectors import hashed_embedding, title_documents
-from reelstate.sources.lake import Cursor, Lake
+from reelstate.sources.lake import Cursor, Lake, read_if_written
 from reelstate.sources.versions import VersionedTable
 from reelstate.specs import ENTITY_KEY, MOVIE, PERSON, TITLE_TYPES, TV_SERIES, EntitySpec
 from reelstate.streaming.ingest import FEED_DDL, TOPICS, IngestPaths, committed_batch, read_bronze
@@ -47,6 +48,12 @@ def to_micros(text: str) -> int:
     return (t - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
 
 
+def published_between(start: int, end: int) -> Column:
+    """Whether a message was published from ``start`` up to, but not including, ``end``, both in epoch microseconds."""
+    published = F.unix_micros("publish_time")
+    return (published >= start) & (published < end)
+
+
 def relational_outputs(typed: DataFrame, spec: EntitySpec) -> dict[str, DataFrame]:
     """The tables one entity type feeds, from rows that already carry its parsed ``payload``."""
     out = {spec.table_name: entity_table(typed, spec)}
@@ -96,6 +103,7 @@ class Pipeline:
         self.nodes = VersionedTable(self.lake, "graph_nodes", ("label", "node_id"))
         self.edges = VersionedTable(self.lake, "graph_edges", EDGE_GROUP)
         self.collection = VersionedTable(self.lake, "vectors", ("namespace", "id"))
+        self.invalid = VersionedTable(self.lake, "invalid", ENTITY_KEY)
 
     def _record(self, stage: str, version: int, rows: int) -> None:
         self.written.setdefault(stage, {})[version] = rows
@@ -126,13 +134,16 @@ class Pipeline:
         return list(range(last + 1, ref.version + 1))
 
     def changes(self, version: int) -> DataFrame:
-        """Accepted rows of one refine version, in state layout."""
+        """Accepted rows of one refine version, in state layout; an entity that is gone has no ``raw_df``."""
         return self.silver.changes(version - 1, version).select(*STATE_COLUMNS)
 
     def state(self) -> DataFrame | None:
         """The stored silver state, or None before the first run."""
         ref = self.cursor("refine")
-        return self.silver.read(ref.version).select(*STATE_COLUMNS) if ref else None
+        return self._state_at(ref.version) if ref else None
+
+    def _state_at(self, version: int) -> DataFrame:
+        return self.silver.read(version).where("raw_df is not null").select(*STATE_COLUMNS)
 
     # refine ------------------------------------------------------------------------------------
     def _published_events(self, cur: Cursor | None, upper: str | None) -> tuple[DataFrame, Cursor] | None:
@@ -164,9 +175,25 @@ class Pipeline:
         return events, Cursor((cur.version if cur else 0) + 1, landed=done | reached)
 
     def _arrived(self, upper: str | None) -> tuple[DataFrame, Cursor] | None:
-        """Events that refine has not read yet, and the cursor after them."""
+        """Events that refine has not read yet, but for retracted ones, and the cursor after them."""
+        cur = self.cursor("refine")
+        found = self._landed_events(cur) if self.landed is not None else self._published_events(cur, upper)
+        return found and (self._not_retracted(found[0]), found[1])
+
+    def _not_retracted(self, events: DataFrame) -> DataFrame:
+        periods = read_if_written(self.spark, self.lake.path("retracted")) if self.lake.exists("retracted") else None
+        for start, end in periods.distinct().collect() if periods else ():
+            events = events.where(~published_between(start, end))
+        return events
+
+    def _read_before(self) -> DataFrame:
+        """All events that refine has read, but for retracted ones."""
         cur = self.cursor("refine")
-        return self._landed_events(cur) if self.landed is not None else self._published_events(cur, upper)
+        if self.landed is not None:
+            events = reduce(DataFrame.unionByName, (read_bronze(self.spark, self.landed, topic, after=-1, until=last) for topic, last in cur.landed.items()))
+        else:
+            events = self.events.where(F.col("publish_time") < F.timestamp_micros(F.lit(cur.bound)))
+        return self._not_retracted(events)
 
     def unread(self) -> DataFrame:
         """Events after refine's stored cursor, as often as they were delivered, stamped with the version that will take them."""
@@ -200,22 +227,71 @@ class Pipeline:
         if after is None:
             cur = self.cursor("refine")
             after = replace(cur, version=cur.version + 1) if cur else Cursor(1)
+        return self._accept(apply_batch(self.state(), latest_per_key(events), after.version).winners, after)
+
+    def _accept(self, rows: DataFrame, after: Cursor) -> int:
+        """Store ``rows`` as what the version of ``after`` changes, and return that version."""
         version = after.version
-        result = apply_batch(self.state(), latest_per_key(events), version)
         accepted_rows = Observation(f"refine-accepted-{version}")
-        self.silver.write(result.winners.observe(accepted_rows, F.count(F.lit(1)).alias("rows")), version)
+        self.silver.write(rows.observe(accepted_rows, F.count(F.lit(1)).alias("rows")), version)
         self._record("refine", version, accepted_rows.get["rows"])
         self._advance("refine", after)
         return version
 
+    def retract(self, start: str, end: str) -> int | None:
+        """Take back all messages published from ``start`` up to, but not including, ``end``; later runs ignore them as well.
+
+        Each entity whose stored event is among them returns to the best event that refine has read
+        besides, or is gone.  Consumers get that as a new version.  Returns it, or None where no
+        stored event is affected, as when the same period is retracted again.
+        """
+        bounds = to_micros(start), to_micros(end)
+        self.spark.createDataFrame([bounds], "start bigint, end bigint").coalesce(1).write.mode("append").parquet(self.lake.path("retracted"))
+        cur = self.cursor("refine")
+        if cur is None:
+            return None
+        decided = self.state().where(published_between(*bounds)).persist()
+        try:
+            if decided.isEmpty():
+                return None
+            others = self._read_before().join(decided.select(*ENTITY_KEY), list(ENTITY_KEY), "left_semi")
+            after = replace(cur, version=cur.version + 1)
+            return self._accept(replace_events(decided, latest_per_key(others), after.version), after)
+        finally:
+            decided.unpersist()
+
+    # payloads that lose values -----------------------------------------------------------------
+    def quarantine(self) -> list[int]:
+        """Keep the raw text of each pending version's entities whose payload does not fit the declared schema.
+
+        They stay in silver.  An entity leaves the invalid table when a sound event replaces its event.
+        """
+        done = []
+        for version in self._pending("quarantine"):
+            found = payload_faults(self.changes(version).select(*ENTITY_KEY, "raw_df")).persist()
+            rows = found.where("size(faults) > 0")
+            if version > 1:
+                held = self.invalid.read(version - 1).select(*ENTITY_KEY)
+                mended = found.where("size(faults) = 0").join(held, list(ENTITY_KEY), "left_semi")
+                rows = rows.unionByName(mended.withColumn("raw_df", F.lit(None).cast("string")))
+            self.invalid.write(rows, version)
+            found.unpersist()
+            self._advance("quarantine", Cursor(version))
+            done.append(version)
+        return done
+
+    def invalid_table(self) -> DataFrame:
+        """Current entities whose payload lost values, with their ``faults``."""
+        return self.invalid.read(self.cursor("quarantine").version).where("size(faults) > 0")
+
     def compact(self) -> list[str]:
         """Fold the versions that every consumer has read into snapshots, and remove them.
 
         Only folders written through this object are removed; the names of older ones are returned.
         """
         cursors = self.lake.cursors()
-        tables = {"graph": (self.nodes, self.edges), "vectors": (self.collection,)}
-        snapshots = {t.snapshot_name for t in (self.silver, self.nodes, self.edges, self.collection)}
+        tables = {"graph": (self.nodes, self.edges), "vectors": (self.collection,), "quarantine": (self.invalid,)}
+        snapshots = {t.snapshot_name for t in (self.silver, self.nodes, self.edges, self.collection, self.invalid)}
         readers = [version for name, version in cursors.items() if name not in snapshots]
         left = self.silver.compact(min(readers)) if readers else []
         for stage, stored in tables.items():
@@ -269,13 +345,14 @@ class Pipeline:
         """Upsert each pending version's nodes, then rewrite only the edges of people in its diffs.
 
         Missing person endpoints of new live edges become stub nodes, written with
-        the other nodes before any edge.
+        the other nodes before any edge.  So does the node of an entity that is gone.
         """
         done = []
         for version in self._pending("graph"):
             batch = self.changes(version)
             new_edges = edge_rows(batch).persist()
-            entity = require_keys(graph_nodes(batch)).dropDuplicates(["label", "node_id"]).withColumn("is_stub", F.lit(False))
+            held, gone = (graph_nodes(batch.where(f"raw_df is {state}")).withColumn("is_stub", F.lit(stub)) for state, stub in (("not null", False), ("null", True)))
+            entity = require_keys(held.unionByName(gone)).dropDuplicates(["label", "node_id"])
             known = entity.select("label", "node_id")
             if version > 1:
                 known = known.unionByName(self.nodes.read(version - 1).select("label", "node_id"))
@@ -298,19 +375,23 @@ class Pipeline:
         return done
 
     def graph_tables(self) -> tuple[DataFrame, DataFrame]:
+        """Nodes and edges; titles that are gone have no node, and people without a record a stub."""
         cur = self.cursor("graph")
-        return self.nodes.read(cur.version), self.edges.read(cur.version)
+        return self.nodes.read(cur.version).where(~F.col("is_stub") | (F.col("label") == PERSON.node_label)), self.edges.read(cur.version)
 
     # vectors -----------------------------------------------------------------------------------
     def vectors(self, full_refresh: bool = False) -> list[int]:
-        """Embed titles whose text changed in each pending version and upsert them by (namespace, id)."""
+        """Embed titles whose text changed in each pending version and upsert them by (namespace, id); those gone lose their vector."""
         done = []
         for version in self._pending("vectors"):
-            batch = self.changes(version)
+            changes = self.changes(version)
+            batch = changes.where("raw_df is not null")
             if not full_refresh:
                 batch = batch.where(F.col("content_changed"))
             rows = Observation(f"vectors-{version}")
-            self.collection.write(self._embedded(batch).observe(rows, F.count(F.lit(1)).alias("n")), version)
+            embedded = self._embedded(batch).observe(rows, F.count(F.lit(1)).alias("n"))
+            gone = title_documents(changes.where("raw_df is null")).select("namespace", "id")
+            self.collection.write(embedded.unionByName(gone, allowMissingColumns=True), version)
             self._record("vectors", version, rows.get["n"])
             self._advance("vectors", Cursor(version))
             done.append(version)
@@ -329,12 +410,12 @@ class Pipeline:
         if cur is None:
             raise RuntimeError("vectors: nothing has been embedded yet")
         self.encode = encode
-        fresh = self._embedded(self.silver.read(cur.version))
+        fresh = self._embedded(self._state_at(cur.version))
         self.collection.replace(fresh.withColumn("batch_version", F.lit(cur.version).cast("bigint")), cur.version)
 
     def vector_table(self) -> DataFrame:
         """The collection, with the version that embedded each text."""
-        stored = self.collection.read(self.cursor("vectors").version)
+        stored = self.collection.read(self.cursor("vectors").version).where("document is not null or values is not null")
         return stored.withColumnRenamed("batch_version", "embedded_version").select(*VECTOR_COLUMNS)
 
     # the whole chain ---------------------------------------------------------------------------

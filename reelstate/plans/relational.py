@@ -56,16 +56,17 @@ def appended_tables(runs: RefineRuns) -> dict[str, DataFrame]:
 
 
 def current_versions(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per title appended at least once: its newest version and the bridge rows of that version only.
+    """Per title appended at least once and not gone: its newest version and the bridge rows of that version only.
 
     Bridge rows of older versions never count, so a newest version without credits
     gives zero rows even if older versions had some.
     """
     parts = []
     for spec in TITLE_SPECS:
-        titles = tables[spec.table_name].groupBy("id_of_data_type").agg(
-            F.max("batch_version").alias("current_version")
+        newest = tables[spec.table_name].groupBy("id_of_data_type").agg(
+            F.max("batch_version").alias("current_version"), F.max_by(F.col("content_changed").isNotNull(), "batch_version").alias("held")
         )
+        titles = newest.where("held").drop("held")
         counts = {}
         for kind, name in (("cast_rows", spec.cast_table), ("crew_rows", spec.crew_table)):
             current = tables[name].join(

@@ -18,6 +18,8 @@ from reelstate.sources.tables import feed_messages
 from reelstate.sources.versions import VersionedTable
 from reelstate.specs import PRESETS
 
+# Publish times of the delivery that the retraction report takes back.
+FAULTY_WEEK = ("2026-02-09T00:00:00Z", "2026-02-16T00:00:00Z")
 EVENT_FIELDS = (*MESSAGE_KEY, "publish_time", "data_type", "data_label", "event_time", "id_of_data_type", "raw_df")
 
 
@@ -106,6 +108,25 @@ def replayed_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return letters.read(2).select(*MESSAGE_KEY, "data_type", "id_of_data_type", "event_time", outcome)
 
 
+def retracted_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of the entities that a faulty week of messages had decided, once all stages took it back."""
+    pipe = feed_pipeline(spark, tables_dir, "retract")
+    run_in_order(pipe, (SECOND_RUN_START,), ())
+    version = pipe.retract(*FAULTY_WEEK)
+    for stage in (pipe.normalize, pipe.graph, pipe.vectors):
+        stage()
+    changed = pipe.changes(version) if version else pipe.state().limit(0)
+    outcome = F.when(F.col("raw_df").isNull(), "removed").otherwise("restored").alias("outcome")
+    return changed.select("data_type", "id_of_data_type", outcome, "event_time", "raw_df")
+
+
+def quarantined_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entities whose payload lost values in the typed tables, after two refine runs, with the fields at fault."""
+    pipe = feed_pipeline(spark, tables_dir, "quarantine")
+    run_in_order(pipe, (SECOND_RUN_START,), ("quarantine",))
+    return pipe.invalid_table().select("data_type", "id_of_data_type", "faults", "raw_df", "batch_version")
+
+
 def credit_rows(state: DataFrame) -> DataFrame:
     """The live edges that ``state`` calls for: those of every person on every title."""
     everyone = {f"{of_list}_added": F.transform(f"{of_list}_elements", lambda entry: entry["person_id"]) for of_list in ("casts", "crews")}
