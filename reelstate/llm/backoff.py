@@ -31,7 +31,7 @@ from reelstate.sources.tables import read_table
 
 END = np.zeros(1, dtype=np.uint64)  # stands for the end of a text, and before its first word
 DISCOUNTED = 5  # counts above this lose half an occurrence each
-SHORT_NAMES = 65_536
+SHORT_NAMES = 262_144
 OF_TEXT, OF_UNSEEN = range(2)
 LONG = T.LongType()
 
@@ -260,7 +260,7 @@ def fit_backoff(training: DataFrame, *, bucket_tokens: int = 3_000_000, chunk_to
     freed = np.append(np.arange(DISCOUNTED + 1) - kept, [0.5, 0.5])
     # At most 16 words for each bucket can be this common.
     spread = counts.where(F.col("n") > bucket_tokens // 16).collect()
-    frequent = np.sort(np.array([row.word for row in counts.orderBy(F.desc("n"), "word").limit(SHORT_NAMES).collect()], dtype=np.int64).view(np.uint64))
+    frequent = np.sort(counts.orderBy(F.desc("n"), "word").limit(SHORT_NAMES).select("word").toArrow()["word"].to_numpy().view(np.uint64))
     names = short_names(np.array([row.word for row in spread], dtype=np.int64).view(np.uint64), frequent)
     common = dict(zip(names.view(np.int64).tolist(), (row.n for row in spread), strict=True))
     model = BackoffModel(folder, tokens // bucket_tokens + 1, tokens, 0.1 * (kinds.sum() + 1), float(freed @ kinds) / tokens if tokens else 1.0, kept, kept, common, frequent)
