@@ -1,5 +1,13 @@
-"""Searches are worked on in blocks of bounded size, with the same results."""
+"""Vectors and searches are worked on in blocks of bounded size, with the same results."""
 
+import weakref
+
+import numpy as np
+import pandas as pd
+import pytest
+from pyspark.sql import functions as F
+
+from reelstate.operators.vectors import encoder_embedding, hashed_embedding
 from reelstate.plans.search import search_words
 
 
@@ -12,3 +20,28 @@ def test_keyword_search_in_small_blocks(spark):
     assert split == whole
     assert [(r.request_id, r.rank, r.id) for r in split if r.request_id in (1, 3)] == [(1, 1, "1"), (1, 2, "5"), (1, 3, "0"), (3, 1, "6")]
     assert {r.request_id for r in split} == {1, 2, 3, 7} and sum(r.request_id == 2 for r in split) == 4
+
+
+def test_caller_s_vectors_are_passed_on_at_once(spark):
+    def factory():
+        returned = []
+
+        def encode(texts):
+            vectors = np.full((len(texts), 1), sum(ref() is not None for ref in returned), dtype=np.float32)
+            returned.append(weakref.ref(vectors))
+            return vectors
+
+        return encode
+
+    rows = spark.range(5000).repartition(1).select(encoder_embedding(F.col("id").cast("string"), factory).alias("v")).collect()
+    assert len(rows) == 5000 and max(row.v[0] for row in rows) <= 3
+
+
+def test_hashed_vectors_leave_in_slices(spark, monkeypatch):
+    encoders = []
+    monkeypatch.setattr(F, "pandas_udf", lambda _: lambda encode: encoders.append(encode) or (lambda text: text))
+    hashed_embedding(F.col("text"))
+    hashes = pd.Series([np.array([k, k + 1]) for k in range(3000)] + [np.zeros(0, np.int64)])
+    parts = list(encoders[0](iter([hashes])))
+    assert max(map(len, parts)) <= 256 and sum(map(len, parts)) == 3001
+    assert all(part.map(np.linalg.norm).to_numpy() == pytest.approx(1) for part in parts)
