@@ -5,8 +5,9 @@ import re
 import pytest
 
 from reelstate.operators.envelope import valid_events
+from reelstate.operators.graph import edge_rows
 from reelstate.operators.latest import latest_per_key
-from reelstate.operators.state import STATE_COLUMNS, apply_batch
+from reelstate.operators.state import STATE_COLUMNS, apply_batch, replace_events
 from reelstate.plans.jobs import Pipeline
 from reelstate.plans.runs import SECOND_RUN_START
 from reelstate.sources.tables import feed_messages
@@ -41,6 +42,22 @@ def test_merge_parses_payloads_once(spark, state):
     assert {(row.id_of_data_type, *row.crews_added, *row.crews_removed) for row in winners.collect()} == {(1, 1, 1), (3,)}
 
 
+def test_replacement_reads_the_other_events_once(spark, state, tmp_path):
+    events = stored_copy(spark, spark.createDataFrame([crew_event(6, 1, ["4:D"])], DDL).selectExpr("*", "'k' AS msg_key"), tmp_path / "events")
+    rows = replace_events(state, latest_per_key(events), 2)
+    assert tables_read(rows, "msg_key") == 1
+    assert {(row.id_of_data_type, row.raw_df is None, *row.crews_added, *row.crews_removed) for row in rows.collect()} == {(1, False, 4, 1), (2, True, 2)}
+
+
+def test_both_credit_lists_come_from_one_parse(spark, state):
+    edges = edge_rows(state)
+    assert edges._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+    assert {(row.edge_type, row.title_id, row.person_id, row.role) for row in edges.collect()} == {("WORKS_ON", 1, 1, "A"), ("WORKS_ON", 2, 2, "B")}
+    # A list without diffs writes nothing and does not keep the other one from being written.
+    assert edge_rows(state.selectExpr("* EXCEPT (casts_added)", "cast(null AS array<bigint>) AS casts_added")).count() == 2
+    assert edge_rows(state.selectExpr("* EXCEPT (crews_added)", "cast(null AS array<bigint>) AS crews_added")).count() == 0
+
+
 def test_stages_read_a_batch_once(spark, small_dir, tmp_path, monkeypatch):
     pipe = Pipeline(spark, str(tmp_path / "lake"), valid_events(feed_messages(spark, small_dir)))
     reads = {}
@@ -50,10 +67,12 @@ def test_stages_read_a_batch_once(spark, small_dir, tmp_path, monkeypatch):
         monkeypatch.setattr(table, "write", lambda rows, version: (reads.update({(table.name, version): tables_read(rows, column)}), write(rows, version)))
 
     watch(pipe.silver, "value")
+    watch(pipe.nodes, "raw_df")
     pipe.refine(SECOND_RUN_START)
+    pipe.graph()
     pipe.refine()
-    # The first merge reads the feed itself, the second what was kept of it.
-    assert reads == {("changes", 1): 1, ("changes", 2): 0}
+    # The first merge reads the feed itself, the second what was kept of it; so do nodes and edges.
+    assert reads == {("changes", 1): 1, ("graph_nodes", 1): 0, ("changes", 2): 0}
 
 
 def test_repeated_messages_are_not_shuffled_again(spark, tmp_path):
