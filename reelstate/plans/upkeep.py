store_repair: compare each store once, from one read of the state

Symptom: Mending the stores computed the differing vectors and edges twice, and every comparison and every write built the current state from its stored versions again.
Evidence: The faults were written three times, as a whole and for each store, each time from a plan of its own; the state's raw text was shuffled anew for every plan that used it, and the edges to write were derived separately for the nodes, the edges and the deleted edges.
Fix: The state is kept on disk while the stores are mended, the faults of each store are computed once and the report is put together from them, and the edges to write are kept until they are written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2277 -> 1706 s, shuffle 9.17 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 11.46 -> 8.18 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 403 -> 235 MB; at 6 GB of input CPU 8540 -> 5371 s, shuffle 57.24 -> 20.75 GB, spill 0.00 -> 0.00 GB, read 65.93 -> 47.20 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 772 -> 373 MB; with hot keys, at 1 GB of input CPU 2328 -> 1606 s, shuffle 9.17 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 11.46 -> 8.18 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 403 -> 235 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,30 +134,34 @@ def credit_rows(state: DataFrame) -> DataFrame:
     return edge_rows(state.withColumns(everyone)).where("not is_deleted")
 
 
-def vector_faults(pipe: Pipeline) -> DataFrame:
-    """Titles (namespace, id) without a vector, or with one of another text than their current ``document``."""
+def vector_faults(pipe: Pipeline, state: DataFrame) -> DataFrame:
+    """Titles (namespace, id) of ``state`` without a vector, or with one of another text than their current ``document``."""
     held = pipe.vector_table().select("namespace", "id", F.col("document").alias("embedded"), F.lit(True).alias("held"))
-    compared = title_documents(pipe.state()).join(held, ["namespace", "id"], "left")
+    compared = title_documents(state).join(held, ["namespace", "id"], "left")
     fault = F.when(F.col("held").isNull(), "missing").when(~F.col("document").eqNullSafe(F.col("embedded")), "outdated")
     return compared.withColumn("fault", fault).where("fault is not null").select("namespace", "id", "document", "fault")
 
 
-def edge_faults(pipe: Pipeline) -> DataFrame:
-    """Credits without a live edge, and live edges without a credit, by person and role."""
+def edge_faults(pipe: Pipeline, state: DataFrame) -> DataFrame:
+    """Credits of ``state`` without a live edge, and live edges without a credit, by person and role."""
     sides = []
-    for name, rows in (("credits", credit_rows(pipe.state())), ("edges", pipe.graph_tables()[1].where("not is_deleted"))):
+    for name, rows in (("credits", credit_rows(state)), ("edges", pipe.graph_tables()[1].where("not is_deleted"))):
         sides.append(rows.where("person_id is not null").select(*EDGE_GROUP, "role", F.lit(name).alias("side")))
     found = sides[0].unionByName(sides[1]).groupBy(*EDGE_GROUP, "role").agg(F.collect_set("side").alias("sides")).where(F.size("sides") == 1)
     return found.select(*EDGE_GROUP, "role", F.when(F.col("sides")[0] == "credits", "missing").otherwise("surplus").alias("fault"))
 
 
-def store_faults(pipe: Pipeline) -> DataFrame:
-    """One row per vector or edge that differs from the catalogue's current state."""
+def store_faults(pipe: Pipeline, found: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """One row per vector or edge that differs from the catalogue's current state.
+
+    ``found`` holds the faults of vectors and of edges where they are known already.
+    """
+    vectors, edges = found or (vector_faults(pipe, pipe.state()), edge_faults(pipe, pipe.state()))
     types = F.create_map(*(F.lit(text) for spec in PRESETS.values() for text in (spec.node_label, spec.data_type)))
-    of_vectors = vector_faults(pipe).select(
+    of_vectors = vectors.select(
         F.lit("vector").alias("store"), F.col("namespace").alias("data_type"), F.col("id").cast("bigint").alias("id_of_data_type"), "fault"
     )
-    of_edges = edge_faults(pipe).select(
+    of_edges = edges.select(
         F.lit("graph").alias("store"), types[F.col("title_label")].alias("data_type"), F.col("title_id").alias("id_of_data_type"), "edge_type", "person_id", "role", "fault"
     )
     rows = of_edges.unionByName(of_vectors, allowMissingColumns=True)
@@ -169,13 +174,24 @@ def mend_stores(pipe: Pipeline) -> DataFrame:
     Only what differs is written, as a version in which silver itself changes nothing.  Nodes come
     before edges; of a person who has left a title one deleted edge remains.
     """
-    folder = new_run_folder(pipe.spark, "store-faults")
-    for name, rows in (("all", store_faults(pipe)), ("edges", edge_faults(pipe)), ("vectors", vector_faults(pipe))):
-        rows.write.parquet(f"{folder}/{name}")
-    faults, of_edges, of_vectors = (pipe.spark.read.parquet(f"{folder}/{name}") for name in ("all", "edges", "vectors"))
-    if faults.isEmpty():
+    # Every comparison reads the state; its text is kept on disk, as it may not fit in memory.
+    state = pipe.state().persist(StorageLevel.DISK_ONLY)
+    try:
+        folder = new_run_folder(pipe.spark, "store-faults")
+        for name, rows in (("vectors", vector_faults(pipe, state)), ("edges", edge_faults(pipe, state))):
+            rows.write.parquet(f"{folder}/{name}")
+        of_vectors, of_edges = (pipe.spark.read.parquet(f"{folder}/{name}") for name in ("vectors", "edges"))
+        faults = store_faults(pipe, (of_vectors, of_edges))
+        if not faults.isEmpty():
+            write_mended(pipe, state, of_vectors, of_edges)
         return faults
-    state, (nodes, _) = pipe.state(), pipe.graph_tables()
+    finally:
+        state.unpersist()
+
+
+def write_mended(pipe: Pipeline, state: DataFrame, of_vectors: DataFrame, of_edges: DataFrame) -> None:
+    """Write what ``state`` calls for in place of the vectors and edges that differ, and the nodes that they need."""
+    nodes = pipe.graph_tables()[0]
     version = pipe.apply(state.limit(0))
     key = ["label", "node_id"]
     wanted = graph_nodes(state).withColumn("is_stub", F.lit(False))
@@ -184,17 +200,17 @@ def mend_stores(pipe: Pipeline) -> DataFrame:
     )
     fresh = fresh.select(*key, wanted["name"], wanted["popularity"], wanted["batch_version"], wanted["is_stub"])
     groups = of_edges.select(*EDGE_GROUP).distinct()
-    live = credit_rows(state).join(groups, list(EDGE_GROUP), "left_semi").select(*EDGE_COLUMNS)
+    live = credit_rows(state).join(groups, list(EDGE_GROUP), "left_semi").select(*EDGE_COLUMNS).persist()
     gone = groups.join(live.select(*EDGE_GROUP), list(EDGE_GROUP), "left_anti").withColumn("is_deleted", F.lit(True))
     known = nodes.select(*key).unionByName(wanted.select(*key))
     people = live.select(F.lit("Person").alias("label"), F.col("person_id").alias("node_id")).distinct()
     stubs = people.join(known, key, "left_anti").withColumn("is_stub", F.lit(True))
     pipe.nodes.write(fresh.unionByName(stubs, allowMissingColumns=True), version)
     pipe.edges.write(live.unionByName(gone, allowMissingColumns=True), version)
+    live.unpersist()
     pipe.collection.write(of_vectors.select("namespace", "id", "document", pipe.encode(F.col("document")).alias("values")), version)
     for stage in ("graph", "vectors"):
         pipe.complete(stage, version)
-    return faults
 
 
 def mended_stores(spark: SparkSession, tables_dir: str) -> DataFrame:

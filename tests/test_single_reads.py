@@ -8,6 +8,7 @@ from reelstate.operators.envelope import valid_events
 from reelstate.operators.graph import edge_rows
 from reelstate.operators.latest import latest_per_key
 from reelstate.operators.state import STATE_COLUMNS, apply_batch, replace_events
+from reelstate.plans import upkeep
 from reelstate.plans.jobs import Pipeline
 from reelstate.plans.runs import SECOND_RUN_START
 from reelstate.sources.tables import feed_messages
@@ -75,6 +76,14 @@ def test_stages_read_a_batch_once(spark, small_dir, tmp_path, monkeypatch):
     assert reads == {("changes", 1): 1, ("graph_nodes", 1): 0, ("changes", 2): 0}
 
 
+def test_repair_compares_each_store_once(spark, small_dir, monkeypatch):
+    calls = []
+    for name in ("edge_faults", "vector_faults"):
+        monkeypatch.setattr(upkeep, name, lambda *args, name=name, found=getattr(upkeep, name): calls.append(name) or found(*args))
+    assert upkeep.mended_stores(spark, small_dir).count() > 0
+    assert sorted(calls) == ["edge_faults", "vector_faults"]
+
+
 def test_repeated_messages_are_not_shuffled_again(spark, tmp_path):
     feed = spark.createDataFrame([message(offset, offset, "2026-01-05T00:00:00Z", 20) for offset in (0, 1, 1, 2)], FEED_DDL)
     landed_rows(feed.where("kafka_offset < 2")).write.parquet(str(tmp_path / "bronze/batch_version=0"))
